@@ -22,11 +22,15 @@ def parse_moment(text: Column) -> Column:
     return F.when(text.rlike(MOMENT_PATTERN), text.try_cast("timestamp_ntz"))
 
 
-def json_integer(value: Column, data_type: str) -> Column:
-    """A variant holding a JSON number without fraction or exponent that fits ``data_type``."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(data_type))
+def json_integer(variant: Column, text: Column, data_type: str) -> Column:
+    """A JSON number without fraction or exponent that fits ``data_type``.
 
+    It takes the value read in two ways: as a variant, which knows its type, and as text.
+    """
+    return F.when(F.schema_of_variant(variant) == "BIGINT", text.try_cast(data_type))
 
-def json_string(value: Column) -> Column:
-    """A variant holding a JSON string, decoded."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+
+def json_string(variant: Column, text: Column) -> Column:
+    """A JSON string, decoded. It takes the same two readings as ``json_integer``."""
+    is_string = F.schema_of_variant(variant) == "STRING"
+    return F.when(is_string & (variant.try_cast("string") == text), text)

@@ -31,11 +31,11 @@ def user_segments(feed: DataFrame, messages: DataFrame, k: int = 5, seed: int =
 
 def _fit_centres(points: DataFrame, k: int, seed: int) -> list[Point]:
     """``k`` centres that each have a point nearest to them, or fewer if there are fewer points."""
-    if points.isEmpty():
-        return [[0.0] * len(USAGE)]
     located = points.withColumn("features", F.array(*_coordinates()))
-    model = KMeans(k=k, seed=seed, weightCol="count", maxIter=100, tol=1e-3).fit(located)
-    centres = [centre.tolist() for centre in model.clusterCenters()]
+    if len(few := located.take(k + 1)) <= k:
+        return [row.features for row in few] or [[0.0] * len(USAGE)]
+    kmeans = KMeans(k=k, seed=seed, weightCol="count", initSteps=k, maxIter=100, tol=1e-3)
+    centres = [centre.tolist() for centre in kmeans.fit(located).clusterCenters()]
     while True:
         # k-means can leave a centre without points. The point farthest from its own takes over.
         farthest = dict(

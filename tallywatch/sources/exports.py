@@ -67,18 +67,16 @@ def parse_message_lines(lines: DataFrame) -> DataFrame:
         "in_object": F.from_json(_enclosed('{"record":', "}"), as_texts, STRICT_JSON),
         "in_array": F.json_array_length(_enclosed("[", "]")),
     }
-    typed = {key: F.col("typed")[key] for key in MESSAGE_KEYS}
     raw = {key: F.col("in_object.record")[key] for key in MESSAGE_KEYS}
-    receiver = F.when(raw["receiver_id"].isNull(), typed[LEGACY_RECEIVER]).otherwise(
-        typed["receiver_id"]
-    )
+    both = {key: (F.col("typed")[key], raw[key]) for key in MESSAGE_KEYS}
+    receiver, legacy = (json_integer(*both[k], "bigint") for k in ("receiver_id", LEGACY_RECEIVER))
     fields = {
-        "user_id": json_integer(typed["user_id"], "bigint"),
-        "receiver_id": json_integer(receiver, "bigint"),
-        "time": parse_moment(json_string(typed["time"])),
-        "os": json_string(typed["os"]),
-        "gender": json_integer(typed["gender"], "int"),
-        "age": json_integer(typed["age"], "int"),
+        "user_id": json_integer(*both["user_id"], "bigint"),
+        "receiver_id": F.when(raw["receiver_id"].isNull(), legacy).otherwise(receiver),
+        "time": parse_moment(json_string(*both["time"])),
+        "os": json_string(*both["os"]),
+        "gender": json_integer(*both["gender"], "int"),
+        "age": json_integer(*both["age"], "int"),
     }
     faults = {
         "shape": (
