@@ -21,15 +21,18 @@ log = logging.getLogger(__name__)
 STEPS_PER_WRITE = 5
 
 
-def message_communities(messages: DataFrame, max_steps: int = 100) -> DataFrame:
+def message_communities(
+    messages: DataFrame, tolerance: float = 0.005, max_steps: int = 100
+) -> DataFrame:
     """Assign every messenger user to a ``community``, named by its smallest user id.
 
     ``messages`` counts what a user exchanged with other users in either direction,
     ``messages_inside`` the part that stayed in their community, and ``inside_share`` is the ratio.
 
-    Users keep moving to the community that their ties pull on most, until nobody wants to move.
-    A tie is divided by the square root of each end's traffic, so that a help desk or an announcer
-    does not draw everybody into one community. The result depends on the messages alone.
+    Users keep moving to the community that pulls on them most, until no more than the share
+    ``tolerance`` of them want to. A correspondent pulls with the messages between the two, divided
+    by the square root of the correspondent's whole traffic, so that a help desk or an announcer
+    does not draw everybody into one community.
     """
     links = count_links(messages)
     loops = users_of(links).withColumns({"peer": F.col("user_id"), "messages": F.lit(0)})
@@ -48,7 +51,7 @@ def message_communities(messages: DataFrame, max_steps: int = 100) -> DataFrame:
             members = _move(follow(members), step)
             if step % STEPS_PER_WRITE == 0:
                 members = materialize(members, "members")
-                if members.where("restless").isEmpty():
+                if (members.agg(F.avg("restless")).first()[0] or 0) <= tolerance:
                     break
         else:
             log.warning("some users still wanted to move after %d steps", max_steps)
@@ -88,14 +91,19 @@ def _move(followed: DataFrame, step: int) -> DataFrame:
     swap labels for ever.
     """
     is_own = F.isnotnull("own_traffic")
-    best = F.max(F.struct("pull", "label"))
-    restless = best["pull"] > F.max(F.when(is_own, F.col("pull")))
+    own_label, own_pull = (F.max(F.when(is_own, F.col(name))) for name in ("label", "pull"))
+    tie_breaker = F.pmod(F.xxhash64("label"), 2**30) / 2**30
+    best_label = F.max_by("label", F.col("pull") + tie_breaker)
+    restless = F.max("pull") > own_pull
     waits = F.pmod(F.xxhash64("user_id", F.lit(step)), 4) == 0
-    label = F.when(restless & ~waits, best["label"]).otherwise(F.max(F.when(is_own, F.col("label"))))
     return (
         _offers(followed)
         .groupBy("user_id")
-        .agg(label.alias("label"), F.max("own_traffic").alias("traffic"), restless.alias("restless"))
+        .agg(
+            F.when(restless & ~waits, best_label).otherwise(own_label).alias("label"),
+            F.max("own_traffic").alias("traffic"),
+            restless.cast("int").alias("restless"),
+        )
     )
 
 

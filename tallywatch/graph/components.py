@@ -7,29 +7,39 @@ shrinks with every pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import itertools
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.graph.links import between_users, both_ways, count_links, users_of
+from tallywatch.graph.links import between_users, count_links, users_of
 from tallywatch.operators.skew import salted_join
 from tallywatch.storage import materialize
 
 
-def message_graph_components(messages: DataFrame) -> DataFrame:
-    """Each user's ``component``, named by its smallest user id, and the component's size."""
+def message_graph_components(messages: DataFrame, chunk_links: int = 1_000_000) -> DataFrame:
+    """Each user's ``component``, named by its smallest user id, and the component's size.
+
+    A task holds about ``chunk_links`` links in memory at a time.
+    """
     links = count_links(messages)
-    labels = materialize(_label_components(users_of(links), between_users(links)), "labels")
+    labels = materialize(
+        _label_components(users_of(links), between_users(links), chunk_links), "labels"
+    )
     components = labels.groupBy("label").agg(
         F.min("user_id").alias("component"), F.count("*").alias("component_size")
     )
     return salted_join(labels, components, "label").drop("label")
 
 
-def _label_components(users: DataFrame, links: DataFrame) -> DataFrame:
+def _label_components(users: DataFrame, links: DataFrame, chunk_links: int) -> DataFrame:
     """Give all users of a component the same ``label``, the id of one of them."""
     passes: list[DataFrame] = []
     while not links.isEmpty():
-        passes.append(materialize(_choose_labels(links, seed=len(passes)), "labels"))
+        passes.append(materialize(_choose_labels(links, len(passes), chunk_links), "labels"))
         links = materialize(_contract(links, passes[-1]), "contracted")
 
     passes.insert(0, users.withColumn("label", F.col("user_id")))
@@ -42,12 +52,37 @@ def _label_components(users: DataFrame, links: DataFrame) -> DataFrame:
     return labels
 
 
-def _choose_labels(links: DataFrame, seed: int) -> DataFrame:
-    """Label each node with the one that hashes lowest among itself and its neighbours."""
-    own, other = (F.xxhash64(end, F.lit(seed)) for end in ("user_id", "peer"))
-    lower = F.when(own <= other, F.col("user_id")).otherwise(F.col("peer"))
-    label = F.min_by(lower, F.least(own, other)).alias("label")
-    return both_ways(links).groupBy("user_id").agg(label)
+def _choose_labels(links: DataFrame, seed: int, chunk_links: int) -> DataFrame:
+    """Label each node with the lowest-hashing node that some chunk of links connects it to.
+
+    A chunk knows at least a node's neighbours in it, and often much more, so this merges at least
+    as much per pass as looking at neighbours does.
+    """
+
+    def lowest_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in batches:
+            chunk = [first, *itertools.islice(batches, chunk_links // max(len(first), 1))]
+            for part in pa.Table.from_batches(chunk).combine_chunks().to_batches(chunk_links):
+                ends, hashes = (np.concatenate(part.columns[k : k + 2]) for k in (0, 2))
+                _, seen_at, numbers = np.unique(hashes, return_index=True, return_inverse=True)
+                one, other = np.split(numbers, 2)
+                root = np.arange(len(seen_at))
+                while (root[one] != root[other]).any():
+                    lower = np.minimum(root[one], root[other])
+                    np.minimum.at(root, np.maximum(root[one], root[other]), lower)
+                    while (root != root[root]).any():
+                        root = root[root]
+                yield pa.record_batch([ends[seen_at], ends[seen_at][root]], ["user_id", "label"])
+
+    def priority(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    return (
+        links.select("user_id", "peer", priority("user_id"), priority("peer"))
+        .mapInArrow(lowest_in_chunks, "user_id bigint, label bigint")
+        .groupBy("user_id")
+        .agg(F.min_by("label", priority("label")).alias("label"))
+    )
 
 
 def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.graph.links import between_users, count_links, traversal, users_of
 from tallywatch.operators.filters import filter_segment
-from tallywatch.sinks.tables import Table
+from tallywatch.sinks.tables import BatchLog
 from tallywatch.storage import scratch_folder
 
-REACHED = {"user_id": "bigint", "hops": "int", "nearest_ads_user": "bigint"}
+REACHED = {"user_id": "bigint", "nearest_ads_user": "bigint"}
 
 
 def ads_reach_hops(first_touches: DataFrame, messages: DataFrame) -> DataFrame:
@@ -24,19 +22,20 @@ def ads_reach_hops(first_touches: DataFrame, messages: DataFrame) -> DataFrame:
     """
     links = count_links(messages)
     users = users_of(links)
-    reached = Table(scratch_folder(messages.sparkSession, "reached"), REACHED, ["hops"], bulky=True)
-    frontier = users.join(filter_segment(first_touches, "ads"), "user_id", "left_semi").withColumn(
-        "nearest_ads_user", F.col("user_id")
-    )
+    reached = BatchLog(scratch_folder(messages.sparkSession, "reached"), REACHED, bulky=True)
+    ad_users = users.join(filter_segment(first_touches, "ads"), "user_id", "left_semi")
+    hops = 0
+    frontier = reached.write(ad_users.withColumn("nearest_ads_user", F.col("user_id")), hops)
     with traversal(between_users(links).drop("messages")) as follow:
-        for hops in itertools.count():
-            reached.append(frontier.withColumn("hops", F.lit(hops)))
-            if not reached.has_partition(hops):
-                break
-            frontier = (
-                follow(reached.read_partitions([hops]))
+        while reached.has_partition(hops):
+            hops += 1
+            next_to_frontier = (
+                follow(frontier)
                 .groupBy(F.col("peer").alias("user_id"))
                 .agg(F.min("nearest_ads_user").alias("nearest_ads_user"))
-                .join(reached.read(), "user_id", "left_anti")
             )
-    return users.join(reached.read(), "user_id", "left")
+            unseen = next_to_frontier.join(reached.before(hops), "user_id", "left_anti")
+            frontier = reached.write(unseen, hops)
+    return users.join(reached.read(), "user_id", "left").select(
+        "user_id", F.col("batch").cast("int").alias("hops"), "nearest_ads_user"
+    )

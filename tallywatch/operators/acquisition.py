@@ -13,7 +13,7 @@ from tallywatch.operators.filters import NEW_USER_OFFSETS
 from tallywatch.operators.metrics import with_day
 from tallywatch.operators.quantiles import exact_median
 from tallywatch.operators.skew import Salting
-from tallywatch.storage import materialize
+from tallywatch.storage import checkpoint, materialize
 
 COHORT = ("start_day", "source")
 MICROS_PER_HOUR = 3_600_000_000
@@ -31,9 +31,18 @@ def identified(events: DataFrame) -> DataFrame:
     return events.where(F.isnotnull("user_id") & F.isnotnull("time"))
 
 
+def earliest_by_source(feed: DataFrame, *keys: str) -> DataFrame:
+    """The earliest ``time`` per user, source and ``keys``: all that can be a first touch.
+
+    The minimum of a plain time needs only a hash table, whereas Spark sorts its input to find the
+    minimum of a ``touch``. Going through here keeps that sort off the raw events.
+    """
+    return identified(feed).groupBy("user_id", "source", *keys).agg(F.min("time").alias("time"))
+
+
 def first_touch(feed: DataFrame) -> DataFrame:
     """Each user's earliest feed event: its ``first_time``, ``start_day`` and ``source``."""
-    first = identified(feed).groupBy("user_id").agg(F.min(touch()).alias("first"))
+    first = earliest_by_source(feed).groupBy("user_id").agg(F.min(touch()).alias("first"))
     return first.select(
         "user_id",
         F.col("first.time").alias("first_time"),
@@ -49,7 +58,7 @@ def new_users_by_source(first_touches: DataFrame) -> DataFrame:
 
 def days_ago(new_users: DataFrame) -> DataFrame:
     """Add the age of each first day, counting the newest one in the table as 1."""
-    new_users = materialize(new_users, "new-users")
+    new_users = checkpoint(new_users)
     newest = new_users.agg(F.max("start_day")).scalar()
     return new_users.withColumn("days_ago", F.datediff(newest, "start_day") + 1)
 
@@ -65,18 +74,22 @@ def new_user_history(
 def retention_by_source(feed: DataFrame) -> DataFrame:
     """The share of each cohort that is active in the feed ``day_offset`` days after its start.
 
-    Events are first reduced to one row per user and day, so the window that finds each user's
-    cohort sees no more rows than the calendar has days.
+    Events are first reduced to one row per user, day and source, so the window that finds each
+    user's cohort follows the calendar and not the user's traffic.
     """
-    user_days = (
-        with_day(identified(feed)).groupBy("user_id", "day").agg(F.min(touch()).alias("touch"))
+    window = Window.partitionBy("user_id").orderBy("time", F.asc_nulls_last("source"))
+    so_far = window.rowsBetween(Window.unboundedPreceding, 0)
+    visits = earliest_by_source(with_day(feed), "day").select(
+        "day",
+        F.first("day").over(so_far).alias("start_day"),
+        F.first("source").over(so_far).alias("source"),
+        F.lag("day").over(window).alias("previous_day"),
+    )
+    active = (
+        visits.where(~F.col("day").eqNullSafe(F.col("previous_day")))
+        .groupBy(*COHORT, F.datediff("day", "start_day").alias("day_offset"))
+        .agg(F.count("*").alias("active_users"))
     )
-    with_first = user_days.withColumn("first", F.min("touch").over(Window.partitionBy("user_id")))
-    active = with_first.groupBy(
-        to_day("first.time").alias("start_day"),
-        F.col("first.source").alias("source"),
-        F.datediff("day", to_day("first.time")).alias("day_offset"),
-    ).agg(F.count("*").alias("active_users"))
     # Every member is active on the first day, so no later day has more.
     cohort_users = F.max("active_users").over(Window.partitionBy(*COHORT))
     return active.select(

@@ -108,13 +108,15 @@ def user_profile_history(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
     A day's profile is that of its latest event, and idle days do not end a period.
     """
-    latest = F.max(F.struct("time", F.struct(*PROFILE).alias("profile")))
+    window = Window.partitionBy("user_id").orderBy("day", "time", *PROFILE)
     days = (
         with_day(identified(app_tallies(feed, messages)))
-        .groupBy("user_id", "day")
-        .agg(latest["profile"].alias("profile"))
+        .groupBy("user_id", "day", *PROFILE)
+        .agg(F.max("time").alias("time"))
+        .withColumn("is_latest", ~F.col("day").eqNullSafe(F.lead("day").over(window)))
+        .where("is_latest")
+        .withColumn("profile", F.struct(*PROFILE))
     )
-    window = along(["user_id"], "day")
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     starts = days.withColumns(
         {
@@ -149,17 +151,22 @@ def user_actions(feed: DataFrame, messages: DataFrame) -> DataFrame:
 def top_daily_users(feed: DataFrame, messages: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` users with the most views, likes, sent and received messages of each day.
 
-    Spark keeps only the best ``k`` of each task before it shuffles for the ranking. The daily
-    totals are aggregated separately, because a window sum would gather a whole day in one task.
+    Spark keeps only the best few of each task before it shuffles for the ranking. The day's total
+    travels along as a row without a user, which always ranks first; a window sum would instead
+    gather all of a day's users in one task.
     """
+    chart = ["day", "metric"]
     values = (
         with_day(user_actions(feed, messages).where(F.isnotnull("metric")))
-        .groupBy("day", "metric", "user_id")
+        .groupingSets([chart, [*chart, "user_id"]], *chart, "user_id")
         .agg(F.count("*").alias("value"))
     )
-    ranking = Window.partitionBy("day", "metric").orderBy(F.desc("value"), "user_id")
-    top = values.withColumn("position", F.row_number().over(ranking)).where(F.col("position") <= k)
-    day_totals = values.groupBy("day", "metric").agg(F.sum("value").alias("total"))
-    share = (F.col("value") / F.col("total")).alias("share")
-    joined = top.join(day_totals, ["day", "metric"])
-    return joined.select("day", "metric", "position", "user_id", "value", share)
+    ranking = Window.partitionBy(*chart).orderBy(F.desc("value"), F.asc_nulls_first("user_id"))
+    top = values.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= k + 1)
+    return top.select(
+        *chart,
+        (F.col("rank") - 1).alias("position"),
+        "user_id",
+        "value",
+        (F.col("value") / F.first("value").over(ranking)).alias("share"),
+    ).where(F.col("position") > 0)

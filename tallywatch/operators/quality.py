@@ -9,7 +9,7 @@ from tallywatch.functions.numbers import total, totals
 from tallywatch.functions.times import BUCKET_MINUTES, buckets_between, duration, to_day
 from tallywatch.operators.metrics import with_bucket, with_day
 from tallywatch.operators.series import along, fill_calendar
-from tallywatch.operators.tallies import DIMENSIONS, by_table, feed_tallies, users_with
+from tallywatch.operators.tallies import DIMENSIONS, by_table, feed_tallies
 from tallywatch.sources.exports import FEED_ACTION_NAMES
 from tallywatch.sources.schemas import COUNTERS, PROFILE, SLICE_KEY
 
@@ -56,8 +56,8 @@ def late_data_restatement(feed: DataFrame, report_hour: int = 11) -> DataFrame:
         )
     )
     days = users.groupBy("day").agg(
-        users_with("reported_feed_rows").alias("reported_dau"),
-        users_with("feed_rows").alias("dau"),
+        F.count(F.when(F.col("reported_feed_rows") > 0, F.col("user_id"))).alias("reported_dau"),
+        F.count("user_id").alias("dau"),
         *totals(["reported_views", "views", "reported_likes", "likes"]),
         (total("feed_rows") - total("reported_feed_rows")).alias("late_rows"),
     )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallywatch.functions.times import BUCKET_MINUTES, duration, moment
-from tallywatch.storage import materialize
+from tallywatch.storage import checkpoint
 
 METRIC = ("metric",)
 
@@ -62,7 +62,7 @@ def previous_value(series: DataFrame, keys: Sequence[str] = METRIC, order: str =
 
 def fill_calendar(series: DataFrame, day: str, step_days: int = 1) -> DataFrame:
     """Add a row of nulls for every missing step between the first and the last ``day``."""
-    series = materialize(series, "calendar")
+    series = checkpoint(series)
     steps = F.sequence(F.min(day), F.max(day), F.expr(f"INTERVAL {step_days} DAYS"))
     calendar = series.agg(steps.alias(day)).select(F.explode(day).alias(day))
     return calendar.join(series, day, "left")

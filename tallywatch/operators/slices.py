@@ -13,16 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.numbers import totals
+from tallywatch.functions.numbers import total, totals
 from tallywatch.operators.activity import messenger_contributions
 from tallywatch.operators.metrics import with_day
 from tallywatch.operators.tallies import (
     DIMENSIONS,
-    TALLIES,
     app_tallies,
     explode_dimensions,
-    per_user,
-    per_user_and_profile,
+    per_user_and_slice,
     total_of_users,
 )
 from tallywatch.sources.schemas import COUNTERS, FEED_COUNTERS, SLICE_KEY
@@ -73,30 +71,25 @@ def slice_cube(
     """Daily activity and exact distinct users for every subset of the dimensions.
 
     ``sliced_by`` names the subset. Inside it null is a value of its own; outside it the columns
-    are null. The rows fan out to the subsets only after the per-user shuffles, where ``cube`` with
-    a distinct count would shuffle every user once per subset.
+    are null.
     """
-    subsets = [
-        _subset_cell(subset, dimensions)
-        for size in range(len(dimensions) + 1)
-        for subset in itertools.combinations(dimensions, size)
-    ]
-    cell = ("event_date", "sliced_by", *dimensions)
     events = with_day(app_tallies(feed, messages), "event_date")
-    fanned_out = per_user_and_profile(events, "event_date", dimensions).select(
-        "event_date", "user_id", *TALLIES, F.inline(F.array(*subsets))
-    )
     return (
-        per_user(fanned_out, *cell)
-        .groupBy(*cell)
+        per_user_and_slice(events, "event_date", dimensions, _explode_subsets)
+        .groupBy("event_date", "sliced_by", *dimensions)
         .agg(
-            F.count("user_id").alias("active_users"),
+            total("users").alias("active_users"),
             *totals(FEED_COUNTERS),
             total_of_users("message_rows").alias("messages_sent"),
         )
     )
 
 
-def _subset_cell(subset: Sequence[str], dimensions: Sequence[str]) -> Column:
-    values = (F.when(F.lit(name in subset), F.col(name)).alias(name) for name in dimensions)
-    return F.struct(F.lit("+".join(subset) or "total").alias("sliced_by"), *values)
+def _explode_subsets(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    def cell(subset: Sequence[str]) -> Column:
+        values = (F.when(F.lit(name in subset), F.col(name)).alias(name) for name in dimensions)
+        return F.struct(F.lit("+".join(subset) or "total").alias("sliced_by"), *values)
+
+    sizes = range(len(dimensions) + 1)
+    subsets = (subset for size in sizes for subset in itertools.combinations(dimensions, size))
+    return rows.select(*rows.drop(*dimensions).columns, F.inline(F.array(*map(cell, subsets))))

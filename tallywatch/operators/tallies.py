@@ -7,9 +7,9 @@ a busy account nor a busy day or bucket lands on one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.functions import ColumnOrName
@@ -47,13 +47,17 @@ def app_tallies(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def per_user(tallies: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    """Add up the tallies per ``keys`` and user. Rows without a user form one row of their own."""
-    return tallies.groupBy(*keys, "user_id").agg(*totals(TALLIES))
+    """Add up the tallies per ``keys`` and user; rows without a user form one row of their own.
+
+    ``users`` says how many users a row stands for: 1, or 0 for that row.
+    """
+    users = F.isnotnull("user_id").cast("long").alias("users")
+    return tallies.groupBy(*keys, "user_id").agg(users, *totals(TALLIES))
 
 
 def users_with(tally: str) -> Column:
     """Over ``per_user`` rows: the number of users with a positive ``tally``."""
-    return F.count(F.when(F.col(tally) > 0, F.col("user_id")))
+    return total(F.when(F.col(tally) > 0, F.col("users")))
 
 
 def total_of_users(tally: str) -> Column:
@@ -74,20 +78,31 @@ def explode_dimensions(rows: DataFrame, dimensions: Sequence[str] = DIMENSIONS)
     return exploded.where(F.isnotnull("dimension_value"))
 
 
-def per_user_and_profile(tallies: DataFrame, period: str, dimensions: Sequence[str]) -> DataFrame:
-    """``per_user`` for each combination of ``dimensions``, with a user's rows in one partition.
-
-    Slices can then be fanned out and de-duplicated per user without shuffling the fanned-out rows.
-    """
-    return per_user(tallies, period, *dimensions).repartition(period, "user_id")
-
-
 def per_user_and_slice(
-    tallies: DataFrame, period: str, dimensions: Sequence[str] = DIMENSIONS
+    tallies: DataFrame,
+    period: str,
+    dimensions: Sequence[str] = DIMENSIONS,
+    fan_out: Callable[[DataFrame, Sequence[str]], DataFrame] = explode_dimensions,
 ) -> DataFrame:
-    """``per_user`` for each period and each value of each dimension."""
-    profiles = per_user_and_profile(tallies, period, dimensions)
-    return per_user(explode_dimensions(profiles, dimensions), period, *SLICE)
+    """``per_user`` rows for each period and each slice that ``fan_out`` makes of the dimensions.
+
+    A distinct count per slice would shuffle every user once per slice. But only a user with several
+    profiles in a period can turn up twice in a slice. All others are merged as soon as they fan
+    out, into rows that stand for many ``users`` of the same products.
+    """
+    has_several = F.count("*").over(Window.partitionBy("user_id", period)) > 1
+    products = F.sign("feed_rows") + 2 * F.sign("message_rows")
+    kept_apart = has_several | F.isnull("user_id")
+    profiles = per_user(tallies, period, *dimensions).withColumns(
+        {"apart": F.when(kept_apart, F.col("user_id")), "merged": F.when(~kept_apart, products)}
+    )
+    slices = fan_out(profiles, dimensions)
+    users = F.when(F.isnull("merged"), F.max("users")).otherwise(F.sum("users"))
+    return (
+        slices.groupBy(*(c for c in slices.columns if c not in ("user_id", "users", *TALLIES)))
+        .agg(F.min("user_id").alias("user_id"), users.alias("users"), *totals(TALLIES))
+        .drop("apart", "merged")
+    )
 
 
 def by_table(feed: DataFrame, messages: DataFrame) -> DataFrame:

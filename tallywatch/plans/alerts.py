@@ -28,7 +28,7 @@ from tallywatch.operators.monitoring import FENCED, feed_series
 from tallywatch.operators.series import METRIC, along, metrics_long
 from tallywatch.operators.texts import alert_messages
 from tallywatch.sinks.outbox import alert_chart_table, write_outbox
-from tallywatch.storage import Folder, materialize
+from tallywatch.storage import Folder, checkpoint
 
 
 def feed_alerts(
@@ -96,8 +96,8 @@ def run_feed_alerts(
     """
     if len({now.date() for now in checks}) != 1:
         raise ValueError("checks that share a scan must lie on one day")
-    series = materialize(feed_series(filter_closed_buckets(feed, max(checks))), "series")
-    verdicts = materialize(verdicts_at(series, checks, a, n), "verdicts")
+    series = checkpoint(feed_series(filter_closed_buckets(feed, max(checks))))
+    verdicts = checkpoint(verdicts_at(series, checks, a, n))
     publish_alert_charts(alert_chart_series(series, verdicts, a, n), output)
     write_outbox(alert_messages(verdicts), output, channel)
     return verdicts
@@ -115,6 +115,6 @@ def run_app_alerts(
     """The check over all six feed and messenger metrics. CTR skips buckets without views."""
     buckets = bucket_app_metrics(*(filter_closed_buckets(rows, now) for rows in (feed, messages)))
     series = metrics_long(buckets, ["ts"], APP_METRICS).where(F.isnotnull("value"))
-    verdicts = materialize(verdicts_at(series, [now], a, n, ROUNDING_SLACK), "verdicts")
+    verdicts = checkpoint(verdicts_at(series, [now], a, n, ROUNDING_SLACK))
     write_outbox(alert_messages(verdicts), output, channel)
     return verdicts

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions.numbers import totals
 from tallywatch.functions.times import moment, month_start, to_day
-from tallywatch.operators.acquisition import identified, touch
+from tallywatch.operators.acquisition import earliest_by_source, touch
 from tallywatch.operators.activity import USER_DAY, user_feed_activity
 from tallywatch.operators.sketches import daily_user_sketches
 from tallywatch.sinks.tables import Table, VersionedTable
@@ -107,7 +107,7 @@ def merge_first_touches(table: VersionedTable, feed: DataFrame, load: int) -> No
 
     The load number is the last tie-breaker, so a repeat of the stored touch is not a change.
     """
-    arrivals = identified(feed).select(
+    arrivals = earliest_by_source(feed).select(
         "user_id",
         F.col("time").alias("first_time"),
         "source",

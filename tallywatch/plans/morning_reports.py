@@ -29,7 +29,7 @@ from tallywatch.operators.texts import (
     new_users_text,
 )
 from tallywatch.sinks.outbox import feed_chart_table, write_outbox
-from tallywatch.storage import Folder, materialize
+from tallywatch.storage import Folder, checkpoint
 
 REPORT_TIME = time(11)
 CHARTED_METRICS = ("views", "likes", "ctr", "dau")
@@ -67,7 +67,7 @@ def run_feed_report(
     feed: DataFrame, as_of: date, output: Folder, channel: str | None = None
 ) -> DataFrame:
     """Queue the newest day's summary, store the week's charts, and return the week."""
-    daily = materialize(weekly_feed_report(feed, as_of), "feed-report")
+    daily = checkpoint(weekly_feed_report(feed, as_of))
     write_outbox(feed_message(feed_summary_text(daily), as_of), output, channel)
     publish_feed_charts(daily, as_of, output)
     return daily
@@ -128,9 +128,8 @@ def run_app_report(
     new_user_offsets: Sequence[int] = NEW_USER_OFFSETS,
 ) -> DataFrame:
     """Queue the KPI message and the new-user message, and return the figures behind them."""
-    report = materialize(
-        daily_app_report(feed, messages, as_of, first_touches, kpi_offsets, new_user_offsets),
-        "app-report",
+    report = checkpoint(
+        daily_app_report(feed, messages, as_of, first_touches, kpi_offsets, new_user_offsets)
     )
     kpis = kpi_message(app_summary_text(report), as_of, kpi_offsets[0])
     new_users = new_user_message(new_users_text(report), as_of, new_user_offsets[0])

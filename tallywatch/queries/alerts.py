@@ -17,7 +17,7 @@ from tallywatch.queries import sql_parts as sql
 from tallywatch.queries.defaults import NOW, output_folder
 from tallywatch.sinks.outbox import write_outbox
 from tallywatch.sources.tables import Inputs
-from tallywatch.storage import materialize
+from tallywatch.storage import checkpoint
 
 _JUDGED = sql.judged(sql.feed_series())
 _RECENT_SERIES = sql.feed_series(sql.CLOSED_BY_NOW)
@@ -80,7 +80,7 @@ def alert_text(
 ) -> DataFrame:
     """Queue and return the message of each firing metric."""
     series = feed_series(filter_closed_buckets(Inputs(spark, data_dir).feed, now))
-    verdicts = materialize(alerts.verdicts_at(series, [now]))
+    verdicts = checkpoint(alerts.verdicts_at(series, [now]))
     write_outbox(texts.alert_messages(verdicts), output_folder(spark, output), channel)
     return texts.alert_text(verdicts).select("metric", "ts", "value_text", "deviation_text", "text")
 
@@ -97,7 +97,7 @@ def alert_chart_series(
     spark: SparkSession, data_dir: str, now: datetime = NOW, output: str | None = None
 ) -> DataFrame:
     """Store and return each firing metric's history with its centred fences."""
-    series = materialize(feed_series(filter_closed_buckets(Inputs(spark, data_dir).feed, now)))
+    series = checkpoint(feed_series(filter_closed_buckets(Inputs(spark, data_dir).feed, now)))
     charts = alerts.alert_chart_series(series, alerts.verdicts_at(series, [now]))
     folder = output_folder(spark, output)
     alerts.publish_alert_charts(charts, folder)

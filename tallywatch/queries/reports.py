@@ -15,7 +15,7 @@ from tallywatch.queries import sql_parts as sql
 from tallywatch.queries.defaults import RUN_DATE, output_folder
 from tallywatch.sinks.outbox import read_outbox, write_outbox
 from tallywatch.sources.tables import Inputs
-from tallywatch.storage import materialize
+from tallywatch.storage import checkpoint
 
 _KPIS = "dau, views, likes, ctr, messages"
 _KPI_SERIES = sql.long(sql.DAILY_APP, "day", _KPIS)
@@ -80,7 +80,7 @@ def feed_summary_text(
 ) -> DataFrame:
     """Queue and return the feed report's message."""
     week = reports.weekly_feed_report(Inputs(spark, data_dir).feed, as_of)
-    summary = materialize(texts.feed_summary_text(week))
+    summary = checkpoint(texts.feed_summary_text(week))
     write_outbox(reports.feed_message(summary, as_of), output_folder(spark, output))
     return summary
 
@@ -166,7 +166,7 @@ def app_summary_text(
     spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
     """Queue the app report's KPI message, and return its lines."""
-    lines = materialize(texts.app_summary_text(kpi_period_comparison(spark, data_dir, as_of)))
+    lines = checkpoint(texts.app_summary_text(kpi_period_comparison(spark, data_dir, as_of)))
     write_outbox(reports.kpi_message(lines, as_of), output_folder(spark, output))
     return lines
 
@@ -186,7 +186,7 @@ def new_users_text(
     spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
     """Queue the app report's new-user message, and return its lines."""
-    lines = materialize(texts.new_users_text(new_user_comparison(spark, data_dir, as_of)))
+    lines = checkpoint(texts.new_users_text(new_user_comparison(spark, data_dir, as_of)))
     write_outbox(reports.new_user_message(lines, as_of), output_folder(spark, output))
     return lines
 

@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from tallywatch.sources.schemas import Schema, ddl
 from tallywatch.storage import Folder, cached
@@ -140,13 +141,32 @@ class Table:
         return reader.parquet(*(folder.path for folder in folders)).select(*self.schema)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = conform(rows, self.schema)
+        return self._arrange(conform(rows, self.schema)).write.partitionBy(*self.partition_by)
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
         if self.bulky:
-            rows = rows.hint("rebalance", *self.partition_by)
-        else:
-            tasks = self.folder.spark.sparkContext.defaultParallelism
-            rows = rows.repartition(tasks, *self.partition_by)
-        return rows.write.partitionBy(*self.partition_by)
+            return rows.hint("rebalance", *self.partition_by)
+        tasks = self.folder.spark.sparkContext.defaultParallelism
+        return rows.repartition(tasks, *self.partition_by)
+
+
+class BatchLog(Table):
+    """A table that grows by numbered batches. Writing a batch again replaces it."""
+
+    def __init__(self, folder: Folder, schema: Schema, bulky: bool = False) -> None:
+        super().__init__(folder.create(), {**schema, "batch": "bigint"}, ["batch"], bulky)
+
+    def write(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store ``rows`` as one batch, and return them as stored."""
+        self.replace_partitions(rows.withColumn("batch", F.lit(batch)))
+        return self.read_partitions([batch])
+
+    def before(self, batch: int) -> DataFrame:
+        return self.read().where(F.col("batch") < batch)
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """All rows go to the same partition, so a shuffle would not save a bulky log any files."""
+        return rows if self.bulky else rows.repartition("batch")
 
 
 @dataclass(frozen=True)

@@ -72,11 +72,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     return Folder(spark, root) / f"{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str = "interim") -> DataFrame:
-    """Compute ``rows`` once into the shared folder and return them as read from there.
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute a small result once, into the shared folder, so that several outputs can use it."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(scratch_folder(rows.sparkSession, "checkpoints").path)
+    return rows.checkpoint()
 
-    This cuts the lineage in a way that survives the loss of executors. It also tells Spark the
-    true size of the rows, so a later join broadcasts them only if they measure small enough.
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into a table in the shared folder, and return them as read from there.
+
+    Like a checkpoint, this cuts the lineage in a way that survives the loss of executors. Unlike
+    one, the table is compressed and columnar, and Spark knows its true size: a later join
+    broadcasts it only if it measures small enough.
     """
     path = scratch_folder(rows.sparkSession, purpose).path
     rows.write.parquet(path)

@@ -23,7 +23,7 @@ from tallywatch.operators.series import along, metrics_long
 from tallywatch.operators.tallies import feed_tallies, total_of_users
 from tallywatch.operators.texts import alert_messages
 from tallywatch.sinks.outbox import write_outbox
-from tallywatch.sinks.tables import Table, VersionedTable
+from tallywatch.sinks.tables import BatchLog, VersionedTable
 from tallywatch.sources.schemas import PROFILE_FIELDS, Schema
 from tallywatch.streaming.buckets import (
     NO_DELAY,
@@ -75,9 +75,9 @@ class SeriesWatch(StreamingJob):
         return iqr_anomaly(series, self.a, self.n, keys).where(is_new)
 
     @property
-    def _verdicts(self) -> Table:
-        schema = {**self.series_key, **POINT, **self.stored_columns, **BATCH}
-        return Table(self.folder / "verdicts", schema, ["batch"]).create_if_absent()
+    def _verdicts(self) -> BatchLog:
+        schema = {**self.series_key, **POINT, **self.stored_columns}
+        return BatchLog(self.folder / "verdicts", schema)
 
 
 @dataclass(frozen=True)
@@ -85,6 +85,7 @@ class FeedAlerts(SeriesWatch):
     """Stores a verdict on each bucket's users, views and likes, and queues a message per alert."""
 
     name = "feed_alerts"
+    reads = ("user_id", "time", "action", "arrived_at")
     series_key = {"metric": "string"}
     stored_columns = {**FENCES, "deviation": "double", "is_alert": "int"}
 
@@ -97,9 +98,8 @@ class FeedAlerts(SeriesWatch):
         points = metrics_long(closed_bucket_metrics(users), ["ts"], FEED_METRICS)
         if (verdicts := self._judge(points, batch)) is None:
             return
-        self._verdicts.replace_partitions(verdicts)
         # Dated like the scheduled check of the same bucket, so running both sends one message.
-        stored = self._verdicts.read_partitions([batch]).withColumn(
+        stored = self._verdicts.write(verdicts, batch).withColumn(
             "report_ts", F.col("ts") + duration(minutes=BUCKET_MINUTES)
         )
         write_outbox(alert_messages(stored), self.output, self.channel)
@@ -110,6 +110,7 @@ class ProfileAlerts(SeriesWatch):
     """Stores an alert whenever the views of one OS, gender and age leave their own fences."""
 
     name = "profile_alerts"
+    reads = ("user_id", "time", "action", "arrived_at", *PROFILE_FIELDS)
     series_key = PROFILE_FIELDS
     stored_columns = FENCES
 
@@ -123,4 +124,4 @@ class ProfileAlerts(SeriesWatch):
 
     def _store(self, points: DataFrame, batch: int) -> None:
         if (verdicts := self._judge(points, batch)) is not None:
-            self._verdicts.replace_partitions(firing(verdicts))
+            self._verdicts.write(firing(verdicts), batch)

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallywatch.functions.times import BUCKET_MINUTES, as_instant, bucket_start, moment
 from tallywatch.operators.metrics import FEED_METRICS, label_buckets, monitored_metrics
 from tallywatch.operators.tallies import feed_tallies, per_user
-from tallywatch.sinks.tables import Table
+from tallywatch.sinks.tables import BatchLog
 from tallywatch.streaming.job import StreamingJob
 
 NO_DELAY = timedelta()
@@ -27,7 +27,6 @@ CLOSED_BUCKETS = {
     "day": "date",
     "hm": "string",
     **dict.fromkeys(FEED_METRICS, "bigint"),
-    "batch": "bigint",
 }
 
 
@@ -82,6 +81,7 @@ class ClosedBuckets(StreamingJob):
     """Appends each quarter hour's feed metrics to a table once, when the bucket closes."""
 
     name = "closed_buckets"
+    reads = ("user_id", "time", "action", "arrived_at")
 
     delay: timedelta = NO_DELAY
 
@@ -92,9 +92,8 @@ class ClosedBuckets(StreamingJob):
         return self._table.read().drop("batch")
 
     def _store(self, users: DataFrame, batch: int) -> None:
-        buckets = closed_bucket_metrics(users)
-        self._table.replace_partitions(buckets.withColumn("batch", F.lit(batch)))
+        self._table.write(closed_bucket_metrics(users), batch)
 
     @property
-    def _table(self) -> Table:
-        return Table(self.folder / "buckets", CLOSED_BUCKETS, ["batch"]).create_if_absent()
+    def _table(self) -> BatchLog:
+        return BatchLog(self.folder / "buckets", CLOSED_BUCKETS)

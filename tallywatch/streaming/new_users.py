@@ -12,18 +12,12 @@ from tallywatch.functions.numbers import totals
 from tallywatch.functions.times import to_day
 from tallywatch.operators.acquisition import COHORT, identified, touch
 from tallywatch.operators.series import latest_row
-from tallywatch.sinks.tables import Table, VersionedTable
+from tallywatch.sinks.tables import BatchLog, VersionedTable
 from tallywatch.streaming.job import StreamingJob
 from tallywatch.streaming.live_metrics import first_seen_now, with_batch_time
 
 COUNTS = {"start_day": "date", "source": "string", "new_users": "bigint"}
-PLACEMENTS = {
-    "user_id": "bigint",
-    "start_day": "date",
-    "source": "string",
-    "moved": "boolean",
-    "batch": "bigint",
-}
+PLACEMENTS = {"user_id": "bigint", "start_day": "date", "source": "string", "moved": "boolean"}
 
 
 @dataclass(frozen=True)
@@ -35,12 +29,16 @@ class LiveNewUsers(StreamingJob):
     """
 
     name = "live_new_users"
+    reads = ("user_id", "time", "source")
 
     def start(self, feed: DataFrame) -> StreamingQuery:
         placements = (
             with_batch_time(identified(feed))
             .groupBy("user_id")
-            .agg(F.min(touch("time", "batch_time")).alias("first"), (~first_seen_now()).alias("moved"))
+            .agg(
+                F.min(touch("time", "batch_time")).alias("first"),
+                (~first_seen_now()).alias("moved"),
+            )
             .transform(with_batch_time)
             .where(F.col("first.batch_time") == F.col("batch_time"))
             .select("user_id", to_day("first.time").alias("start_day"), "first.source", "moved")
@@ -51,11 +49,10 @@ class LiveNewUsers(StreamingJob):
         return self._counts.read()
 
     def _store(self, placements: DataFrame, batch: int) -> None:
-        log = Table(self.folder / "placements", PLACEMENTS, ["batch"], bulky=True).create_if_absent()
-        log.replace_partitions(placements.withColumn("batch", F.lit(batch)))
-        joined = log.read_partitions([batch])
-        earlier = log.read().where(F.col("batch") < batch)
-        left = latest_row(earlier.join(joined.where("moved"), "user_id", "left_semi"), "batch", ["user_id"])
+        log = BatchLog(self.folder / "placements", PLACEMENTS, bulky=True)
+        joined = log.write(placements, batch)
+        earlier = log.before(batch).join(joined.where("moved"), "user_id", "left_semi")
+        left = latest_row(earlier, "batch", ["user_id"])
         changes = joined.select(*COHORT, F.lit(1).alias("new_users")).unionByName(
             left.select(*COHORT, F.lit(-1).alias("new_users"))
         )

@@ -18,7 +18,7 @@ from tallywatch.functions.times import (
 )
 from tallywatch.operators.texts import outage_messages
 from tallywatch.sinks.outbox import write_outbox
-from tallywatch.sinks.tables import Table, VersionedTable
+from tallywatch.sinks.tables import BatchLog, VersionedTable
 from tallywatch.streaming.buckets import NO_DELAY, is_punctual, with_closing_time
 from tallywatch.streaming.job import StreamingJob
 
@@ -33,7 +33,6 @@ NOTICES = {
     "ts": "timestamp_ntz",
     "last_seen_ts": "timestamp_ntz",
     "silent_buckets": "bigint",
-    "batch": "bigint",
 }
 
 
@@ -47,13 +46,14 @@ class OutageWatch(StreamingJob):
     """
 
     name = "outage_watch"
+    reads = ("time", "arrived_at")
 
     table_name: str = "feed_actions"
     delay: timedelta = NO_DELAY
     channel: str | None = None
 
-    def start(self, events: DataFrame) -> StreamingQuery:
-        marked = with_closing_time(events, self.delay).select(
+    def start(self, feed: DataFrame) -> StreamingQuery:
+        marked = with_closing_time(feed, self.delay).select(
             F.lit(self.table_name).alias("table_name"),
             F.when(is_punctual(), F.col("ts")).alias("ts"),
             "arrived_at",
@@ -66,8 +66,7 @@ class OutageWatch(StreamingJob):
     def _store(self, marked: DataFrame, batch: int) -> None:
         sightings = VersionedTable(self.folder / "sightings", SIGHTINGS)
         sightings.update(lambda stored: self._advance(stored, marked), batch)
-        notices = _newly_silent(sightings.read()).withColumn("batch", F.lit(batch))
-        self._notices.replace_partitions(notices)
+        notices = self._notices.write(_newly_silent(sightings.read()), batch)
         if self._notices.has_partition(batch):
             write_outbox(outage_messages(notices), self.output, self.channel)
 
@@ -92,8 +91,8 @@ class OutageWatch(StreamingJob):
         )
 
     @property
-    def _notices(self) -> Table:
-        return Table(self.folder / "notices", NOTICES, ["batch"]).create_if_absent()
+    def _notices(self) -> BatchLog:
+        return BatchLog(self.folder / "notices", NOTICES)
 
 
 def _newly_silent(sightings: DataFrame) -> DataFrame:

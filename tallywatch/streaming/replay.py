@@ -10,28 +10,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallywatch.functions.times import moment
-from tallywatch.streaming.job import StreamingJob, stream_events
 from tallywatch.storage import Folder
+from tallywatch.streaming.job import StreamingJob, stream_events
 
 DELIVERY = "delivery"
 
 
-def replay(job: StreamingJob, tables: Sequence[DataFrame], cutoffs: Sequence[datetime]) -> DataFrame:
+def replay(
+    job: StreamingJob, tables: Sequence[DataFrame], cutoffs: Sequence[datetime]
+) -> DataFrame:
     """Run ``job`` over event tables, in batches cut at the arrival times ``cutoffs``.
 
+    The columns that the job reads are copied once, without a shuffle, into one delivery per batch.
     Returns the job's table. A replay that was stopped continues where it was when called again.
     """
     number = sum(((F.col("arrived_at") >= moment(c)).cast("int") for c in cutoffs), F.lit(1))
     inboxes = [job.folder / f"replay/input_{position}" for position in range(len(tables))]
+    streams = []
     for events, inbox in zip(tables, inboxes):
+        schema = {name: data_type for name, data_type in events.dtypes if name in job.reads}
         if not inbox.has("_staged"):
-            numbered = events.withColumn(DELIVERY, number)
+            numbered = events.select(*schema, number.alias(DELIVERY))
             numbered.write.partitionBy(DELIVERY).mode("overwrite").parquet((inbox / "waiting").path)
             inbox.mark("_staged")
-    streams = [
-        stream_events(inbox / "landing", dict(events.dtypes))
-        for events, inbox in zip(tables, inboxes)
-    ]
+        streams.append(stream_events(inbox / "landing", schema))
     deliver_in_turn(inboxes, lambda: job.start(*streams))
     return job.read()
 

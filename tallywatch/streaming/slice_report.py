@@ -10,11 +10,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallywatch.functions.numbers import total, totals
 from tallywatch.functions.times import to_day
-from tallywatch.operators.activity import PAIR_DAY, PROFILE_DAY, count_correspondence, pair_ends, user_profiles
+from tallywatch.operators.activity import (
+    PAIR_DAY,
+    PROFILE_DAY,
+    count_correspondence,
+    pair_ends,
+    user_profiles,
+)
 from tallywatch.operators.slices import sum_slices
 from tallywatch.operators.tallies import TALLIES, app_tallies
 from tallywatch.sinks.report import ensure_report_table
-from tallywatch.sinks.tables import Table
+from tallywatch.sinks.tables import BatchLog
 from tallywatch.sources.schemas import (
     COUNTERS,
     FEED_COUNTERS,
@@ -31,9 +37,9 @@ SUMMARIES = {
     "receiver_id": "bigint",
     "event_date": "date",
     **PROFILE_FIELDS,
-    **dict.fromkeys(("feed_rows", *FEED_COUNTERS, "messages", "batch"), "bigint"),
+    **dict.fromkeys(("feed_rows", *FEED_COUNTERS, "messages"), "bigint"),
 }
-NEW_PROFILES = {"user_id": "bigint", **PROFILE_FIELDS, "batch": "bigint"}
+NEW_PROFILES = {"user_id": "bigint", **PROFILE_FIELDS}
 
 
 @dataclass(frozen=True)
@@ -47,30 +53,27 @@ class LiveSliceReport(StreamingJob):
     """
 
     name = "live_slice_report"
+    reads = ("user_id", "receiver_id", "time", "action", *PROFILE)
 
     def start(self, feed: DataFrame, messages: DataFrame) -> StreamingQuery:
-        events = app_tallies(feed.drop("user_id"), messages).withColumn("event_date", to_day("time"))
-        needed = events.select(*PAIR_DAY, *PROFILE, *TALLIES)
-        return self._each_batch(needed, self._store)
+        events = app_tallies(feed.drop("user_id"), messages).select(
+            "user_id", "receiver_id", to_day("time").alias("event_date"), *PROFILE, *TALLIES
+        )
+        return self._each_batch(events, self._store)
 
     def read(self) -> DataFrame:
         return ensure_report_table(self.folder).read()
 
     def _store(self, events: DataFrame, batch: int) -> None:
-        summaries, profiles = self._log("summaries", SUMMARIES), self._log("profiles", NEW_PROFILES)
-        summaries.replace_partitions(
-            events.groupBy(*PAIR_DAY, *PROFILE).agg(
-                *totals(["feed_rows", *FEED_COUNTERS]),
-                total("message_rows").alias("messages"),
-                F.lit(batch).alias("batch"),
-            )
-        )
-        summary = summaries.read_partitions([batch])
-        profiles.replace_partitions(_unseen_profiles(summary, profiles.read(), batch))
+        summaries = BatchLog(self.folder / "summaries", SUMMARIES, bulky=True)
+        profiles = BatchLog(self.folder / "profiles", NEW_PROFILES, bulky=True)
+        counters = (*totals(["feed_rows", *FEED_COUNTERS]), total("message_rows").alias("messages"))
+        summary = summaries.write(events.groupBy(*PAIR_DAY, *PROFILE).agg(*counters), batch)
+        new_profiles = profiles.write(_unseen_profiles(summary, profiles.before(batch)), batch)
 
         dated = summary.where(F.isnotnull("event_date"))
         feed_side = dated.where(F.col("feed_rows") > 0).select(*PROFILE_DAY, *FEED_COUNTERS)
-        affected = _affected(dated, profiles.read_partitions([batch]))
+        affected = _affected(dated, new_profiles)
         message_side = _messenger_changes(summaries.read(), profiles.read(), affected, batch)
         ensure_report_table(self.folder).merge(
             sum_slices(feed_side, message_side),
@@ -78,15 +81,9 @@ class LiveSliceReport(StreamingJob):
             f"batch-{batch}",
         )
 
-    def _log(self, name: str, schema: dict[str, str]) -> Table:
-        return Table(self.folder / name, schema, ["batch"], bulky=True).create_if_absent()
-
 
-def _unseen_profiles(summary: DataFrame, logged: DataFrame, batch: int) -> DataFrame:
-    whole = F.struct("user_id", *PROFILE).alias("profile")
-    known = logged.where(F.col("batch") < batch).select(whole)
-    unseen = user_profiles(summary).select(whole).join(known, "profile", "left_anti")
-    return unseen.select("profile.*", F.lit(batch).alias("batch"))
+def _unseen_profiles(summary: DataFrame, known: DataFrame) -> DataFrame:
+    return user_profiles(summary).subtract(known.select("user_id", *PROFILE))
 
 
 def _affected(summary: DataFrame, new_profiles: DataFrame) -> DataFrame:
@@ -119,7 +116,7 @@ def _messenger_changes(
     return (
         count_correspondence(correspondents, "state")
         .where(F.col("messages_sent") > 0)
-        .join(profiles.join(affected, same_user, "left_semi"), "user_id")
+        .join(profiles, "user_id")
         .where(is_after | is_earlier)
         .select(*PROFILE_DAY, *((sign * F.col(name)).alias(name) for name in MESSAGE_COUNTERS))
     )

@@ -11,6 +11,7 @@ from tallywatch.graph.communities import message_communities
 from tallywatch.graph.components import message_graph_components
 from tallywatch.queries import network
 from tallywatch.queries.acquisition import FIRST_TOUCH_SQL
+from tallywatch.sources.tables import Inputs
 from tests.support import (
     assert_rows,
     duck,
@@ -77,9 +78,16 @@ def test_components(spark, data_dir):
     assert_rows(network.message_graph_components(spark, data_dir), expected.values())
 
 
-def test_a_long_chain_is_one_component(spark):
+@pytest.mark.parametrize("chunk_links", [1, 1000])
+def test_a_long_chain_is_one_component(spark, chunk_links):
     chain = messages_of(spark, [message(user, user + 1) for user in range(1, 1000)])
-    assert_rows(message_graph_components(chain), [(user, 1, 1000) for user in range(1, 1001)])
+    found = message_graph_components(chain, chunk_links)
+    assert_rows(found, [(user, 1, 1000) for user in range(1, 1001)])
+
+
+def test_components_do_not_depend_on_how_many_links_a_task_sees(spark, sample_dir):
+    messages = Inputs(spark, sample_dir).messages
+    assert_rows(message_graph_components(messages, 50), message_graph_components(messages))
 
 
 def test_reach(spark, data_dir):

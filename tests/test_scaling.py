@@ -38,15 +38,17 @@ def test_alerts_read_three_columns(spark, sample_dir):
     "name, scans, shuffles",
     [
         ("daily_feed_metrics", 1, 2),
-        ("first_touch", 1, 1),
+        ("first_touch", 1, 2),
+        ("retention_by_source", 1, 4),
+        ("top_daily_users", 2, 2),
         ("bucket_app_metrics", 2, 2),
         ("alert_backtest", 1, 3),
         ("alert_episodes", 1, 3),
         ("user_message_activity", 1, 2),
         ("user_activity_alerts", 2, 2),
         ("user_profile_history", 2, 2),
-        ("slice_cube", 2, 3),
-        ("segment_alerts", 1, 4),
+        ("slice_cube", 2, 4),
+        ("segment_alerts", 1, 5),
     ],
 )
 def test_each_table_is_scanned_once_and_shuffled_sparingly(spark, sample_dir, name, scans, shuffles):

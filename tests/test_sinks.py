@@ -84,7 +84,7 @@ def test_the_database_comes_from_settings_and_is_appended_to(spark, awkward_dir)
 
 def test_interim_results_go_to_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
-    assert all(name.startswith(shared) for name in materialize(spark.range(3)).inputFiles())
+    assert all(name.startswith(shared) for name in materialize(spark.range(3), "ids").inputFiles())
 
 
 def test_a_cluster_must_name_its_shared_folder():
