@@ -127,7 +127,7 @@ def _parser() -> argparse.ArgumentParser:
     load.set_defaults(command=_load)
     load.add_argument("--input", **tables)
     load.add_argument("--output", required=True, help="folder of the warehouse")
-    load.add_argument("--number", required=True, type=int, help="ascends from load to load")
+    load.add_argument("--number", required=True, type=int, help="one more than the last load")
     load.add_argument("--since", help="earliest arrival time to take", **moment)
     load.add_argument("--until", help="end of the arrival times to take, exclusive", **moment)
 

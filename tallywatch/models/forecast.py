@@ -40,15 +40,17 @@ def expected_levels(
 
     ``metrics`` must be counts. An empty bucket has the value 0.
     """
-    history = _with_seasons(metrics_long(buckets.where(F.col("ts") < moment(cutoff)), ["ts"], metrics))
+    past = buckets.where(F.col("ts") < moment(cutoff))
+    history = _with_seasons(metrics_long(past, ["ts"], metrics))
     span = bucket_calendar(buckets.sparkSession, start, end).join(buckets, "ts", "left")
     level = F.greatest(F.col("intercept") + F.col("slope") * F.col("day"), F.lit(0.0))
     weekday_factor = F.coalesce(F.try_element_at("factors", F.col("weekday")), F.lit(1.0))
+    forecast = level * weekday_factor * F.col("share")
     return (
         _with_seasons(metrics_long(span, ["ts"], metrics))
         .join(_daily_levels(history), "metric", "left")
         .join(_shares_of_day(history), ["metric", "slot"], "left")
-        .select("metric", "ts", "value", (level * weekday_factor * F.col("share")).alias("forecast"))
+        .select("metric", "ts", "value", forecast.alias("forecast"))
         .fillna(0.0, ["value", "forecast"])
     )
 

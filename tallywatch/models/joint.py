@@ -74,10 +74,10 @@ def _score(buckets: DataFrame, patterns: DataFrame, a: float) -> DataFrame:
     }
     squared = sum(F.col(offset) * F.col(strain) for offset, strain in zip(offsets, strains))
     unexplained = (
-        F.struct((F.abs(strain) / F.sqrt(precision[i * size + i])).alias("by"), F.lit(name).alias("name"))
+        F.struct(F.abs(strain) / F.sqrt(precision[i * size + i]), F.lit(name).alias("name"))
         for i, (strain, name) in enumerate(zip(strains, AXES))
     )
-    quartiles = F.col("quartiles")
+    quartiles, own_slice = F.col("quartiles"), Window.partitionBy(*SLICE)
     return (
         buckets.join(patterns, list(SLICE))
         .withColumns(offsets)
@@ -87,7 +87,7 @@ def _score(buckets: DataFrame, patterns: DataFrame, a: float) -> DataFrame:
             F.greatest(*unexplained)["name"].alias("odd_metric"),
             F.sqrt(F.abs(squared)).alias("distance"),
         )
-        .withColumn("quartiles", F.percentile("distance", [0.25, 0.75]).over(Window.partitionBy(*SLICE)))
+        .withColumn("quartiles", F.percentile("distance", [0.25, 0.75]).over(own_slice))
         .withColumn("threshold", quartiles[1] + a * (quartiles[1] - quartiles[0]))
         .drop("quartiles")
     )

@@ -151,10 +151,7 @@ def detector_parameter_sweep(
         "a", F.explode(F.lit(list(factors)))
     )
     keys = ["metric", "minutes", "a"]
-    trials = (
-        iqr_anomaly(series, F.col("a"), n, keys).select(*keys, F.lit(n).alias("n"), "up", "is_alert")
-        for n in lengths
-    )
+    trials = (iqr_anomaly(series, F.col("a"), n, keys).withColumn("n", F.lit(n)) for n in lengths)
     grid = {"metric": FEED_METRICS, "minutes": widths, "n": lengths, "a": factors}
     untried = feed.sparkSession.range(1, numPartitions=1)
     for name, choices in grid.items():

@@ -56,7 +56,10 @@ def alert_poll_replay(
 def _successful_polls(job_runs: DataFrame) -> DataFrame:
     channel = F.coalesce(F.nullif("chat", F.lit("")), F.lit(ALERT_CHANNEL))
     return job_runs.where((F.col("job") == "feed_alerts") & (F.col("outcome") == "success")).select(
-        "attempt_id", channel.alias("channel"), "started_at", bucket_start("started_at").alias("slot")
+        "attempt_id",
+        channel.alias("channel"),
+        "started_at",
+        bucket_start("started_at").alias("slot"),
     )
 
 

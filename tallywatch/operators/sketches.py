@@ -5,7 +5,6 @@ Tasks summarise their rows and shuffle only the sketches, so a hot day or slice
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +15,7 @@ from tallywatch.functions.times import seconds_between, week_start
 from tallywatch.operators.acquisition import identified
 from tallywatch.operators.audience import ACTIVE_SPANS, LONGEST_SPAN
 from tallywatch.operators.metrics import with_day
+from tallywatch.operators.skew import frequent_keys
 from tallywatch.operators.tallies import SLICE, by_table, explode_dimensions, feed_tallies, per_user
 from tallywatch.sources.schemas import FEED_COUNTERS
 
@@ -102,38 +102,13 @@ def approx_arrival_delay(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return by_table(*delays)
 
 
-def approx_heavy_users(
-    feed: DataFrame, messages: DataFrame, share: float = 0.002, merge_tasks: int = 64
-) -> DataFrame:
-    """The feed users, senders and receivers who hold at least ``share`` of their role's rows.
-
-    None of them is missed, nobody below half that share is reported, and counts are off by less
-    than a quarter of it. The tasks' sketches are merged in two steps, through ``merge_tasks``
-    groups, so that no task has to read one sketch from every file of the table.
-    """
+def approx_heavy_users(feed: DataFrame, messages: DataFrame, share: float = 0.002) -> DataFrame:
+    """The feed users, senders and receivers who hold at least ``share`` of their role's rows."""
+    ends = messages.select(F.col("user_id").alias("sender"), F.col("receiver_id").alias("receiver"))
     roles = feed.select(F.lit("feed").alias("role"), "user_id").unionByName(
-        messages.select(F.col("user_id").alias("sender"), F.col("receiver_id").alias("receiver"))
-        .unpivot([], None, "role", "user_id")
-    )
-    # A frequent-items sketch with m counters miscounts by at most 3.5 / m of the rows.
-    counters, reported = math.ceil(16 / share), math.ceil(2 / share)
-    partial = (
-        roles.where(F.isnotnull("user_id"))
-        .withColumn("part", F.spark_partition_id() % merge_tasks)
-        .groupBy("role", "part")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(user_id, {counters})").alias("sketch"),
-            F.count("*").alias("rows"),
-        )
-    )
-    merged = partial.groupBy("role").agg(
-        F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
-        F.sum("rows").alias("total_rows"),
-    )
-    frequent = F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})"))
-    return merged.select("role", frequent.alias("user_id", "estimated_rows"), "total_rows").where(
-        F.col("estimated_rows") >= 0.75 * share * F.col("total_rows")
+        ends.unpivot([], None, "role", "user_id")
     )
+    return frequent_keys(roles, "user_id", share, by=["role"])
 
 
 def _quantiles(value: str, levels: Mapping[str, float]) -> list[Column]:

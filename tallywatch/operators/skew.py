@@ -1,7 +1,9 @@
-"""A join that stays balanced when a few keys hold much of one side."""
+"""Finding the keys that hold much of a table, and a join that stays balanced despite them."""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +11,35 @@ from pyspark.sql import functions as F
 
 SALT = "_salt"
 MAX_PARTS = 1000
+MERGE_GROUPS = 256
+
+
+def frequent_keys(rows: DataFrame, key: str, share: float, by: Sequence[str] = ()) -> DataFrame:
+    """The non-null keys with at least ``share`` of their group's rows, from one pass of a sketch.
+
+    None of them is missed, no key below half that share is reported, and ``estimated_rows`` is off
+    by less than a quarter of it. The tasks' sketches are merged in two steps, so that no task has
+    to read one sketch from every file of the table.
+    """
+    # A frequent-items sketch with m counters miscounts by at most 3.5 / m of the rows.
+    counters, reported = math.ceil(16 / share), math.ceil(2 / share)
+    partial = (
+        rows.where(F.isnotnull(key))
+        .withColumn("_part", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy(*by, "_part")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(`{key}`, {counters})").alias("sketch"),
+            F.count("*").alias("rows"),
+        )
+    )
+    merged = partial.groupBy(*by, F.lit(True).alias("has_rows")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
+        F.sum("rows").alias("total_rows"),
+    )
+    frequent = F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})"))
+    return merged.select(*by, frequent.alias(key, "estimated_rows"), "total_rows").where(
+        F.col("estimated_rows") >= 0.75 * share * F.col("total_rows")
+    )
 
 
 @dataclass(frozen=True)
@@ -26,14 +57,13 @@ class Salting:
 
     @classmethod
     def detect(cls, rows: DataFrame, key: str) -> Salting:
-        """Find the keys that hold more than one shuffle partition's share of ``rows``.
+        """Find the keys that hold a shuffle partition's share of ``rows``.
 
-        A frequent-items sketch does this in one pass, and there are at most ``MAX_PARTS`` of them.
+        Whatever the size of the table, there are at most twice ``MAX_PARTS`` of them.
         """
         parts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_PARTS)
-        top = F.expr(f"approx_top_k(`{key}`, {parts}, {16 * parts})")
-        frequent, count = rows.where(F.isnotnull(key)).agg(top, F.count("*")).first()
-        return cls(key, tuple(item for item, seen in frequent if seen * parts > count), parts)
+        hot = frequent_keys(rows, key, 1 / parts).collect()
+        return cls(key, tuple(row[key] for row in hot), parts)
 
     @property
     def columns(self) -> list[str]:

@@ -78,7 +78,8 @@ def event_store(output: Folder, name: str) -> Table:
 
 def load_events(store: Table, events: DataFrame, load: int) -> None:
     """Store a load's rows unchanged under their event day; those without a time under none."""
-    store.replace_partitions(events.withColumns({"event_date": to_day("time"), "load": F.lit(load)}))
+    placed = events.withColumns({"event_date": to_day("time"), "load": F.lit(load)})
+    store.replace_partitions(placed)
 
 
 def describe_store(store: Table) -> DataFrame:
@@ -188,10 +189,10 @@ def store_daily_sketches(feed: DataFrame, messages: DataFrame, output: Folder) -
 
 def load_warehouse(feed: DataFrame, messages: DataFrame, load: int, output: Folder) -> None:
     """Apply one load to everything that a ``Warehouse`` offers the scheduled jobs."""
-    load_events(event_store(output, "feed_actions"), feed, load)
-    load_events(event_store(output, "message_actions"), messages, load)
     merge_first_touches(first_touch_table(output), feed, load)
     merge_sender_profiles(sender_profile_table(output), messages, load)
+    load_events(event_store(output, "feed_actions"), feed, load)
+    load_events(event_store(output, "message_actions"), messages, load)
 
 
 @dataclass(frozen=True)

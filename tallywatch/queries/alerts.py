@@ -57,7 +57,8 @@ def app_alerts(
 ) -> DataFrame:
     """The quarter-hourly check over all six feed and messenger metrics."""
     events, folder = Inputs(spark, data_dir).events, output_folder(spark, output)
-    return alerts.run_app_alerts(*events, now, folder, channel=channel).drop("report_ts", "deviation")
+    verdicts = alerts.run_app_alerts(*events, now, folder, channel=channel)
+    return verdicts.drop("report_ts", "deviation")
 
 
 _APP_SERIES = sql.long(

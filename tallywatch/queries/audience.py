@@ -57,7 +57,8 @@ calendar AS (
     FROM users),
 states AS (
     SELECT week_start, list_contains(weeks, week_start) AS active,
-           list_contains(weeks, week_start - 7) AS was_active, list_min(weeks) = week_start AS is_new
+           list_contains(weeks, week_start - 7) AS was_active,
+           list_min(weeks) = week_start AS is_new
     FROM calendar JOIN users ON list_min(weeks) <= week_start)
 SELECT week_start, count(*) FILTER (is_new) AS new_users,
        count(*) FILTER (active AND was_active) AS retained,

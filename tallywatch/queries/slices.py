@@ -173,7 +173,9 @@ SELECT * FROM {sql.slice_report()} ANTI JOIN slice_report_history USING (event_d
 WHERE event_date < {sql.TODAY}"""
 
 
-def slice_report_compact(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def slice_report_compact(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Repair the table after repeated loads by keeping one row per day and slice."""
     return slice_report.compact(_table_with_history(Inputs(spark, data_dir), output))
 

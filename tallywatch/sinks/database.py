@@ -57,6 +57,6 @@ class ReportDatabase:
 def _embedded_url(spark: SparkSession) -> str:
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError(
-            f"set {SETTINGS_PREFIX}url: executors in other processes cannot see an embedded database"
+            f"set {SETTINGS_PREFIX}url: other processes cannot see an embedded database"
         )
     return f"jdbc:derby:memory:reports_{uuid.uuid4().hex};create=true"

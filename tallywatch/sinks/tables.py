@@ -194,10 +194,16 @@ class VersionedTable:
         return current is not None and current >= version
 
     def update(self, change: Callable[[DataFrame], DataFrame], version: int) -> None:
-        """Publish ``change(current rows)`` as ``version``, unless the table is already that far."""
+        """Publish ``change(current rows)`` as ``version``, unless the table is already that far.
+
+        Versions may not skip a number: the skipped one would later pass for a repeat and be lost.
+        """
         if self.has_version(version):
             return
-        target = self._slot(self._current()[1] + 1)
+        current, slot = self._current()
+        if current is not None and version != current + 1:
+            raise ValueError(f"{self.folder.path} expects version {current + 1}, not {version}")
+        target = self._slot(slot + 1)
         conform(change(self.read()), self.schema).write.mode("overwrite").parquet(target.path)
         target.mark(f"{VERSION_MARK}{version}")
 

@@ -35,7 +35,8 @@ def with_closing_time(events: DataFrame, delay: timedelta) -> DataFrame:
 
     A row without a time is put in a bucket that closed long ago: it moves the clock, no more.
     """
-    return events.withColumn("ts", bucket_start(F.coalesce("time", moment(datetime.min)))).withColumns(
+    time = F.coalesce("time", moment(datetime.min))
+    return events.withColumn("ts", bucket_start(time)).withColumns(
         {
             "closes_at": as_instant("ts", timedelta(minutes=BUCKET_MINUTES) + delay),
             "arrival": as_instant("arrived_at"),

@@ -20,7 +20,7 @@ ACTIONS = ["view"] * 6 + ["like"] * 3 + ["View", "like ", "", None]
 DELAYS = [timedelta(seconds=s) for s in [0] * 8 + [1, 900, -300, -7200, 3600, 86400, 20 * 86400]]
 
 GOOD_FEED_LINE = ["7", "2024-01-30 08:05:09", "view", "iOS", "1", "30", "ads"]
-GOOD_MESSAGE = {"user_id": 7, "receiver_id": 8, "time": "2024-01-30 08:05:09", "os": "iOS", "age": 3}
+GOOD_MESSAGE = {"user_id": 7, "receiver_id": 8, "time": "2024-01-30 08:05:09", "os": "X", "age": 3}
 # Deliberately broken field values.
 ODD_FIELDS = [
     *("", r"\N", "user_id", "-0", "007", "+1", " 1", "1.0", "١", "2147483648", str(2**63), '"x'),

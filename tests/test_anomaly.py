@@ -85,8 +85,8 @@ def test_any_change_after_equal_values_fails_the_sigma_test(spark):
 @pytest.mark.parametrize("keys", [(), ("metric",)])
 def test_rows_by_position(spark, keys):
     series = series_of(spark, views=[5, 6, 7])
-    picked = {k: [row.value for row in nth_row(series, "ts", k, keys).collect()] for k in (1, -2, 4)}
-    assert picked == {1: [5], -2: [6], 4: []}
+    for k, values in {1: [5], -2: [6], 4: []}.items():
+        assert [row.value for row in nth_row(series, "ts", k, keys).collect()] == values
 
 
 def test_only_firing_metrics_are_delivered(spark, output):

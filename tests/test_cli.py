@@ -26,7 +26,8 @@ def test_a_load_and_then_the_jobs_of_one_slot(run, awkward_dir, output):
 
 
 def test_a_query_with_its_own_run_date(spark, run, awkward_dir, output):
-    run(f"query kpi_period_comparison --input {awkward_dir} --as-of 2024-01-25 --save {output.path}")
+    locations = f"--input {awkward_dir} --save {output.path}"
+    run(f"query kpi_period_comparison --as-of 2024-01-25 {locations}")
     expected = reports.kpi_period_comparison(spark, awkward_dir, day("01-25"))
     assert_rows(spark.read.parquet(output.path), expected)
 

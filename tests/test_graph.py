@@ -108,7 +108,8 @@ def test_rank_is_within_a_percent_of_the_linear_systems_solution(spark, data_dir
     for (sender, receiver), count in links.items():
         flow[index[receiver], index[sender]] = count
     flow[:, flow.sum(0) == 0] = 1
-    exact = np.linalg.solve(np.eye(len(index)) - 0.85 * flow / flow.sum(0), np.full(len(index), 0.15))
+    flow /= flow.sum(0)
+    exact = np.linalg.solve(np.eye(len(index)) - 0.85 * flow, np.full(len(index), 0.15))
     scores = dict(network.message_graph_rank(spark, data_dir).collect())
     assert scores == pytest.approx(dict(zip(index, exact)), rel=0.01)
     assert sum(scores.values()) == pytest.approx(len(index))

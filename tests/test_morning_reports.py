@@ -4,7 +4,17 @@ from tallywatch.operators.acquisition import first_touch
 from tallywatch.operators.comparison import kpi_period_comparison
 from tallywatch.plans import morning_reports as reports
 from tallywatch.sinks.outbox import feed_chart_table, read_outbox
-from tests.support import RUN_DATE, assert_rows, at, day, event, feed_of, frame, message, messages_of
+from tests.support import (
+    RUN_DATE,
+    assert_rows,
+    at,
+    day,
+    event,
+    feed_of,
+    frame,
+    message,
+    messages_of,
+)
 
 DAILY = {"day": "date"} | dict.fromkeys(("dau", "views", "likes", "ctr", "messages"), "double")
 
@@ -59,7 +69,8 @@ def test_the_feed_report_delivers_one_message_and_its_charts_however_often_it_ru
     for _ in range(2):
         reports.run_feed_report(feed_of(spark, [*feed, event(3, "01-31")]), RUN_DATE, output)
     text = "28 January 2024:\nDAU = 1\nLikes = 1\nViews = 1,500\nCTR = 0.001"
-    assert_rows(read_outbox(output), [("reports", "feed_summary", at("01-31 11:00"), "daily", text)])
+    queued = ("reports", "feed_summary", at("01-31 11:00"), "daily", text)
+    assert_rows(read_outbox(output), [queued])
     charts = feed_chart_table(output).read()
     assert charts.count() == 8
     ctr = charts.where("metric = 'ctr'").select("position", "value")

@@ -51,7 +51,7 @@ def test_alerts_read_three_columns(spark, sample_dir):
         ("segment_alerts", 1, 5),
     ],
 )
-def test_each_table_is_scanned_once_and_shuffled_sparingly(spark, sample_dir, name, scans, shuffles):
+def test_tables_are_scanned_once_and_shuffled_sparingly(spark, sample_dir, name, scans, shuffles):
     plan = plan_of(QUERIES[name](spark, sample_dir))
     assert plan.count("FileScan") == scans
     assert plan.count("Exchange") <= shuffles and "SinglePartition" not in plan

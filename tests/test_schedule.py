@@ -41,7 +41,8 @@ def test_runs_that_were_cut_off_after_writing_repeat_nothing(spark, awkward_dir,
         run_schedule(inputs, output, at("01-30"), at("01-31"), jobs, AT_ONCE)
     outbox = run_schedule(inputs, output, at("01-30"), at("01-31"), jobs, AT_ONCE)
     assert [row.kind for row in outbox.collect()] == ["feed_summary"]
-    assert_rows(ensure_report_table(output).read(), daily_slice_report(*inputs.events, day("01-30")))
+    report = daily_slice_report(*inputs.events, day("01-30"))
+    assert_rows(ensure_report_table(output).read(), report)
 
 
 def test_retries_isolation_and_resumption(spark, empty_dir, output):

@@ -49,10 +49,12 @@ def test_any_reader_can_open_a_merged_table(spark, table):
 
 def test_a_failed_update_leaves_the_previous_version(spark, output):
     table, one = VersionedTable(output, SCHEMA), frame(spark, [("a", 1, 1)], SCHEMA)
-    for version in (1, 2, 2, 1, 5, 6):
+    for version in (1, 2, 2, 1, 3, 4):
         table.update(lambda stored: add_up(stored.unionByName(one)), version)
     with pytest.raises(Exception, match="broken"):
-        table.update(lambda stored: stored.withColumn("key", F.raise_error("broken")), 7)
+        table.update(lambda stored: stored.withColumn("key", F.raise_error("broken")), 5)
+    with pytest.raises(ValueError, match="expects version 5"):
+        table.update(add_up, 6)
     assert_rows(table.read(), [("a", 4, 1)])
     assert len(output.names()) == table.slots
 

@@ -121,7 +121,8 @@ def test_replacing_days_resumes_and_leaves_other_days_alone(inputs, table):
 def test_catching_up_continues_with_the_missing_days(inputs, table, output):
     def added_days(as_of):
         stored = import_report_history(inputs.report_history, output)
-        return {row[0].day for row in slice_report.catch_up(*inputs.events, as_of, stored).collect()}
+        added = slice_report.catch_up(*inputs.events, as_of, stored)
+        return {row.event_date.day for row in added.collect()}
 
     assert added_days(day("01-20")) == {18, 3, 16, 17, 19}
     assert added_days(RUN_DATE) == {22, 23, 24, 26, 29}

@@ -117,5 +117,6 @@ def test_each_export_file_is_loaded_once(output, tmp_path):
     (landing / "b.tsv").write_text(good + good.replace("view", "share"))
     for _ in range(2):
         job.start(lines).awaitTermination()
-    assert_rows(job.read(), [("accepted", day("01-30"), 3), ("shape", None, 1), ("action", None, 1)])
+    counts = [("accepted", day("01-30"), 3), ("shape", None, 1), ("action", None, 1)]
+    assert_rows(job.read(), counts)
     assert_rows(job.tables.quarantine.read().select("file_name"), [("a.tsv",), ("b.tsv",)])
