@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import itertools
 import logging
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime, time, timedelta
 from time import sleep
 
@@ -64,6 +64,31 @@ JOBS = {
 }
 
 
+@dataclass(frozen=True)
+class Run:
+    """One job's slots of one day. It is recorded as an empty file named after their range."""
+
+    job: str
+    slots: tuple[datetime, ...]
+    output: Folder
+
+    def unfinished(self) -> Run:
+        done = [name.split("-") for name in self._records.names()]
+        left = (s for s in self.slots if not any(lo <= f"{s:%H%M}" <= hi for lo, hi in done))
+        return replace(self, slots=tuple(left))
+
+    def execute(self, inputs: Inputs) -> None:
+        JOBS[self.job].run(inputs, self.slots, self.output)
+        self._records.mark(f"{self.slots[0]:%H%M}-{self.slots[-1]:%H%M}")
+
+    def __str__(self) -> str:
+        return f"{self.job} for {self.slots[0]:%Y-%m-%d %H:%M} to {self.slots[-1]:%H:%M}"
+
+    @property
+    def _records(self) -> Folder:
+        return self.output / f"_runs/{self.job}/{self.slots[0].date()}"
+
+
 def run_schedule(
     inputs: Inputs,
     output: Folder,
@@ -78,52 +103,49 @@ def run_schedule(
     recorded under ``output`` and skipped next time. A job that was cut off before its record runs
     again, and its writes leave out whatever it had already stored.
 
-    A failed run is retried twice and holds up no other. Runs that still fail are raised together
-    at the end, as an ``ExceptionGroup``.
+    A failed run is retried twice, each time after all other runs have had their turn. Runs that
+    still fail are raised together at the end, as an ``ExceptionGroup``.
     """
     if unknown := set(jobs) - set(JOBS):
         raise ValueError(f"unknown jobs {sorted(unknown)}; choose from {sorted(JOBS)}")
-    # A schema mismatch ends the call here: no retry would mend it.
-    log.info("reading %s and %s", *inputs.events)
-    failures = []
-    for _, day_slots in itertools.groupby(_slots(start, end), datetime.date):
-        day_slots = list(day_slots)
-        for name in jobs:
-            try:
-                _run_pending(name, day_slots, inputs, output, retry_delay)
-            except Exception as error:
-                error.add_note(f"in {name} on {day_slots[0].date()}")
-                failures.append(error)
+    inputs.check_events()
+    pending = (run.unfinished() for run in _due_runs(jobs, start, end, output))
+    failures = _attempt([run for run in pending if run.slots], inputs)
+    for _ in range(RETRIES):
+        if failures:
+            sleep(retry_delay.total_seconds())
+            failures = _attempt(failures, inputs)
     if failures:
-        raise ExceptionGroup("some scheduled runs failed", failures)
+        summary = f"scheduled runs failed: {', '.join(map(str, failures))}"
+        raise ExceptionGroup(summary, list(failures.values()))
     return read_outbox(output)
 
 
+def _attempt(runs: Iterable[Run], inputs: Inputs) -> dict[Run, Exception]:
+    failures = {}
+    for run in runs:
+        try:
+            run.execute(inputs)
+            log.info("finished %s", run)
+        except Exception as error:
+            log.exception("failed to run %s", run)
+            failures[run] = error
+    return failures
+
+
+def _due_runs(
+    jobs: Sequence[str], start: datetime, end: datetime | None, output: Folder
+) -> Iterator[Run]:
+    for _, of_day in itertools.groupby(_slots(start, end), datetime.date):
+        slots = list(of_day)
+        for name in jobs:
+            if due := tuple(slot for slot in slots if JOBS[name].daily_at in (None, slot.time())):
+                yield Run(name, due, output)
+
+
 def _slots(start: datetime, end: datetime | None) -> Iterator[datetime]:
     first = floor_moment(start)
     if end is None:
         start, end = first, first + SLOT_WIDTH
     slots = (first + SLOT_WIDTH * k for k in itertools.count(0 if first == start else 1))
     return itertools.takewhile(lambda slot: slot < end, slots)
-
-
-def _run_pending(
-    name: str, slots: Sequence[datetime], inputs: Inputs, output: Folder, retry_delay: timedelta
-) -> None:
-    job, done = JOBS[name], output / "_runs" / name / str(slots[0].date())
-    recorded = set(done.names())
-    due = (slot for slot in slots if job.daily_at in (None, slot.time()))
-    pending = [slot for slot in due if f"{slot:%H%M}" not in recorded]
-    if not pending:
-        return
-    for retries_left in reversed(range(RETRIES + 1)):
-        try:
-            job.run(inputs, pending, output)
-            break
-        except Exception:
-            if not retries_left:
-                raise
-            log.warning("%s failed; retrying in %s", name, retry_delay, exc_info=True)
-            sleep(retry_delay.total_seconds())
-    for slot in pending:
-        done.mark(f"{slot:%H%M}")

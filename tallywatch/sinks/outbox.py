@@ -5,6 +5,8 @@ A chat bot or a plotting tool reads these tables; the jobs themselves call no ou
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ MESSAGE_KEY = {
     "report_ts": "timestamp_ntz",
     "subject": "string",
 }
-OUTBOX = {**MESSAGE_KEY, "text": "string", "month": "date"}
+OUTBOX = {**MESSAGE_KEY, "text": "string", "month": "date", "write_id": "string"}
 FEED_CHARTS = {
     "metric": "string",
     "day": "date",
@@ -48,13 +50,17 @@ def write_outbox(messages: DataFrame, output: Folder, channel: str | None = None
     """
     default = F.when(F.col("kind").isin(*ALERT_KINDS), ALERT_CHANNEL).otherwise(REPORT_CHANNEL)
     addressed = messages.withColumns(
-        {"channel": F.lit(channel) if channel else default, "month": month_start("report_ts")}
+        {
+            "channel": F.lit(channel) if channel else default,
+            "month": month_start("report_ts"),
+            "write_id": F.lit(uuid.uuid4().hex),
+        }
     )
     _outbox_table(output).append_new(addressed, list(MESSAGE_KEY))
 
 
 def read_outbox(output: Folder) -> DataFrame:
-    return _outbox_table(output).read().drop("month")
+    return _outbox_table(output).read().drop("month", "write_id")
 
 
 def feed_chart_table(output: Folder) -> Table:
@@ -65,5 +71,16 @@ def alert_chart_table(output: Folder) -> Table:
     return Table(output / "alert_charts", ALERT_CHARTS, ["run_date"]).create_if_absent()
 
 
+class _Outbox(Table):
+    """A table that several jobs may write to at once.
+
+    Plain appends to one folder share temporary files and can lose each other's rows, so each write
+    publishes a partition of its own instead.
+    """
+
+    def append(self, rows: DataFrame) -> None:
+        self.replace_partitions(rows)
+
+
 def _outbox_table(output: Folder) -> Table:
-    return Table(output / "outbox", OUTBOX, ["month"]).create_if_absent()
+    return _Outbox(output / "outbox", OUTBOX, ["month", "write_id"]).create_if_absent()

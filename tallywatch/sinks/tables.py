@@ -1,6 +1,6 @@
 """Ways to write Parquet tables so that a job can be stopped and run again.
 
-Each table has one writer at a time.
+A table has one writer at a time, unless all writers only replace partitions of their own.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from tallywatch.storage import Folder, cached
 
 STEP_MARK = "_step_"
 VERSION_MARK = "_version_"
+SMALL_WRITE_TASKS = 32
 
 
 def conform(rows: DataFrame, schema: Schema) -> DataFrame:
@@ -67,7 +68,7 @@ class Table:
             return
         with cached(conform(rows, self.schema)) as rows:
             stored = self.read_partitions(self.partitions_of(rows))
-            self.append(rows.join(stored, [*self.partition_by, *key], "left_anti"))
+            self.append(rows.join(stored, [self.partition_by[0], *key], "left_anti"))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows``, each as a whole, and leave the others."""
@@ -146,7 +147,7 @@ class Table:
     def _arrange(self, rows: DataFrame) -> DataFrame:
         if self.bulky:
             return rows.hint("rebalance", *self.partition_by)
-        tasks = self.folder.spark.sparkContext.defaultParallelism
+        tasks = min(self.folder.spark.sparkContext.defaultParallelism, SMALL_WRITE_TASKS)
         return rows.repartition(tasks, *self.partition_by)
 
 

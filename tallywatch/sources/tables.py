@@ -84,6 +84,10 @@ class Inputs:
         """Both event tables, checked."""
         return self.feed, self.messages
 
+    def check_events(self) -> None:
+        """Open both event tables now, so that a mismatch is raised before any work is done."""
+        _ = self.events
+
     def _scan(self, table: str, schema: Schema) -> DataFrame:
         return check_schema(_open(self.spark, self.location(table)), schema, table)
 

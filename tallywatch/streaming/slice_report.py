@@ -19,7 +19,7 @@ from tallywatch.operators.activity import (
 )
 from tallywatch.operators.slices import sum_slices
 from tallywatch.operators.tallies import TALLIES, app_tallies
-from tallywatch.sinks.report import ensure_report_table
+from tallywatch.sinks.report import report_table
 from tallywatch.sinks.tables import BatchLog
 from tallywatch.sources.schemas import (
     COUNTERS,
@@ -62,7 +62,7 @@ class LiveSliceReport(StreamingJob):
         return self._each_batch(events, self._store)
 
     def read(self) -> DataFrame:
-        return ensure_report_table(self.folder).read()
+        return report_table(self.folder).read()
 
     def _store(self, events: DataFrame, batch: int) -> None:
         summaries = BatchLog(self.folder / "summaries", SUMMARIES, bulky=True)
@@ -75,7 +75,7 @@ class LiveSliceReport(StreamingJob):
         feed_side = dated.where(F.col("feed_rows") > 0).select(*PROFILE_DAY, *FEED_COUNTERS)
         affected = _affected(dated, new_profiles)
         message_side = _messenger_changes(summaries.read(), profiles.read(), affected, batch)
-        ensure_report_table(self.folder).merge(
+        report_table(self.folder).merge(
             sum_slices(feed_side, message_side),
             lambda rows: rows.groupBy(*SLICE_KEY).agg(*totals(COUNTERS)),
             f"batch-{batch}",

@@ -59,14 +59,14 @@ def test_retries_isolation_and_resumption(spark, empty_dir, output):
         assert [run.call_count for run in runs.values()] == [3, 3, 1]
         run_schedule(*arguments)
     assert [run.call_count for run in runs.values()] == [4, 3, 1]
-    assert runs["sound"].call_args.args[1] == [at("01-30 08:15")]
+    assert runs["sound"].call_args.args[1] == (at("01-30 08:15"),)
 
 
 def test_a_span_is_run_day_by_day(spark, empty_dir, output):
     run, inputs = mock.Mock(), Inputs(spark, empty_dir)
     with mock.patch.dict(schedule.JOBS, {"check": Job(run)}):
         run_schedule(inputs, output, at("01-30 23:20"), at("01-31 00:15"), ["check"])
-    slots = [call.args[1] for call in run.call_args_list]
+    slots = [list(call.args[1]) for call in run.call_args_list]
     assert slots == [[at("01-30 23:30"), at("01-30 23:45")], [at("01-31")]]
 
 

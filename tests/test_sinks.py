@@ -1,3 +1,4 @@
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from unittest import mock
 
@@ -12,6 +13,7 @@ from tallywatch.storage import materialize, scratch_folder
 from tests.support import assert_rows, at, files_under, frame, settings, stopped_after
 
 SCHEMA = {"key": "string", "count": "bigint", "part": "int"}
+MESSAGES = {"kind": "string", "report_ts": "timestamp_ntz", "subject": "string", "text": "string"}
 
 
 def add_up(rows):
@@ -60,16 +62,22 @@ def test_a_failed_update_leaves_the_previous_version(spark, output):
 
 
 def test_the_outbox_addresses_messages_and_queues_each_once(spark, output):
-    schema = {"kind": "string", "report_ts": "timestamp_ntz", "subject": "string", "text": "string"}
     rows = [("alert", at("01-30"), "views", "high"), ("new_users", at("01-30"), "daily", "three")]
     for channel in (None, "", "on call", "on call"):
-        write_outbox(frame(spark, rows, schema), output, channel)
+        write_outbox(frame(spark, rows, MESSAGES), output, channel)
     assert_rows(
         read_outbox(output),
         [("alerts", *rows[0]), ("reports", *rows[1]), *(("on call", *row) for row in rows)],
     )
 
 
+def test_jobs_can_queue_messages_at_the_same_time(spark, output):
+    rows = [("alert", at("01-30"), f"metric {number}", "high") for number in range(12)]
+    with ThreadPoolExecutor(6) as jobs:
+        list(jobs.map(lambda row: write_outbox(frame(spark, [row], MESSAGES), output), rows))
+    assert_rows(read_outbox(output).drop("channel"), rows)
+
+
 def test_the_database_comes_from_settings_and_is_appended_to(spark, awkward_dir):
     # The credentials are made up for the test.
     options = {"url": "jdbc:derby:memory:set;create=true", "user": "etl", "password": "not-real"}
