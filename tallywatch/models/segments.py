@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.operators.audience import user_actions
+from tallywatch.session import side_by_side
 from tallywatch.storage import materialize
 
 USAGE = ("views", "likes", "messages_sent", "messages_received")
+# k-means can settle in a poor local optimum, so the best of several starts is kept.
+STARTS = 3
 
 Point = Sequence[float]
 
@@ -34,8 +37,14 @@ def _fit_centres(points: DataFrame, k: int, seed: int) -> list[Point]:
     located = points.withColumn("features", F.array(*_coordinates()))
     if len(few := located.take(k + 1)) <= k:
         return [row.features for row in few] or [[0.0] * len(USAGE)]
-    kmeans = KMeans(k=k, seed=seed, weightCol="count", initSteps=k, maxIter=100, tol=1e-3)
-    centres = [centre.tolist() for centre in kmeans.fit(located).clusterCenters()]
+
+    def fit(start: int) -> KMeansModel:
+        kmeans = KMeans(k=k, seed=start, weightCol="count", initSteps=k, maxIter=100, tol=3e-3)
+        return kmeans.fit(located)
+
+    models = side_by_side(points.sparkSession, fit, range(seed, seed + STARTS))
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    centres = [centre.tolist() for centre in tightest.clusterCenters()]
     while True:
         # k-means can leave a centre without points. The point farthest from its own takes over.
         farthest = dict(

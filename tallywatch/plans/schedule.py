@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import itertools
 import logging
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, time, timedelta
 from time import sleep
@@ -19,6 +19,7 @@ from tallywatch.functions.times import BUCKET_MINUTES, floor_moment
 from tallywatch.plans.alerts import run_feed_alerts
 from tallywatch.plans.morning_reports import REPORT_TIME, run_app_report, run_feed_report
 from tallywatch.plans.slice_report import run_slice_report
+from tallywatch.session import side_by_side
 from tallywatch.sinks.outbox import read_outbox
 from tallywatch.sources.tables import Inputs
 from tallywatch.storage import Folder
@@ -121,15 +122,20 @@ def run_schedule(
     return read_outbox(output)
 
 
-def _attempt(runs: Iterable[Run], inputs: Inputs) -> dict[Run, Exception]:
+def _attempt(runs: Collection[Run], inputs: Inputs) -> dict[Run, Exception]:
+    """Try each run once and return the failures. Jobs run side by side, each job's days in turn."""
     failures = {}
-    for run in runs:
-        try:
-            run.execute(inputs)
-            log.info("finished %s", run)
-        except Exception as error:
-            log.exception("failed to run %s", run)
-            failures[run] = error
+
+    def attempt_job(name: str) -> None:
+        for run in (run for run in runs if run.job == name):
+            try:
+                run.execute(inputs)
+                log.info("finished %s", run)
+            except Exception as error:
+                log.exception("failed to run %s", run)
+                failures[run] = error
+
+    side_by_side(inputs.spark, attempt_job, {run.job for run in runs})
     return failures
 
 

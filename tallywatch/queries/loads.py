@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -11,6 +12,7 @@ from tallywatch.operators.tallies import by_table
 from tallywatch.plans import ingest, loads
 from tallywatch.queries import sql_parts as sql
 from tallywatch.queries.defaults import LOAD_CUTOFFS, output_folder
+from tallywatch.session import side_by_side
 from tallywatch.sinks.tables import Table, VersionedTable
 from tallywatch.sources.tables import Inputs
 
@@ -71,8 +73,8 @@ def event_store_load(
     """Load both event tables into stores organised by event day, and describe each stored day."""
     folder = output_folder(spark, output)
     stores = [loads.event_store(folder, name) for name in loads.EVENT_SCHEMAS]
-    for store, events in zip(stores, Inputs(spark, data_dir).events):
-        _apply_loads(loads.load_events, store, events, cutoffs)
+    fill = functools.partial(_apply_loads, loads.load_events, cutoffs=cutoffs)
+    side_by_side(spark, fill, stores, Inputs(spark, data_dir).events)
     return by_table(*map(loads.describe_store, stores))
 
 

@@ -1,11 +1,18 @@
-"""The Spark session that the command line uses. Library calls work with any other session too."""
+"""Starting a Spark session, and sharing one between jobs. The library works with any session."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line behind every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 # Applied only where the cluster has no setting of its own.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -23,7 +30,7 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("tallywatch").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("tallywatch").config(map=START_SETTINGS)
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()
@@ -31,3 +38,16 @@ def build_session(
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+def side_by_side(spark: SparkSession, job: Callable, *arguments: Iterable) -> list:
+    """``map`` for a few independent Spark jobs: they run at once, and fill each other's idle cores.
+
+    Each keeps the caller's job group and scheduler pool. All end before any failure is raised.
+    """
+    with ThreadPoolExecutor() as threads:
+        started = [
+            threads.submit(inheritable_thread_target(spark)(job), *values)
+            for values in zip(*arguments, strict=True)
+        ]
+    return [future.result() for future in started]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import functools
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -12,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_PROCESS_FOLDER_LOCK = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -68,7 +70,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        root = _process_folder().name
+        with _PROCESS_FOLDER_LOCK:
+            root = _process_folder().name
     return Folder(spark, root) / f"{purpose}-{uuid.uuid4().hex}"
 
 
