@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -18,8 +19,8 @@ from tallywatch.sources.tables import Inputs
 from tallywatch.storage import Folder
 from tallywatch.streaming.alerts import FeedAlerts, ProfileAlerts
 from tallywatch.streaming.buckets import ClosedBuckets
-from tallywatch.streaming.ingest import FeedExportIngest, stream_lines
-from tallywatch.streaming.job import stream_events
+from tallywatch.streaming.ingest import FeedExportIngest
+from tallywatch.streaming.job import stream_events, stream_lines
 from tallywatch.streaming.live_metrics import LiveAppMetrics, LiveApproxUsers, LiveDailyFeed
 from tallywatch.streaming.new_users import LiveNewUsers
 from tallywatch.streaming.outages import OutageWatch
@@ -42,8 +43,8 @@ STREAMING_JOBS = {
 }
 # How to open each kind of input that a streaming job's ``start`` can ask for.
 STREAM_READERS = {
-    "feed": lambda landing: stream_events(landing, FEED_ACTIONS),
-    "messages": lambda landing: stream_events(landing, MESSAGE_ACTIONS),
+    "feed": partial(stream_events, schema=FEED_ACTIONS),
+    "messages": partial(stream_events, schema=MESSAGE_ACTIONS),
     "lines": stream_lines,
 }
 QUERY_OPTIONS = ("as_of", "now", "output", "channel", "statement")
@@ -76,7 +77,10 @@ def _stream(args: argparse.Namespace) -> None:
     if missing := [f"--{name}" for name in needed if not getattr(args, name)]:
         raise SystemExit(f"{args.job} needs {' and '.join(missing)}")
     spark = _session(args)
-    streams = (STREAM_READERS[name](Folder(spark, getattr(args, name))) for name in needed)
+    streams = (
+        STREAM_READERS[name](Folder(spark, getattr(args, name)), max_files=args.max_files)
+        for name in needed
+    )
     job_type(Folder(spark, args.output), args.every).start(*streams).awaitTermination()
 
 
@@ -139,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--lines", help="folder in which feed export files land")
     stream.add_argument("--output", required=True, help="folder of the job's tables and progress")
     stream.add_argument("--every", help="keep running, with a batch this often, e.g. '1 minute'")
+    stream.add_argument("--max-files", type=int, help="most files that one batch takes")
 
     query = commands.add_parser("query", help="run a ready-made query")
     query.set_defaults(command=_query)

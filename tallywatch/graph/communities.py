@@ -87,15 +87,16 @@ def _offers(followed: DataFrame) -> DataFrame:
 def _move(followed: DataFrame, step: int) -> DataFrame:
     """Move users to the label with the greatest pull, if that beats the pull of their own.
 
-    A different quarter of them waits in each step. If all moved at once, two correspondents would
-    swap labels for ever.
+    If all moved at once, two correspondents would swap labels for ever. So a quarter of them wait
+    in each step, chosen by hashed coin tosses such that nobody waits twice in a row.
     """
     is_own = F.isnotnull("own_traffic")
     own_label, own_pull = (F.max(F.when(is_own, F.col(name))) for name in ("label", "pull"))
     tie_breaker = F.pmod(F.xxhash64("label"), 2**30) / 2**30
     best_label = F.max_by("label", F.col("pull") + tie_breaker)
     restless = F.max("pull") > own_pull
-    waits = F.pmod(F.xxhash64("user_id", F.lit(step)), 4) == 0
+    heads, heads_before = (F.xxhash64("user_id", F.lit(toss)) > 0 for toss in (step, step - 1))
+    waits = heads & ~heads_before
     return (
         _offers(followed)
         .groupBy("user_id")

@@ -56,30 +56,40 @@ def _choose_labels(links: DataFrame, seed: int, chunk_links: int) -> DataFrame:
     """Label each node with the lowest-hashing node that some chunk of links connects it to.
 
     A chunk knows at least a node's neighbours in it, and often much more, so this merges at least
-    as much per pass as looking at neighbours does.
+    as much per pass as looking at neighbours does. The functions are nested so that Spark ships
+    them whole, and executors need not have this package.
     """
 
-    def lowest_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def smallest_connected(one: np.ndarray, other: np.ndarray, nodes: int) -> np.ndarray:
+        """Union-find on all links at once: hook each root under a smaller one, then flatten."""
+        root = np.arange(nodes)
+        while (root[one] != root[other]).any():
+            lower, higher = np.sort([root[one], root[other]], axis=0)
+            np.minimum.at(root, higher, lower)
+            while (root != root[root]).any():
+                root = root[root]
+        return root
+
+    def label_chunk(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        ends, hashes = np.concatenate(chunk.columns[:2]), np.concatenate(chunk.columns[2:])
+        # xxhash64 maps 64-bit integers one to one, so this numbers the nodes in hash order.
+        _, first_seen, numbers = np.unique(hashes, return_index=True, return_inverse=True)
+        nodes = ends[first_seen]
+        roots = smallest_connected(*np.split(numbers, 2), len(nodes))
+        return pa.record_batch({"user_id": nodes, "label": nodes[roots]})
+
+    def label_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first in batches:
-            chunk = [first, *itertools.islice(batches, chunk_links // max(len(first), 1))]
-            for part in pa.Table.from_batches(chunk).combine_chunks().to_batches(chunk_links):
-                ends, hashes = (np.concatenate(part.columns[k : k + 2]) for k in (0, 2))
-                _, seen_at, numbers = np.unique(hashes, return_index=True, return_inverse=True)
-                one, other = np.split(numbers, 2)
-                root = np.arange(len(seen_at))
-                while (root[one] != root[other]).any():
-                    lower = np.minimum(root[one], root[other])
-                    np.minimum.at(root, np.maximum(root[one], root[other]), lower)
-                    while (root != root[root]).any():
-                        root = root[root]
-                yield pa.record_batch([ends[seen_at], ends[seen_at][root]], ["user_id", "label"])
+            more = itertools.islice(batches, chunk_links // max(len(first), 1))
+            held = pa.Table.from_batches([first, *more]).combine_chunks()
+            yield from map(label_chunk, held.to_batches(chunk_links))
 
     def priority(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     return (
         links.select("user_id", "peer", priority("user_id"), priority("peer"))
-        .mapInArrow(lowest_in_chunks, "user_id bigint, label bigint")
+        .mapInArrow(label_chunks, "user_id bigint, label bigint")
         .groupBy("user_id")
         .agg(F.min_by("label", priority("label")).alias("label"))
     )

@@ -48,8 +48,8 @@ class Table:
 
     def read_partitions(self, values: Iterable) -> DataFrame:
         """Read chosen values of the first partition column, without listing the files of others."""
-        wanted = set(map(self._partition_name, values)).intersection(self.folder.names())
-        return self._read(self.folder, *(self.folder / name for name in sorted(wanted)))
+        stored = {self._partition_name(value) for value in values if self.has_partition(value)}
+        return self._read(self.folder, *(self.folder / name for name in sorted(stored)))
 
     def has_partition(self, value: object) -> bool:
         return self.folder.has(self._partition_name(value))

@@ -12,18 +12,11 @@ from tallywatch.plans.ingest import IngestTables
 from tallywatch.sinks.tables import Table
 from tallywatch.sources.exports import parse_feed_lines
 from tallywatch.sources.schemas import FEED_EVENT
-from tallywatch.storage import Folder
 from tallywatch.streaming.job import StreamingJob
 
 ORIGIN = {"file_name": "string", "batch": "bigint"}
 
 
-def stream_lines(landing: Folder) -> DataFrame:
-    """The ``(file_name, line)`` rows of the text files that appear anywhere under ``landing``."""
-    lines = landing.spark.readStream.text(landing.create().path, recursiveFileLookup=True)
-    return lines.select("_metadata.file_name", F.col("value").alias("line"))
-
-
 @dataclass(frozen=True)
 class FeedExportIngest(StreamingJob):
     """Loads each file exactly once into the typed event table and the quarantine."""

@@ -25,7 +25,7 @@ def replay(
     Returns the job's table. A replay that was stopped continues where it was when called again.
     """
     number = sum(((F.col("arrived_at") >= moment(c)).cast("int") for c in cutoffs), F.lit(1))
-    inboxes = [job.folder / f"replay/input_{position}" for position in range(len(tables))]
+    inboxes = [_inbox(job, position) for position in range(len(tables))]
     streams = []
     for events, inbox in zip(tables, inboxes):
         schema = {name: data_type for name, data_type in events.dtypes if name in job.reads}
@@ -38,6 +38,11 @@ def replay(
     return job.read()
 
 
+def landing_after_replay(job: StreamingJob, position: int = 0) -> Folder:
+    """Where the files of the job's input must land for it to go on live from the replayed state."""
+    return _inbox(job, position) / "landing"
+
+
 def deliver_in_turn(inboxes: Sequence[Folder], start: Callable[[], StreamingQuery]) -> None:
     """Move each ``waiting/delivery=<n>`` folder to ``landing``, and let the stream catch up.
 
@@ -57,3 +62,7 @@ def deliver_in_turn(inboxes: Sequence[Folder], start: Callable[[], StreamingQuer
         start().awaitTermination()
     if not waiting:
         start().awaitTermination()
+
+
+def _inbox(job: StreamingJob, position: int) -> Folder:
+    return job.folder / f"replay/input_{position}"

@@ -34,9 +34,10 @@ def test_a_query_with_its_own_run_date(spark, run, awkward_dir, output):
 
 def test_a_streaming_job(spark, run, output):
     landing = (output / "landing").path
-    feed_of(spark, [event(1, "01-30")]).write.parquet(landing)
-    run(f"stream live_daily_feed --feed {landing} --output {output.path}")
-    assert_rows(LiveDailyFeed(output).read(), [(day("01-30"), 1, 0, 1, 0.0)])
+    for action in ("view", "like"):
+        feed_of(spark, [event(1, "01-30", action)]).write.mode("append").parquet(landing)
+    run(f"stream live_daily_feed --feed {landing} --output {output.path} --max-files 1")
+    assert_rows(LiveDailyFeed(output).read(), [(day("01-30"), 1, 1, 1, 1.0)])
 
 
 def test_every_listed_query_is_described(run, capsys):

@@ -1,6 +1,7 @@
 """Every ready-made query that has an SQL statement returns that statement's rows and types."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -30,20 +31,33 @@ EMPTY_SENSITIVE = [
     "weekly_feed_report",
 ]
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
+CASES = [
+    *((name, "sample_dir") for name in STATEMENTS),
+    *((name, "awkward_dir") for name in STATEMENTS),
+    *((name, "empty_dir") for name in EMPTY_SENSITIVE),
+]
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, sample_dir, name):
-    result = QUERIES[name](spark, sample_dir)
-    assert_matches_sql(result, STATEMENTS[name], sample_dir)
+def compare(spark, name, data_dir):
+    result = QUERIES[name](spark, data_dir)
+    assert_matches_sql(result, STATEMENTS[name], data_dir)
     assert not [step for step in UNSCALABLE_STEPS if step in plan_of(result)]
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Run the selected cases a few at a time, because one small query leaves most cores idle."""
+    selected = (i.callspec.params for i in request.session.items if i.module is request.module)
+    threads = ThreadPoolExecutor(5)
+    yield {
+        (case["name"], case["tables"]): threads.submit(
+            compare, spark, case["name"], request.getfixturevalue(case["tables"])
+        )
+        for case in selected
+    }
+    threads.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", EMPTY_SENSITIVE)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), STATEMENTS[name], empty_dir)
+@pytest.mark.parametrize("name, tables", CASES)
+def test_query_matches_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()

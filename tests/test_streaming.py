@@ -3,28 +3,38 @@ from datetime import timedelta
 import pytest
 
 from tallywatch.queries import streams
+from tallywatch.session import DEFAULT_SETTINGS
 from tallywatch.sinks.outbox import read_outbox
 from tallywatch.sinks.tables import Table, VersionedTable
 from tallywatch.sources.schemas import FEED_ACTIONS
 from tallywatch.sources.tables import Inputs
 from tallywatch.streaming.alerts import FeedAlerts, ProfileAlerts
 from tallywatch.streaming.buckets import ClosedBuckets, stream_bucket_metrics
-from tallywatch.streaming.ingest import FeedExportIngest, stream_lines
-from tallywatch.streaming.job import stream_events
+from tallywatch.streaming.ingest import FeedExportIngest
+from tallywatch.streaming.job import stream_events, stream_lines
 from tallywatch.streaming.live_metrics import LiveAppMetrics, LiveDailyFeed
 from tallywatch.streaming.new_users import LiveNewUsers
 from tallywatch.streaming.outages import OutageWatch
-from tallywatch.streaming.replay import replay
+from tallywatch.streaming.replay import landing_after_replay, replay
 from tallywatch.streaming.slice_report import LiveSliceReport
-from tests.support import assert_matches_sql, assert_rows, at, day, event, feed_of, stopped_after
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    day,
+    event,
+    feed_of,
+    settings,
+    stopped_after,
+)
 
 # Both cuts fall inside a bucket, so its rows are split over two batches.
 CUTOFFS = (at("01-19 11:07"), at("01-29 12:00:30"))
 
 
-def deliver(job, rows):
+def deliver(job, rows, landing=None):
     """Land feed rows, let the job catch up, and return its table."""
-    landing = job.output / "landing"
+    landing = landing or job.output / "landing"
     feed_of(landing.spark, rows).write.mode("append").parquet(landing.path)
     job.start(stream_events(landing, FEED_ACTIONS)).awaitTermination()
     return job.read()
@@ -34,9 +44,9 @@ def deliver(job, rows):
     "job_type, tables, statement, stop",
     [
         (ClosedBuckets, 1, streams.STREAM_BUCKET_METRICS_SQL, (Table, "replace_partitions")),
-        (FeedAlerts, 1, streams.STREAM_ALERTS_SQL, (Table, "append")),
+        (FeedAlerts, 1, streams.STREAM_ALERTS_SQL, (Table, "append_new")),
         (ProfileAlerts, 1, streams.STREAM_PROFILE_ALERTS_SQL, (VersionedTable, "update")),
-        (OutageWatch, 1, streams.STREAM_OUTAGE_WATCH_SQL, (Table, "append")),
+        (OutageWatch, 1, streams.STREAM_OUTAGE_WATCH_SQL, (Table, "append_new")),
         (LiveDailyFeed, 1, streams.STREAM_DAILY_FEED_METRICS_SQL, (Table, "replace_partitions")),
         (LiveAppMetrics, 2, streams.STREAM_APP_METRICS_SQL, (Table, "merge")),
         (LiveNewUsers, 1, streams.STREAM_NEW_USERS_SQL, (VersionedTable, "update")),
@@ -61,6 +71,14 @@ def test_a_job_stopped_inside_a_batch_resumes_exactly(
         assert_rows(outbox.select("report_ts"), result.select("ts"))
 
 
+def test_a_job_goes_live_with_the_users_it_saw_in_the_replay(spark, output):
+    job = LiveDailyFeed(output)
+    with settings(spark, DEFAULT_SETTINGS):
+        replay(job, [feed_of(spark, [event(1, "01-30"), event(2, "01-30")])], CUTOFFS)
+        live = deliver(job, [event(2, "01-30"), event(3, "01-30")], landing_after_replay(job))
+    assert_rows(live, [(day("01-30"), 3, 0, 4, 0.0)])
+
+
 def test_buckets_close_by_arrival_after_the_allowed_delay(output):
     job = ClosedBuckets(output, delay=timedelta(minutes=5))
     wrong_clock = event(9, "12-31 00:00", arrived="01-30 10:02")
