@@ -133,7 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--output", required=True, help="folder of the warehouse")
     load.add_argument("--number", required=True, type=int, help="one more than the last load")
     load.add_argument("--since", help="earliest arrival time to take", **moment)
-    load.add_argument("--until", help="end of the arrival times to take, exclusive", **moment)
+    load.add_argument("--until", required=True, help="end of the arrival times to take", **moment)
 
     stream = commands.add_parser("stream", help="start or resume a streaming job")
     stream.set_defaults(command=_stream)

@@ -5,15 +5,19 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywatch.sinks.report import conform_report
+from tallywatch.storage import checkpoint
 
 # Session settings under this prefix become JDBC options: url, user, password and any other.
 SETTINGS_PREFIX = "spark.tallywatch.jdbc."
+# At most eight connections are open at a time.
 DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "10000"}
+STAGING_ATTEMPTS = 3
 TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?", re.ASCII)
 
 
@@ -37,17 +41,40 @@ class ReportDatabase:
         return cls(spark, DEFAULT_OPTIONS | options)
 
     def append(self, report: DataFrame, table: str) -> None:
-        """Append report rows, creating ``table`` if it is absent.
+        """Append report rows, all or none, creating ``table`` if it is absent.
 
-        Each task writes in one transaction, and ``numPartitions`` bounds the open connections.
+        Tasks commit one by one, and a task that is lost just after its commit writes its rows a
+        second time. So the rows go to a staging table first, are counted there, and reach ``table``
+        in a single statement.
         """
-        writer = conform_report(report).write.format("jdbc").options(**self._options_for(table))
-        writer.mode("append").save()
+        rows, staging = checkpoint(conform_report(report)), f"{table}_{uuid.uuid4().hex[:8]}"
+        for name in (table, staging):
+            self._write(rows.where("false"), name, "append")
+        try:
+            for _ in range(STAGING_ATTEMPTS):
+                self._write(rows, staging, "overwrite")
+                if self.read(staging).count() == rows.count():
+                    self._execute(f"INSERT INTO {table} SELECT * FROM {staging}")
+                    return
+            raise RuntimeError(f"could not stage the rows for {table} exactly once")
+        finally:
+            self._execute(f"DROP TABLE {staging}")
 
     def read(self, table: str) -> DataFrame:
         reader = self.spark.read.format("jdbc").options(**self._options_for(table))
         return conform_report(reader.load())
 
+    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
+        rows.write.format("jdbc").options(**self._options_for(table)).mode(mode).save()
+
+    def _execute(self, statement: str) -> None:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name in self.options.keys() - {"url", *DEFAULT_OPTIONS}:
+            properties.setProperty(name, self.options[name])
+        with closing(java.sql.DriverManager.getConnection(self.options["url"], properties)) as link:
+            link.createStatement().executeUpdate(statement)
+
     def _options_for(self, table: str) -> dict[str, str]:
         if not TABLE_NAME.fullmatch(table):
             raise ValueError(f"not a plain table name: {table!r}")

@@ -8,7 +8,7 @@ import pytest
 
 from tallywatch.operators.anomaly import iqr_anomaly, latest_anomaly, sigma_anomaly
 from tallywatch.operators.monitoring import clipped_time_of_day_baseline
-from tallywatch.operators.series import nth_row
+from tallywatch.operators.series import latest_row, nth_row
 from tallywatch.plans import alerts
 from tallywatch.queries import alerts as alert_queries
 from tallywatch.queries.detectors import METRICS_LONG_SQL
@@ -77,6 +77,14 @@ def test_fences_agree_with_a_row_by_row_computation(spark, n, causal):
     assert_rows(judged.select("ts", "low", "up"), expected)
 
 
+def test_a_replayed_verdict_is_the_one_given_while_the_bucket_was_newest(spark):
+    values = [10] * 7 + [20, 20, 20, 3, 25]
+    cut = series_of(spark, **{f"first {size}": values[:size] for size in range(1, len(values) + 1)})
+    at_the_time = latest_row(iqr_anomaly(cut, causal=False), "ts")
+    replayed = iqr_anomaly(series_of(spark, views=values))
+    assert_rows(replayed.drop("metric"), at_the_time.drop("metric"))
+
+
 def test_any_change_after_equal_values_fails_the_sigma_test(spark):
     judged = sigma_anomaly(series_of(spark, views=[0.1] * 7 + [0.1001])).orderBy("ts")
     assert [row.is_alert for row in judged.collect()] == [0] * 7 + [1]

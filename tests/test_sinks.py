@@ -92,6 +92,21 @@ def test_the_database_comes_from_settings_and_is_appended_to(spark, awkward_dir)
         database.read("(VALUES 1) AS t")
 
 
+def test_rows_that_a_retried_task_wrote_twice_reach_the_database_once(spark, awkward_dir):
+    database, write, copies = ReportDatabase.from_settings(spark), ReportDatabase._write, [2, 1]
+
+    def write_with_a_retry(self, rows, table, mode):
+        write(self, rows, table, mode)
+        if not rows.isEmpty() and copies.pop(0) == 2:
+            write(self, rows, table, "append")
+
+    history = Inputs(spark, awkward_dir).report_history
+    with mock.patch.object(ReportDatabase, "_write", write_with_a_retry):
+        database.append(history, "report")
+    assert not copies
+    assert_rows(database.read("report"), history)
+
+
 def test_interim_results_go_to_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     assert all(name.startswith(shared) for name in materialize(spark.range(3), "ids").inputFiles())

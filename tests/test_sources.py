@@ -11,7 +11,16 @@ from tallywatch.queries import events, loads, reports
 from tallywatch.sources.schemas import EXPORT_LINES, SchemaMismatch
 from tallywatch.sources.sql import expose_tables, read_query
 from tallywatch.sources.tables import Inputs, scan_feed_actions, scan_message_actions
-from tests.support import assert_rows, event, feed_of, frame, message, messages_of, read_table
+from tests.support import (
+    assert_rows,
+    event,
+    feed_of,
+    frame,
+    message,
+    messages_of,
+    read_table,
+    settings,
+)
 
 
 def test_a_scan_names_every_mismatch(spark, output):
@@ -38,6 +47,19 @@ def test_jobs_read_catalog_tables_like_files(spark, awkward_dir):
     )
 
 
+def test_events_can_come_from_a_sql_database_through_a_catalog(spark):
+    catalog, url = "spark.sql.catalog.remote", "jdbc:derby:memory:events;create=true"
+    feed = feed_of(spark, [event(1, "01-30"), event(2, "01-30", "like"), event(3, "01-01")])
+    feed.coalesce(1).write.jdbc(url, "app.feed_actions")
+    connection = {
+        catalog: "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog",
+        f"{catalog}.url": url,
+        f"{catalog}.preferTimestampNTZ": "true",
+    }
+    with settings(spark, connection):
+        assert_rows(scan_feed_actions(spark, "catalog:remote.APP.FEED_ACTIONS"), feed)
+
+
 def test_a_database_name_can_be_pointed_at_other_tables(spark, awkward_dir, empty_dir):
     count = "SELECT count(*) FROM IDENTIFIER(:db || '.feed_actions')"
     counts = [
