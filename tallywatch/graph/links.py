@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallywatch.functions.numbers import total, totals
 from tallywatch.functions.times import to_day
 from tallywatch.operators.skew import SALT, Salting
+from tallywatch.session import partitions_for
 from tallywatch.storage import cached, materialize
 
 
@@ -86,10 +87,11 @@ def traversal(links: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     of an account that writes to a large part of the audience are split over many partitions.
     """
     salting = Salting.detect(links, "user_id")
-    with cached(salting.spread(links).repartition(*salting.columns)) as laid_out:
+    layout = (partitions_for(links), *salting.columns)
+    with cached(salting.spread(links).repartition(*layout)) as laid_out:
 
         def follow(users: DataFrame) -> DataFrame:
-            lookup = salting.replicate(users).hint("shuffle_hash")
+            lookup = salting.replicate(users).repartition(*layout).hint("shuffle_hash")
             return laid_out.join(lookup, salting.columns).drop(SALT)
 
         yield follow

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywatch.session import partitions_for
+
 SALT = "_salt"
 MAX_PARTS = 1000
 MERGE_GROUPS = 256
@@ -57,11 +59,11 @@ class Salting:
 
     @classmethod
     def detect(cls, rows: DataFrame, key: str) -> Salting:
-        """Find the keys that hold a shuffle partition's share of ``rows``.
+        """Find the keys that hold a whole partition's share of ``rows``.
 
         Whatever the size of the table, there are at most twice ``MAX_PARTS`` of them.
         """
-        parts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_PARTS)
+        parts = min(partitions_for(rows), MAX_PARTS)
         hot = frequent_keys(rows, key, 1 / parts).collect()
         return cls(key, tuple(row[key] for row in hot), parts)
 

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import contextlib
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+ROWS_PER_PARTITION = 1_000_000
 
 START_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -25,6 +30,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_OVERRIDE_LOCK = threading.RLock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -40,6 +47,36 @@ def build_session(
     return spark
 
 
+@contextlib.contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block. Such blocks take turns between threads."""
+    with _OVERRIDE_LOCK:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, str(value))
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
+def partitions_for(*tables: DataFrame) -> int:
+    """How many partitions suit a layout that adaptive execution cannot coalesce afterwards.
+
+    At least one per core, more as the tables grow, and never more than the session's setting.
+    """
+    spark = tables[0].sparkSession
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    cores = spark.sparkContext.defaultParallelism
+    if configured <= cores:
+        return configured
+    return min(configured, max(cores, sum(rows.count() for rows in tables) // ROWS_PER_PARTITION))
+
+
 def side_by_side(spark: SparkSession, job: Callable, *arguments: Iterable) -> list:
     """``map`` for a few independent Spark jobs: they run at once, and fill each other's idle cores.
 

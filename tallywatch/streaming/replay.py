@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tallywatch.functions.times import moment
+from tallywatch.session import SHUFFLE_PARTITIONS, overridden, partitions_for
+from tallywatch.sinks.tables import no_rows
+from tallywatch.sources.schemas import Schema
 from tallywatch.storage import Folder
 from tallywatch.streaming.job import StreamingJob, stream_events
 
 DELIVERY = "delivery"
+# Whether a stream runs an extra batch to emit what the last one's watermark closed.
+FLUSH_SETTING = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 def replay(
@@ -21,20 +25,21 @@ def replay(
 ) -> DataFrame:
     """Run ``job`` over event tables, in batches cut at the arrival times ``cutoffs``.
 
-    The columns that the job reads are copied once, without a shuffle, into one delivery per batch.
     Returns the job's table. A replay that was stopped continues where it was when called again.
+    The job's state gets as many partitions as the size of the history calls for.
     """
-    number = sum(((F.col("arrived_at") >= moment(c)).cast("int") for c in cutoffs), F.lit(1))
+    partitions = partitions_for(*tables)
     inboxes = [_inbox(job, position) for position in range(len(tables))]
     streams = []
     for events, inbox in zip(tables, inboxes):
         schema = {name: data_type for name, data_type in events.dtypes if name in job.reads}
-        if not inbox.has("_staged"):
-            numbered = events.select(*schema, number.alias(DELIVERY))
-            numbered.write.partitionBy(DELIVERY).mode("overwrite").parquet((inbox / "waiting").path)
-            inbox.mark("_staged")
+        _stage(events, schema, cutoffs, inbox)
         streams.append(stream_events(inbox / "landing", schema))
-    deliver_in_turn(inboxes, lambda: job.start(*streams))
+    for is_last in deliver_in_turn(inboxes):
+        # A query copies the session's settings as it starts.
+        with overridden(job.output.spark, {SHUFFLE_PARTITIONS: partitions, FLUSH_SETTING: is_last}):
+            query = job.start(*streams)
+        query.awaitTermination()
     return job.read()
 
 
@@ -43,10 +48,11 @@ def landing_after_replay(job: StreamingJob, position: int = 0) -> Folder:
     return _inbox(job, position) / "landing"
 
 
-def deliver_in_turn(inboxes: Sequence[Folder], start: Callable[[], StreamingQuery]) -> None:
-    """Move each ``waiting/delivery=<n>`` folder to ``landing``, and let the stream catch up.
+def deliver_in_turn(inboxes: Sequence[Folder]) -> Iterator[bool]:
+    """Move each ``waiting/delivery=<n>`` folder to ``landing``, and yield whether it is the last.
 
-    The stream is stopped while files are moved, so it never sees part of a delivery.
+    The caller runs its stream between the moves, so the stream never sees part of a delivery. With
+    nothing left to move, it still gets one turn.
     """
     waiting = {
         int(name.removeprefix(f"{DELIVERY}="))
@@ -59,9 +65,21 @@ def deliver_in_turn(inboxes: Sequence[Folder], start: Callable[[], StreamingQuer
             delivery = inbox / f"waiting/{DELIVERY}={number}"
             if delivery.exists():
                 delivery.move_to((inbox / "landing").create() / f"{DELIVERY}_{number}")
-        start().awaitTermination()
+        yield number == max(waiting)
     if not waiting:
-        start().awaitTermination()
+        yield True
+
+
+def _stage(events: DataFrame, schema: Schema, cutoffs: Sequence[datetime], inbox: Folder) -> None:
+    """Copy the columns of ``schema`` once, without a shuffle, into one delivery per batch."""
+    if inbox.has("_staged"):
+        # The stop may have come just before the flush, and only a new file starts another batch.
+        no_rows(inbox.spark, schema).write.mode("append").parquet((inbox / "landing").path)
+        return
+    number = sum(((F.col("arrived_at") >= moment(c)).cast("int") for c in cutoffs), F.lit(1))
+    numbered = events.select(*schema, number.alias(DELIVERY))
+    numbered.write.partitionBy(DELIVERY).mode("overwrite").parquet((inbox / "waiting").path)
+    inbox.mark("_staged")
 
 
 def _inbox(job: StreamingJob, position: int) -> Folder:

@@ -136,18 +136,6 @@ def files_under(folder: str) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 
 
-@contextlib.contextmanager
-def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 @contextlib.contextmanager
 def stopped_after(owner: type, method: str, calls: int = 1) -> Iterator[None]:
     """Expect the block to be cut off right after ``method`` has completed ``calls`` times."""

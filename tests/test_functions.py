@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallywatch.functions import formats, numbers, times
-from tests.support import at, frame, settings
+from tallywatch.session import overridden
+from tests.support import at, frame
 
 
 def apply(spark, function, values, data_type="double"):
@@ -59,7 +60,7 @@ def test_buckets_and_days_ignore_the_session_time_zone(spark, zone):
     def on_moments(function):
         return apply(spark, function, moments, "timestamp_ntz")
 
-    with settings(spark, {"spark.sql.session.timeZone": zone}):
+    with overridden(spark, {"spark.sql.session.timeZone": zone}):
         assert on_moments(times.bucket_start) == starts == list(map(times.floor_moment, moments))
         assert on_moments(times.hour_minute) == ["02:44", "01:30", "23:59"]
         assert on_moments(times.to_day) == [moment.date() for moment in moments]

@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from tallywatch.operators.quantiles import exact_median
 from tallywatch.operators.skew import Salting, salted_join
 from tallywatch.queries.catalog import ready_made_queries
-from tests.support import assert_rows, frame, plan_of, settings
+from tallywatch.session import ROWS_PER_PARTITION, overridden, partitions_for
+from tests.support import assert_rows, frame, plan_of
 
 QUERIES = ready_made_queries()
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 def scans_of(spark, name, data_dir):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": 2000}):
         plan = plan_of(QUERIES[name](spark, data_dir))
     return [line for line in plan.splitlines() if "FileScan" in line]
 
@@ -62,13 +63,20 @@ def test_a_hot_key_is_spread_over_the_partitions_of_a_join(spark):
     rows = spark.range(10_000).withColumn("key", key)
     per_key = spark.range(1000).selectExpr("id AS key", "id * 2 AS doubled")
     assert Salting.detect(rows, "key").hot_keys == (7,)
-    with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": False}):
+    with overridden(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": False}):
         joined = salted_join(rows, per_key, "key")
         assert_rows(joined, rows.join(per_key, "key"))
         sizes = joined.groupBy(F.spark_partition_id()).count()
         assert sizes.agg(F.max("count")).first()[0] < 3000
 
 
+def test_fixed_layouts_are_sized_by_the_data(spark):
+    cores = spark.sparkContext.defaultParallelism
+    sizes = [10, (cores + 1) * ROWS_PER_PARTITION, (cores + 9) * ROWS_PER_PARTITION]
+    with overridden(spark, {"spark.sql.shuffle.partitions": cores + 2}):
+        assert [partitions_for(spark.range(size)) - cores for size in sizes] == [0, 1, 2]
+
+
 @pytest.mark.parametrize("bin_width", [1, 7, 10**9])
 def test_exact_median(spark, bin_width):
     pick = random.Random(bin_width)

@@ -5,12 +5,13 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from tallywatch.session import overridden
 from tallywatch.sinks.database import SETTINGS_PREFIX, ReportDatabase
 from tallywatch.sinks.outbox import read_outbox, write_outbox
 from tallywatch.sinks.tables import Table, VersionedTable
 from tallywatch.sources.tables import Inputs
 from tallywatch.storage import materialize, scratch_folder
-from tests.support import assert_rows, at, files_under, frame, settings, stopped_after
+from tests.support import assert_rows, at, files_under, frame, stopped_after
 
 SCHEMA = {"key": "string", "count": "bigint", "part": "int"}
 MESSAGES = {"kind": "string", "report_ts": "timestamp_ntz", "subject": "string", "text": "string"}
@@ -82,7 +83,7 @@ def test_the_database_comes_from_settings_and_is_appended_to(spark, awkward_dir)
     # The credentials are made up for the test.
     options = {"url": "jdbc:derby:memory:set;create=true", "user": "etl", "password": "not-real"}
     history = Inputs(spark, awkward_dir).report_history
-    with settings(spark, {SETTINGS_PREFIX + name: value for name, value in options.items()}):
+    with overridden(spark, {SETTINGS_PREFIX + name: value for name, value in options.items()}):
         for _ in range(2):
             ReportDatabase.from_settings(spark).append(history, "report")
         database = ReportDatabase.from_settings(spark)

@@ -8,19 +8,11 @@ from pyspark.sql import functions as F
 
 from tallywatch.plans.ingest import ingest_feed_export
 from tallywatch.queries import events, loads, reports
+from tallywatch.session import overridden
 from tallywatch.sources.schemas import EXPORT_LINES, SchemaMismatch
 from tallywatch.sources.sql import expose_tables, read_query
 from tallywatch.sources.tables import Inputs, scan_feed_actions, scan_message_actions
-from tests.support import (
-    assert_rows,
-    event,
-    feed_of,
-    frame,
-    message,
-    messages_of,
-    read_table,
-    settings,
-)
+from tests.support import assert_rows, event, feed_of, frame, message, messages_of, read_table
 
 
 def test_a_scan_names_every_mismatch(spark, output):
@@ -56,7 +48,7 @@ def test_events_can_come_from_a_sql_database_through_a_catalog(spark):
         f"{catalog}.url": url,
         f"{catalog}.preferTimestampNTZ": "true",
     }
-    with settings(spark, connection):
+    with overridden(spark, connection):
         assert_rows(scan_feed_actions(spark, "catalog:remote.APP.FEED_ACTIONS"), feed)
 
 

@@ -1,9 +1,10 @@
 from datetime import timedelta
+from unittest import mock
 
 import pytest
 
 from tallywatch.queries import streams
-from tallywatch.session import DEFAULT_SETTINGS
+from tallywatch.session import DEFAULT_SETTINGS, overridden
 from tallywatch.sinks.outbox import read_outbox
 from tallywatch.sinks.tables import Table, VersionedTable
 from tallywatch.sources.schemas import FEED_ACTIONS
@@ -15,18 +16,9 @@ from tallywatch.streaming.job import stream_events, stream_lines
 from tallywatch.streaming.live_metrics import LiveAppMetrics, LiveDailyFeed
 from tallywatch.streaming.new_users import LiveNewUsers
 from tallywatch.streaming.outages import OutageWatch
-from tallywatch.streaming.replay import landing_after_replay, replay
+from tallywatch.streaming.replay import deliver_in_turn, landing_after_replay, replay
 from tallywatch.streaming.slice_report import LiveSliceReport
-from tests.support import (
-    assert_matches_sql,
-    assert_rows,
-    at,
-    day,
-    event,
-    feed_of,
-    settings,
-    stopped_after,
-)
+from tests.support import assert_matches_sql, assert_rows, at, day, event, feed_of, stopped_after
 
 # Both cuts fall inside a bucket, so its rows are split over two batches.
 CUTOFFS = (at("01-19 11:07"), at("01-29 12:00:30"))
@@ -71,9 +63,20 @@ def test_a_job_stopped_inside_a_batch_resumes_exactly(
         assert_rows(outbox.select("report_ts"), result.select("ts"))
 
 
+def test_a_replay_stopped_just_before_its_last_buckets_close_emits_them(spark, awkward_dir, output):
+    job, feed = ClosedBuckets(output), [Inputs(spark, awkward_dir).feed]
+
+    def never_last(inboxes):
+        return (False for _ in deliver_in_turn(inboxes))
+
+    with mock.patch("tallywatch.streaming.replay.deliver_in_turn", never_last):
+        assert replay(job, feed, ()).isEmpty()
+    assert_matches_sql(replay(job, feed, ()), streams.STREAM_BUCKET_METRICS_SQL, awkward_dir)
+
+
 def test_a_job_goes_live_with_the_users_it_saw_in_the_replay(spark, output):
     job = LiveDailyFeed(output)
-    with settings(spark, DEFAULT_SETTINGS):
+    with overridden(spark, DEFAULT_SETTINGS):
         replay(job, [feed_of(spark, [event(1, "01-30"), event(2, "01-30")])], CUTOFFS)
         live = deliver(job, [event(2, "01-30"), event(3, "01-30")], landing_after_replay(job))
     assert_rows(live, [(day("01-30"), 3, 0, 4, 0.0)])
