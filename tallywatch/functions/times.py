@@ -37,6 +37,7 @@ def duration(**length: float) -> Column:
 
 
 def to_day(ts: ColumnOrName) -> Column:
+    """The calendar date of a time."""
     return as_column(ts).cast("date")
 
 
@@ -69,6 +70,7 @@ def hour_minute(ts: ColumnOrName) -> Column:
 
 
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Elapsed whole microseconds, exactly."""
     return F.call_function("div", as_column(end) - as_column(start), duration(microseconds=1))
 
 
@@ -80,6 +82,7 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 def buckets_between(
     start: ColumnOrName, end: ColumnOrName, minutes: int = BUCKET_MINUTES
 ) -> Column:
+    """How many whole bucket widths lie between two times."""
     return F.call_function("div", as_column(end) - as_column(start), duration(minutes=minutes))
 
 

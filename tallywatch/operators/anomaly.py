@@ -128,6 +128,7 @@ def sigma_anomaly(
 
 
 def firing(verdicts: DataFrame) -> DataFrame:
+    """The verdicts that are alerts."""
     return verdicts.where(F.col("is_alert") == 1)
 
 

@@ -21,6 +21,7 @@ NEW_USER_OFFSETS = (1, 7, 28)
 
 
 def offset_days(as_of: date, offsets: Iterable[int]) -> list[date]:
+    """The dates that lie ``offsets`` days before ``as_of``."""
     return [as_of - offset * DAY for offset in offsets]
 
 

@@ -71,6 +71,7 @@ def join_daily_metrics(feed_daily: DataFrame, message_daily: DataFrame) -> DataF
 
 
 def daily_app_metrics(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """``join_daily_metrics`` straight from the events; both sides are aggregated first."""
     return join_daily_metrics(daily_feed_metrics(feed), daily_message_count(messages))
 
 

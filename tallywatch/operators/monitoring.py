@@ -119,7 +119,12 @@ def alert_drilldown(
         ),
         "alert-buckets",
     )
-    events = feed_tallies(with_bucket(feed)).join(compared.select("ts"), "ts", "left_semi")
+    # If this join is not a broadcast, keying it on the bucket itself would hand a partitioning by
+    # bucket on to the aggregation, and with it all users of a surge to one task.
+    wanted = compared.select(F.xxhash64("ts").alias("wanted"))
+    events = feed_tallies(with_bucket(feed)).join(
+        wanted, F.xxhash64("ts") == F.col("wanted"), "left_semi"
+    )
     segments = metrics_long(slice_bucket_metrics(events, dimensions), [*SLICE, "ts"], FEED_METRICS)
     is_current, value = F.col("ts") == F.col("alert_ts"), F.col("value").cast("long")
     moves = (

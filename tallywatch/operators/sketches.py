@@ -29,10 +29,12 @@ DELAY_LEVELS = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
 def distinct_sketch(value: ColumnOrName) -> Column:
+    """A mergeable sketch of a group's distinct non-null values."""
     return F.hll_sketch_agg(value, REGISTER_BITS)
 
 
 def estimate_distinct(value: ColumnOrName) -> Column:
+    """The estimated number of a group's distinct non-null values."""
     return F.hll_sketch_estimate(distinct_sketch(value))
 
 

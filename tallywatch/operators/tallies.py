@@ -26,6 +26,7 @@ def is_action(name: str) -> Column:
 
 
 def feed_tallies(feed: DataFrame) -> DataFrame:
+    """Add what each feed row contributes to the four ``TALLIES``."""
     return feed.withColumns(
         {
             "feed_rows": F.lit(1),
@@ -37,6 +38,7 @@ def feed_tallies(feed: DataFrame) -> DataFrame:
 
 
 def message_tallies(messages: DataFrame) -> DataFrame:
+    """Add what each message contributes to the four ``TALLIES``."""
     return messages.withColumns({name: F.lit(int(name == "message_rows")) for name in TALLIES})
 
 

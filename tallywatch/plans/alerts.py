@@ -71,6 +71,7 @@ def alert_chart_series(
 
 
 def publish_alert_charts(charts: DataFrame, output: Folder) -> None:
+    """Store ``alert_chart_series`` rows, leaving out those that an earlier attempt stored."""
     dated = charts.withColumn("run_date", to_day("report_ts"))
     alert_chart_table(output).append_new(dated, ["report_ts", "metric", "ts"])
 

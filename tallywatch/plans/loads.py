@@ -100,6 +100,7 @@ def describe_store(store: Table) -> DataFrame:
 
 
 def first_touch_table(output: Folder) -> VersionedTable:
+    """Each user's first touch, with the loads that brought the user and the final values."""
     return VersionedTable((output / "first_touches").create(), FIRST_TOUCHES)
 
 
@@ -132,6 +133,7 @@ def merge_first_touches(table: VersionedTable, feed: DataFrame, load: int) -> No
 
 
 def sender_profile_table(output: Folder) -> VersionedTable:
+    """Each profile that a user has sent with, when they used it, and the load that brought it."""
     return VersionedTable((output / "sender_profiles").create(), SENDER_PROFILES)
 
 
@@ -157,6 +159,7 @@ def merge_sender_profiles(table: VersionedTable, messages: DataFrame, load: int)
 
 
 def user_feed_activity_table(output: Folder) -> Table:
+    """Views and likes per user, profile and day, with the last load that added to them."""
     folder = output / "user_feed_activity"
     return Table(folder, USER_FEED_ACTIVITY, ["event_date"], bulky=True).create_if_absent()
 

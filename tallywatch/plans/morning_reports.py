@@ -54,6 +54,7 @@ def publish_feed_charts(daily: DataFrame, as_of: date, output: Folder) -> DataFr
 
 
 def feed_message(summary: DataFrame, as_of: date) -> DataFrame:
+    """The outbox row of the feed summary."""
     return daily_message(summary, "feed_summary", _slot(as_of))
 
 
@@ -108,11 +109,13 @@ def daily_app_report(
 
 
 def kpi_message(lines: DataFrame, as_of: date, offset: int = 1) -> DataFrame:
+    """The outbox row of the KPI ``lines``, headed by the day ``offset`` before the run date."""
     text = join_lines(lines, "label", "Key metrics", as_of - offset * DAY)
     return daily_message(text, "app_summary", _slot(as_of))
 
 
 def new_user_message(lines: DataFrame, as_of: date, offset: int = 1) -> DataFrame:
+    """The outbox row of the new-user ``lines``, headed like ``kpi_message``."""
     text = join_lines(lines, "source", "New users", as_of - offset * DAY)
     return daily_message(text, "new_users", _slot(as_of))
 

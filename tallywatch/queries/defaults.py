@@ -17,4 +17,5 @@ TRAINING_CUTOFF = date(2024, 1, 20)
 
 
 def output_folder(spark: SparkSession, output: str | None) -> Folder:
+    """The given location, or else a fresh folder in the shared space."""
     return Folder(spark, output) if output else scratch_folder(spark, "output")

@@ -60,14 +60,17 @@ def write_outbox(messages: DataFrame, output: Folder, channel: str | None = None
 
 
 def read_outbox(output: Folder) -> DataFrame:
+    """All queued messages: ``(channel, kind, report_ts, subject, text)``."""
     return _outbox_table(output).read().drop("month", "write_id")
 
 
 def feed_chart_table(output: Folder) -> Table:
+    """The series of the feed report's charts, by run date."""
     return Table(output / "feed_charts", FEED_CHARTS, ["run_date"]).create_if_absent()
 
 
 def alert_chart_table(output: Folder) -> Table:
+    """The series of the alerts' charts; ``report_ts`` and ``metric`` match the alert's message."""
     return Table(output / "alert_charts", ALERT_CHARTS, ["run_date"]).create_if_absent()
 
 

@@ -223,5 +223,6 @@ class VersionedTable:
 
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
     nulls = (f"CAST(NULL AS {kind}) `{name}`" for name, kind in schema.items())
     return spark.range(0).selectExpr(*nulls).where("false")

@@ -45,6 +45,7 @@ def with_closing_time(events: DataFrame, delay: timedelta) -> DataFrame:
 
 
 def is_punctual() -> Column:
+    """Over ``with_closing_time`` rows: the row arrived while its bucket was still open."""
     return F.col("arrival") < F.col("closes_at")
 
 

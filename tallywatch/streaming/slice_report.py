@@ -69,12 +69,15 @@ class LiveSliceReport(StreamingJob):
         profiles = BatchLog(self.folder / "profiles", NEW_PROFILES, bulky=True)
         counters = (*totals(["feed_rows", *FEED_COUNTERS]), total("message_rows").alias("messages"))
         summary = summaries.write(events.groupBy(*PAIR_DAY, *PROFILE).agg(*counters), batch)
-        new_profiles = profiles.write(_unseen_profiles(summary, profiles.before(batch)), batch)
+        in_batch = pair_ends(summary).select("user_id").distinct()
+        old_profiles = profiles.before(batch).join(in_batch, "user_id", "left_semi")
+        unseen = user_profiles(summary).subtract(old_profiles.drop("batch"))
+        new_profiles = profiles.write(unseen, batch)
 
         dated = summary.where(F.isnotnull("event_date"))
         feed_side = dated.where(F.col("feed_rows") > 0).select(*PROFILE_DAY, *FEED_COUNTERS)
-        affected = _affected(dated, new_profiles)
-        message_side = _messenger_changes(summaries.read(), profiles.read(), affected, batch)
+        affected, known = _affected(dated, new_profiles), old_profiles.unionByName(new_profiles)
+        message_side = _messenger_changes(summaries.read(), known, affected, batch)
         report_table(self.folder).merge(
             sum_slices(feed_side, message_side),
             lambda rows: rows.groupBy(*SLICE_KEY).agg(*totals(COUNTERS)),
@@ -82,10 +85,6 @@ class LiveSliceReport(StreamingJob):
         )
 
 
-def _unseen_profiles(summary: DataFrame, known: DataFrame) -> DataFrame:
-    return user_profiles(summary).subtract(known.select("user_id", *PROFILE))
-
-
 def _affected(summary: DataFrame, new_profiles: DataFrame) -> DataFrame:
     """The ``(user, day)`` pairs whose contribution may change. A null day stands for all days."""
     touched = pair_ends(summary).select("user_id", "event_date")
@@ -100,15 +99,19 @@ def _messenger_changes(
     same_user = F.col("user_id") == F.col("user")
     on_day = F.isnull("day") | (F.col("day") == F.col("event_date"))
     is_earlier = F.col("batch") < batch
+    end = ["user_id", "event_date", "sent", "other"]
     correspondents = (
         pair_ends(summaries.where(F.isnotnull("event_date")))
         .join(affected, same_user & on_day, "left_semi")
-        .groupBy("user_id", "event_date", "sent", "other")
+        # Reusing the join's partitioning would keep a hub's correspondents in one task, and would
+        # stop adaptive execution from splitting the join itself.
+        .repartition(*end)
+        .groupBy(*end)
         .agg(
             F.sum("messages").alias("after"),
             F.sum(F.when(is_earlier, F.col("messages"))).alias("before"),
         )
-        .unpivot(["user_id", "event_date", "sent", "other"], None, "state", "messages")
+        .unpivot(end, None, "state", "messages")
         .where(F.isnotnull("messages"))
     )
     is_after = F.col("state") == "after"
