@@ -1,3 +1,10 @@
 """Product reports and anomaly alerts for an app with a news feed and a messenger, on Spark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the functions they run, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,4 +1,4 @@
-"""Groups of users that chains of messages connect.
+"""Connected components, and the groups of users that chains of messages connect.
 
 The method is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
 analysis", 2020). It takes a logarithmic number of passes even on a long chain, and the graph
@@ -15,96 +15,105 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.graph.links import between_users, count_links, users_of
-from tallywatch.operators.skew import salted_join
+from tallywatch.graph.links import count_links
+from tallywatch.operators.skew import Salting, salted_join
 from tallywatch.storage import materialize
 
 
 def message_graph_components(messages: DataFrame, chunk_links: int = 1_000_000) -> DataFrame:
-    """Each user's ``component``, named by its smallest user id, and the component's size.
+    """Each user's ``component``, named by its smallest user id, and the component's size."""
+    links = count_links(messages).select("user_id", "peer")
+    return connected_components(links, chunk_links).withColumnRenamed("node", "user_id")
 
-    A task holds about ``chunk_links`` links in memory at a time.
+
+def connected_components(links: DataFrame, chunk_links: int = 1_000_000) -> DataFrame:
+    """Each ``node`` with its ``component``, named by its smallest node, and ``component_size``.
+
+    ``links`` has two integer columns and is read several times. A link to null or to the same node
+    only makes the node known. A task holds about ``chunk_links`` links in memory at a time.
     """
-    links = count_links(messages)
-    labels = materialize(
-        _label_components(users_of(links), between_users(links), chunk_links), "labels"
-    )
+    links = links.toDF("one", "other")
+    nodes = links.select(F.explode(F.array("one", "other")).alias("node")).dropna().distinct()
+    labels = materialize(_label_components(nodes, _proper(links), chunk_links), "labels")
     components = labels.groupBy("label").agg(
-        F.min("user_id").alias("component"), F.count("*").alias("component_size")
+        F.min("node").alias("component"), F.count("*").alias("component_size")
     )
     return salted_join(labels, components, "label").drop("label")
 
 
-def _label_components(users: DataFrame, links: DataFrame, chunk_links: int) -> DataFrame:
-    """Give all users of a component the same ``label``, the id of one of them."""
+def smallest_connected(one: np.ndarray, other: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of ``nodes`` numbered nodes, the smallest that the links connect it to.
+
+    This is union-find on all links at once: hook each root under a smaller one, then flatten.
+    """
+    root = np.arange(nodes)
+    while (root[one] != root[other]).any():
+        ends = root[one], root[other]
+        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
+def _label_components(nodes: DataFrame, links: DataFrame, chunk_links: int) -> DataFrame:
+    """Give all nodes of a component the same ``label``, which is one of them."""
     passes: list[DataFrame] = []
     while not links.isEmpty():
         passes.append(materialize(_choose_labels(links, len(passes), chunk_links), "labels"))
         links = materialize(_contract(links, passes[-1]), "contracted")
+    if not passes:
+        return nodes.withColumn("label", F.col("node"))
 
-    passes.insert(0, users.withColumn("label", F.col("user_id")))
     labels = passes.pop()
     for earlier in reversed(passes):
-        later = labels.toDF("label", "final")
-        labels = earlier.join(later, "label", "left").select(
-            "user_id", F.coalesce("final", "label").alias("label")
+        labels = salted_join(earlier, labels.toDF("label", "final"), "label", "left").select(
+            "node", F.coalesce("final", "label").alias("label")
         )
-    return labels
+    return nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
 
 
 def _choose_labels(links: DataFrame, seed: int, chunk_links: int) -> DataFrame:
     """Label each node with the lowest-hashing node that some chunk of links connects it to.
 
     A chunk knows at least a node's neighbours in it, and often much more, so this merges at least
-    as much per pass as looking at neighbours does. The functions are nested so that Spark ships
-    them whole, and executors need not have this package.
+    as much per pass as looking at neighbours does.
     """
 
-    def smallest_connected(one: np.ndarray, other: np.ndarray, nodes: int) -> np.ndarray:
-        """Union-find on all links at once: hook each root under a smaller one, then flatten."""
-        root = np.arange(nodes)
-        while (root[one] != root[other]).any():
-            lower, higher = np.sort([root[one], root[other]], axis=0)
-            np.minimum.at(root, higher, lower)
-            while (root != root[root]).any():
-                root = root[root]
-        return root
-
-    def label_chunk(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        ends, hashes = np.concatenate(chunk.columns[:2]), np.concatenate(chunk.columns[2:])
-        # xxhash64 maps 64-bit integers one to one, so this numbers the nodes in hash order.
-        _, first_seen, numbers = np.unique(hashes, return_index=True, return_inverse=True)
-        nodes = ends[first_seen]
-        roots = smallest_connected(*np.split(numbers, 2), len(nodes))
-        return pa.record_batch({"user_id": nodes, "label": nodes[roots]})
-
     def label_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first in batches:
             more = itertools.islice(batches, chunk_links // max(len(first), 1))
             held = pa.Table.from_batches([first, *more]).combine_chunks()
-            yield from map(label_chunk, held.to_batches(chunk_links))
+            yield from map(_label_chunk, held.to_batches(chunk_links))
 
     def priority(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     return (
-        links.select("user_id", "peer", priority("user_id"), priority("peer"))
-        .mapInArrow(label_chunks, "user_id bigint, label bigint")
-        .groupBy("user_id")
+        links.select("one", "other", priority("one"), priority("other"))
+        .mapInArrow(label_chunks, "node bigint, label bigint")
+        .groupBy("node")
         .agg(F.min_by("label", priority("label")).alias("label"))
     )
 
 
+def _label_chunk(chunk: pa.RecordBatch) -> pa.RecordBatch:
+    ends, hashes = np.concatenate(chunk.columns[:2]), np.concatenate(chunk.columns[2:])
+    # xxhash64 maps 64-bit integers one to one, so this numbers the nodes in hash order.
+    _, first_seen, numbers = np.unique(hashes, return_index=True, return_inverse=True)
+    nodes = ends[first_seen]
+    roots = smallest_connected(*np.split(numbers, 2), len(nodes))
+    return pa.record_batch({"node": nodes, "label": nodes[roots]})
+
+
 def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:
-    """Merge the nodes that share a label, keeping one link between any two merged nodes.
+    """Merge the nodes that share a label, keeping one link between any two merged nodes."""
+    relabelled = links
+    for end in ("one", "other"):
+        relabelled = Salting.detect(links, end).join(relabelled, labels.toDF(end, f"{end}_label"))
+    ends = "one_label", "other_label"
+    merged = relabelled.select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other"))
+    return _proper(merged).distinct()
 
-    Both inputs are stored tables and no later step reuses the joins' partitioning, so adaptive
-    execution is free to split a hub's links over several tasks.
-    """
-    return (
-        links.join(labels.toDF("user_id", "one"), "user_id")
-        .join(labels.toDF("peer", "other"), "peer")
-        .select(F.least("one", "other").alias("user_id"), F.greatest("one", "other").alias("peer"))
-        .transform(between_users)
-        .distinct()
-    )
+
+def _proper(links: DataFrame) -> DataFrame:
+    return links.where(F.col("one") != F.col("other"))

@@ -80,6 +80,10 @@ class Salting:
         """Salt the side with one row per key."""
         return self._salted(per_key, F.explode(F.sequence(F.lit(0), self._if_hot(self.parts - 1))))
 
+    def join(self, rows: DataFrame, per_key: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the two sides. Unmatched rows can be kept of the large side only."""
+        return self.spread(rows).join(self.replicate(per_key), self.columns, how).drop(SALT)
+
     def _if_hot(self, value: Column | int) -> Column:
         return F.when(F.col(self.key).isin(list(self.hot_keys)), value).otherwise(0).cast("int")
 
@@ -87,7 +91,6 @@ class Salting:
         return rows.withColumn(SALT, salt) if self.hot_keys else rows
 
 
-def salted_join(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
-    """Inner join of distinct ``rows`` with a table that has one row per ``key``."""
-    salting = Salting.detect(rows, key)
-    return salting.spread(rows).join(salting.replicate(per_key), salting.columns).drop(SALT)
+def salted_join(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Inner or left join of distinct ``rows`` with a table that has one row per ``key``."""
+    return Salting.detect(rows, key).join(rows, per_key, how)
