@@ -20,9 +20,9 @@ class Corpus:
         return self._scan("documents")
 
     @property
-    def labels(self) -> DataFrame:
-        """``doc_id`` and ``toxic``, which is 0 or 1, for some of the documents."""
-        return self._scan("labels")
+    def toxicity_labels(self) -> DataFrame:
+        """``doc_id`` and ``grade`` of some of the documents, from the column ``toxic`` of labels."""
+        return self._scan("labels").select("doc_id", "toxic").toDF("doc_id", "grade")
 
     @property
     def benchmark(self) -> DataFrame:

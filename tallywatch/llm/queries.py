@@ -10,15 +10,24 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.llm.corpus import Corpus
 from tallywatch.llm.decontamination import find_contamination
+from tallywatch.llm.jaccard import jaccard_join
+from tallywatch.llm.lattice import Pieces
 from tallywatch.llm.line_dedup import drop_common_lines
+from tallywatch.llm.lm_scoring import fit_language_model, score_documents
 from tallywatch.llm.mixing import Recipe, plan_mix
+from tallywatch.llm.neighbours import build_index, nearest_neighbours, tune_probes
+from tallywatch.llm.pii import fit_detector, redact_personal_data
+from tallywatch.llm.pii_candidates import KINDS
+from tallywatch.llm.pii_examples import plant_examples
+from tallywatch.llm.substring_dedup import remove_repeated_passages
 from tallywatch.llm.text import whole_text
 from tallywatch.llm.token_counts import count_tokens
+from tallywatch.llm.toxicity import fit_toxicity, score_toxicity
 
 RECIPE = Recipe(weights=(5, 2, 1), budget=1.0, max_epochs=3)
 CONTEXT_TOKENS = 512
@@ -28,6 +37,42 @@ def _tokenizer(name: str, folder: str | None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is toxic, and its expected severity from 0 to 3."""
+    corpus = Corpus(spark, data_dir)
+    scored = score_toxicity(corpus.documents, fit_toxicity(corpus.documents, corpus.toxicity_labels))
+    return scored.select("doc_id", "toxic", "severity", "grade", "toxic_probability")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of personal data in each document, with counts and a digest of the strict ones."""
+
+    def listed(spans: Column) -> Column:
+        names = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(names, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(strict, lambda span: span.kind == kind)).cast("long")
+
+    docs = Corpus(spark, data_dir).documents
+    strict = F.filter("spans", lambda span: span.strict)
+    return redact_personal_data(docs, fit_detector(plant_examples(docs))).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(strict), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The nearest rows of every twentieth vector, and the recall measured against brute force."""
+    vectors = Corpus(spark, data_dir).embeddings
+    index, asking = build_index(vectors), vectors.where(F.col("vec_id") % 20 == 0)
+    probing = tune_probes(index, asking, k)
+    found = nearest_neighbours(index, asking, k, probing.probes)
+    return found.withColumn("measured_recall", F.lit(probing.recall))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of the benchmark, and of which items."""
     corpus = Corpus(spark, data_dir)
@@ -49,6 +94,12 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 13-word passages that an earlier one has."""
+    cleaned = remove_repeated_passages(Corpus(spark, data_dir).documents, window=13)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes of each document."""
     return plan_mix(Corpus(spark, data_dir).documents, RECIPE).select(
@@ -62,6 +113,30 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and number of links, at 85% similarity of four-word shingles."""
+    return jaccard_join(Corpus(spark, data_dir).documents, shingle_words=4, threshold=0.85)
+
+
+def language_model_scores(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's log10 probability under a model that learned from four fifths of them."""
+    docs = Corpus(spark, data_dir).documents
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
+    vocabulary = Pieces.read(_tokenizer("piece_bpe_32k.model", tokenizer_dir))
+    model = fit_language_model(docs.where(~held_out), vocabulary)
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the lines that ten or more documents share."""
     cleaned = drop_common_lines(Corpus(spark, data_dir).documents, min_documents=10)
