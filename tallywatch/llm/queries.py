@@ -8,6 +8,7 @@ dialect; the tests hold the query to it.
 from __future__ import annotations
 
 import os
+import string
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,13 +26,16 @@ from tallywatch.llm.pii import fit_detector, redact_personal_data
 from tallywatch.llm.pii_candidates import KINDS
 from tallywatch.llm.pii_examples import plant_examples
 from tallywatch.llm.substring_dedup import remove_repeated_passages
-from tallywatch.llm.text import whole_text
+from tallywatch.llm.text import WORD, whole_text
 from tallywatch.llm.token_counts import count_tokens
 from tallywatch.llm.toxicity import fit_toxicity, score_toxicity
 
 RECIPE = Recipe(weights=(5, 2, 1), budget=1.0, max_epochs=3)
 CONTEXT_TOKENS = 512
 
+_TEXT = "coalesce(text, '')"
+_LOWER_TEXT = f"translate({_TEXT}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
 
 def _tokenizer(name: str, folder: str | None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
@@ -87,6 +91,28 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_CONTAMINATION_SQL = rf"""
+WITH split AS (
+    SELECT doc_id, item_id,
+           regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (FROM documents UNION ALL BY NAME FROM benchmark)),
+passages AS (
+    SELECT item_id, least(len(words), 10) AS width,
+           unnest([words[n:n + 9] FOR n IN range(1, greatest(len(words) - 8, 2))]) AS passage
+    FROM split WHERE doc_id IS NULL AND len(words) > 0),
+windows AS (
+    SELECT doc_id, unnest(range(1, len(words) - width + 2)) AS start,
+           unnest([words[n:n + width - 1] FOR n IN range(1, len(words) - width + 2)]) AS passage
+    FROM split, (SELECT DISTINCT width FROM passages) WHERE doc_id IS NOT NULL),
+hits AS (
+    SELECT doc_id, item_id::VARCHAR AS item, unnest(range(start, start + width)) AS word
+    FROM windows JOIN passages USING (passage))
+SELECT doc_id, len(words) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+       count(word) > 0 AS contaminated
+FROM split LEFT JOIN hits USING (doc_id) WHERE doc_id IS NOT NULL GROUP BY ALL"""
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and byte-level BPE tokens, and whether they exceed the context."""
     tokenizer = _tokenizer("byte_bpe_50k.json", tokenizer_dir)
@@ -100,6 +126,23 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+SUBSTRING_DEDUP_SQL = f"""
+WITH split AS (SELECT doc_id, regexp_extract_all({_TEXT}, '{WORD}') AS words FROM documents),
+starts AS (
+    SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS n, len(words) AS size,
+           unnest([array_to_string(words[n + 1:n + 13], ' ') FOR n IN range(len(words))]) AS passage
+    FROM split),
+judged AS (
+    SELECT *, n + 13 <= size AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS is_repeat
+    FROM starts),
+covered AS (
+    SELECT *, bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY n ROWS 12 PRECEDING) AS removed
+    FROM judged)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY n) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id"""
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes of each document."""
     return plan_mix(Corpus(spark, data_dir).documents, RECIPE).select(
@@ -118,6 +161,29 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join(Corpus(spark, data_dir).documents, shingle_words=4, threshold=0.85)
 
 
+JACCARD_COMPONENTS_SQL = f"""
+WITH RECURSIVE
+split AS (SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, '{WORD}') AS words FROM documents),
+sets AS (
+    SELECT doc_id, list_distinct([
+        array_to_string(words[n:n + 3], ' ')
+        FOR n IN range(1, greatest(len(words) - 2, 2)) IF len(words) > 0]) AS shingles
+    FROM split),
+entries AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+links AS MATERIALIZED (
+    SELECT a.doc_id, b.doc_id AS other
+    FROM entries a JOIN entries b ON a.shingle = b.shingle AND a.doc_id != b.doc_id
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))),
+reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM sets
+    UNION SELECT reached.doc_id, links.other FROM reached JOIN links ON reached.other = links.doc_id)
+SELECT doc_id, len(shingles) AS n_shingles,
+       (SELECT min(other) FROM reached WHERE reached.doc_id = sets.doc_id) AS component_id,
+       (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links
+FROM sets"""
+
+
 def language_model_scores(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -143,3 +209,17 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select(
         "doc_id", "n_lines", "n_dropped", F.sha2(whole_text(), 256).alias("kept_sha256")
     )
+
+
+LINE_DEDUP_SQL = rf"""
+WITH split AS (SELECT doc_id, string_split({_TEXT}, chr(10)) AS lines FROM documents),
+numbered AS (SELECT doc_id, unnest(lines) AS text, unnest(range(len(lines))) AS n FROM split),
+keyed AS (
+    SELECT *, regexp_replace({_LOWER_TEXT}, '^[ \x09-\x0D]+|[ \x09-\x0D]+$', '', 'g') AS key
+    FROM numbered),
+judged AS (
+    SELECT *, key != '' AND count(DISTINCT doc_id) OVER (PARTITION BY key) >= 10 AS dropped
+    FROM keyed)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+       sha256(coalesce(string_agg(text, chr(10) ORDER BY n) FILTER (NOT dropped), '')) AS kept_sha256
+FROM judged GROUP BY doc_id"""
