@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.llm.corpus import Corpus
 from tallywatch.llm.decontamination import drop_contaminated
-from tallywatch.llm.frames import store
+from tallywatch.llm.frames import store, unpacked
 from tallywatch.llm.jaccard import drop_near_duplicates
 from tallywatch.llm.line_dedup import drop_common_lines
 from tallywatch.llm.mixing import mix_sources
@@ -35,10 +35,12 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A document that loses all of its words goes too. One that had none to begin with stays.
     """
-    cleaned = drop_common_lines(docs, min_documents=10)
-    kept = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(WORD))
-    n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return kept.withColumn("n_chars", n_chars).drop(*set(cleaned.columns) - set(docs.columns))
+    others = F.struct("*").withField("text", F.lit("")).alias("row")
+    cleaned = drop_common_lines(docs.select("doc_id", "text", others), min_documents=10)
+    is_changed = F.col("n_dropped") > 0
+    n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("row.n_chars"))
+    kept = cleaned.where(~is_changed | F.col("text").rlike(WORD))
+    return unpacked(kept, {"text": F.col("text"), "n_chars": n_chars})
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
