@@ -37,7 +37,7 @@ class Layout:
     A task holds about ``block_bytes`` of text at a time, and merges at most ``fan_in`` arrays.
     """
 
-    block_bytes: int = 6 << 20
+    block_bytes: int = 4 << 20
     fan_in: int = 512
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.llm.frames import BROADCAST_BYTES, ROW_BYTES, lookup, packed, store, unpacked
-from tallywatch.llm.text import WORD, whole_text
+from tallywatch.llm.text import count_words, whole_text
 
 # Characters that are rare in prose and common in menus, markup and spam.
 SYMBOLS = r"[#$%&*<=>@\\^_{|}~]"
@@ -48,9 +48,10 @@ class Recipe:
 
 
 def prose_quality() -> Column:
-    """A quality weight: 1 for plain prose, and a half if one character in fifty is a symbol."""
-    symbols = F.regexp_count(whole_text(), F.lit(SYMBOLS))
-    return 1 / (1 + 50 * (symbols / F.greatest(F.length(whole_text()), F.lit(1))))
+    """A quality weight: 1 for plain prose, and a half if one byte in fifty is a symbol."""
+    length = F.octet_length(whole_text())
+    symbols = length - F.octet_length(F.regexp_replace(whole_text(), SYMBOLS, ""))
+    return 1 / (1 + 50 * (symbols / F.greatest(length, F.lit(1))))
 
 
 def plan_mix(docs: DataFrame, recipe: Recipe, quality: Column | None = None) -> DataFrame:
@@ -85,7 +86,7 @@ def _draw(recipe: Recipe, quality: Column | None) -> list[Column]:
     weight = F.greatest(F.nanvl(quality, F.lit(0.0)), F.lit(LEAST_QUALITY))
     return [
         F.struct(F.col("source").cast("string").alias("source")).alias("origin"),
-        F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size"),
+        count_words(whole_text()).alias("size"),
         F.greatest(-F.log(uniform) / weight, F.lit(1e-300)).alias("key"),
     ]
 

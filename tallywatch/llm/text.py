@@ -25,6 +25,13 @@ def ascii_lower(text: Column) -> Column:
     )
 
 
+def count_words(text: Column) -> Column:
+    """The number of ``WORD`` matches. Plain replacing and splitting is far faster than matching."""
+    for blank in BLANKS[1:]:
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.size(F.array_remove(F.split(text, " "), "")).cast("long")
+
+
 def digest(text: Column) -> Column:
     """A 128-bit hash: among trillions of values, two different ones still do not share one."""
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
