@@ -17,7 +17,9 @@ from tallywatch.llm.frames import BROADCAST_BYTES, ROW_BYTES, packed, store, unp
 from tallywatch.llm.ordinal import OrdinalRegression
 from tallywatch.llm.text import whole_text
 
-STEM_LENGTHS = (4, 6)
+STEM_LENGTHS = (3, 5, 7)
+# A term gives three features: it occurs, it recurs, and it is more than one in so many words.
+LEVELS, DENSE_WORDS = 3, 200
 # The chi-squared value that chance exceeds once in a thousand times, at one degree of freedom.
 SIGNIFICANT = 10.83
 VERDICT = "severity double, toxic_probability double, grade int"
@@ -25,7 +27,7 @@ VERDICT = "severity double, toxic_probability double, grade int"
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A regression whose features are ``terms``: lower-case words, and stems that end in ``*``."""
+    """A regression on the features of ``terms``: lower-case words, and stems that end in ``*``."""
 
     terms: pa.Array
     regression: OrdinalRegression
@@ -46,7 +48,7 @@ def fit_toxicity(
     flag_grades: int = 3,
     max_examples: int = 50_000,
     max_terms: int = 20_000,
-    penalty: float = 0.3,
+    penalty: float = 0.5,
 ) -> ToxicityModel:
     """Learn from ``labels``, which give some ``doc_id`` a ``grade``: 0 if clean, higher if worse.
 
@@ -77,13 +79,14 @@ def fit_toxicity(
     described = examples.mapInArrow(describe, "grade int, features array<int>")
     described = described.orderBy("grade", "features").limit(max_examples).toArrow()
     rows = pc.list_parent_indices(described["features"]).to_numpy()
-    features, grades = pc.list_flatten(described["features"]).to_numpy(), described["grade"].to_numpy()
-    regression = OrdinalRegression.fit(rows, features, grades, len(terms), penalty)
+    features = pc.list_flatten(described["features"]).to_numpy()
+    grades, width = described["grade"].to_numpy(), LEVELS * len(terms)
+    regression = OrdinalRegression.fit(rows, features, grades, width, penalty)
     if flag_grades > 1 and regression.grades.tolist() == [0, 1]:
         evidence = np.bincount(rows, regression.weights[features], len(grades))
         cuts = np.quantile(evidence[grades == 1], np.arange(1, flag_grades) / flag_grades)
         grades = grades * (1 + np.searchsorted(cuts, evidence))
-        regression = OrdinalRegression.fit(rows, features, grades, len(terms), penalty)
+        regression = OrdinalRegression.fit(rows, features, grades, width, penalty)
     return ToxicityModel(terms, regression)
 
 
@@ -91,7 +94,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     """Add the expected grade as ``severity``, the median ``grade`` and the ``toxic_probability``.
 
     That is the chance of any grade above 0, and ``toxic`` says whether it exceeds ``threshold``.
-    Only the text counts, and padding cannot dilute it. A null text scores like an empty one.
+    Only the text counts, so repeated rows score alike. A null text scores like an empty one.
     """
     rows = packed(docs, _verdict(model).alias("verdict"))
     results = {name: F.col("verdict")[name] for name in ("severity", "grade", "toxic_probability")}
@@ -119,7 +122,7 @@ def _verdict(model: ToxicityModel) -> Column:
 def _incidence(
     texts: pa.Array, terms: pa.Array | None = None
 ) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Which text has which of the ``terms``, as sorted pairs; by default, of all that occur."""
+    """Which text has which features of the ``terms``, in order; by default, of all that occur."""
     words = Words.of(texts)
     lower = pc.utf8_lower(words.vocabulary)
     stems = (pc.utf8_slice_codeunits(lower, 0, length) for length in STEM_LENGTHS)
@@ -131,38 +134,52 @@ def _incidence(
     terms = forms.unique().drop_null() if terms is None else terms
     by_word = pc.index_in(forms, terms).fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), -1)
     found = by_word.take(words.codes, axis=1)
-    pairs = np.sort((words.owners.astype(np.int64) << 32 | found)[found >= 0])
-    pairs = pairs[run_starts(pairs)]
-    return pairs >> 32, pairs & 0xFFFFFFFF, terms
+    owners = np.broadcast_to(words.owners, found.shape)[found >= 0]
+    pairs = np.sort(owners.astype(np.int64) << 32 | found[found >= 0])
+    starts = run_starts(pairs)
+    (rows, held), counts = np.divmod(pairs[starts], 1 << 32), np.diff(starts, append=len(pairs))
+    is_dense = counts * DENSE_WORDS > words.per_text()[rows]
+    pair, level = np.column_stack([counts > 0, counts > 1, is_dense]).nonzero()
+    return rows[pair], held[pair] * LEVELS + level, terms
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
-    """The terms that a likelihood-ratio test finds in too many toxic texts to be there by chance."""
+    """The terms with a feature that a likelihood-ratio test finds in too many toxic texts."""
     texts, toxic = examples.agg(F.count("*"), F.count_if(F.col("grade") > 0)).first()
     if not 0 < toxic < texts:
         return pa.array([], pa.string())
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            rows, features, terms = _incidence(batch["text"])
-            is_toxic = batch["grade"].to_numpy()[rows] > 0
-            by_class = (np.bincount(features[own], None, len(terms)) for own in (is_toxic, ~is_toxic))
-            yield pa.record_batch([terms, *by_class], ["term", "toxic", "clean"])
-
-    holders = F.col("toxic") + F.col("clean")
+    holders, toxic_share = F.col("toxic") + F.col("clean"), toxic / texts
 
     def surprise(column: str, share: float) -> Column:
         seen = F.col(column)
         return 2 * seen * (F.log(F.greatest(seen, F.lit(1)) / holders) - math.log(share))
 
     return (
-        examples.mapInArrow(count, "term string, toxic long, clean long")
-        .groupBy("term")
+        examples.mapInArrow(_count_features, "term string, level long, toxic long, clean long")
+        .groupBy("term", "level")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .withColumn("ratio", surprise("toxic", toxic / texts) + surprise("clean", 1 - toxic / texts))
-        .where((F.col("ratio") >= SIGNIFICANT) & (F.col("toxic") / holders > toxic / texts))
+        .withColumn("ratio", surprise("toxic", toxic_share) + surprise("clean", 1 - toxic_share))
+        .where((F.col("ratio") >= SIGNIFICANT) & (F.col("toxic") / holders > toxic_share))
+        .groupBy("term")
+        .agg(F.max("ratio").alias("ratio"))
         .orderBy(F.desc("ratio"), "term")
         .limit(max_terms)
         .toArrow()["term"]
         .combine_chunks()
     )
+
+
+def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        rows, features, terms = _incidence(batch["text"])
+        holders = np.bincount(features)
+        toxic = np.bincount(features[batch["grade"].to_numpy()[rows] > 0], None, len(holders))
+        seen = np.flatnonzero(holders)
+        yield pa.record_batch(
+            {
+                "term": terms.take(seen // LEVELS),
+                "level": seen % LEVELS,
+                "toxic": toxic[seen],
+                "clean": (holders - toxic)[seen],
+            }
+        )

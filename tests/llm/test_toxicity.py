@@ -36,7 +36,8 @@ def test_the_regression_recovers_shared_weights_and_ordered_thresholds():
 
 
 def test_grades_of_unseen_texts_and_odd_rows(spark):
-    training = documents(spark, [(n, text_of(n, n % 4)) for n in range(400)] + odd_rows())
+    texts = [(n, text_of(n, n % 4, length=10 + n)) for n in range(400)]
+    training = documents(spark, texts + odd_rows())
     labels = [(n, n % 4) for n in range(400)] + [(3, 0), (9001, 0), (9002, None), (None, 3)]
     model = fit_toxicity(training, labels_of(spark, labels), max_examples=300)
 
