@@ -57,16 +57,19 @@ class Pieces:
         """The pieces and scores of a SentencePiece model.
 
         A unigram model's scores are log probabilities. A BPE model's are negated ranks, which
-        become probabilities by Zipf's law.
+        become probabilities by Zipf's law. It lists single characters last however common they
+        are, so each of those counts as much as the commonest piece that contains it.
         """
         model = sentencepiece.SentencePieceProcessor(model_file=str(path))
         special = model.is_control, model.is_unknown, model.is_byte, model.is_unused
         ids = [n for n in range(len(model)) if not any(test(n) for test in special)]
         scores = np.array([model.get_score(n) for n in ids])
+        pieces = model.id_to_piece(ids)
+        weights = dict(zip(pieces, np.exp(scores)))
         if (scores == scores.round()).all():
-            scores = -np.log1p(np.argsort(np.argsort(-scores, kind="stable")))
-        pieces = (piece.replace("▁", " ").encode() for piece in model.id_to_piece(ids))
-        return cls.of(dict(zip(pieces, np.exp(scores))))
+            for rank, n in reversed(list(enumerate(np.argsort(-scores, kind="stable"), 1))):
+                weights |= dict.fromkeys([pieces[n], *pieces[n]], 1 / rank)
+        return cls.of({piece.replace("▁", " ").encode(): weights[piece] for piece in weights})
 
     def log_probabilities(self, words: pa.Array) -> np.ndarray:
         """The natural log of each word's probability."""

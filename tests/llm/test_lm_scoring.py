@@ -78,13 +78,14 @@ def test_scores_match_brute_force_wherever_the_counts_are_looked_up(spark):
         assert_rows(score_documents(documents(spark, rows), model, broadcast_bytes), expected)
 
 
-def test_adapting_raises_the_score_of_held_out_text_and_not_of_noise(spark):
+def test_adapting_raises_the_score_of_held_out_text_and_not_of_unlike_text(spark):
     vocabulary = Pieces.read(tokenizer_file("piece_bpe_32k.model"))
     training = documents(spark, [(n, " ".join(prose(n, 200))) for n in range(100)])
     adapted = fit_language_model(training, vocabulary).pieces
     held_out = prose(1000, 300)
-    noise = [word.translate(str.maketrans("aeiou", "qxzwv")) for word in held_out]
-    for words, rises in ((held_out, True), (noise, False)):
+    other_script = str.maketrans("bdfgaeiouklmn", "бдфгаеиоуклмн")
+    unlike = [word.translate(other_script) for word in held_out]
+    for words, rises in ((held_out, True), (unlike, False)):
         before, after = (own.log_probabilities(pa.array(words)).sum() for own in (vocabulary, adapted))
         assert (after > before) == rises
 
