@@ -5,44 +5,52 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.functions.times import BUCKET_MINUTES, midnight, moment, to_day
-from tallywatch.operators.filters import DAY, filter_spans
+from tallywatch.operators.filters import DAY, filter_before
 from tallywatch.operators.metrics import FEED_METRICS, bucket_feed_metrics
 from tallywatch.operators.series import bucket_calendar, metrics_long
 from tallywatch.storage import materialize
 
-# A straight line describes a few weeks of growth well, but not years of it.
-TRAINING_DAYS = 56
+# A straight line describes a few weeks of growth well, but not years of it, so old days weigh less.
+HALF_LIFE_DAYS = 28
 BUCKETS_PER_DAY = 24 * 60 // BUCKET_MINUTES
 
 
 def traffic_forecast(
-    feed: DataFrame, start: date, days: int = 7, training_days: int = TRAINING_DAYS
+    feed: DataFrame, start: date, days: int = 7, half_life: float = HALF_LIFE_DAYS
 ) -> DataFrame:
     """The ``forecast`` and the ``actual`` feed metrics of every bucket of ``days`` from ``start``.
 
-    Only events before ``start`` shape the forecast.
+    All events before ``start`` shape the forecast, and no later one. A day weighs half as much as
+    the one ``half_life`` days after it.
     """
     cutoff, end = midnight(start), midnight(start + days * DAY)
-    events = filter_spans(feed, [(cutoff - training_days * DAY, end)])
-    buckets = materialize(bucket_feed_metrics(events), "buckets")
-    forecast = expected_levels(buckets, FEED_METRICS, cutoff, cutoff, end)
+    buckets = materialize(bucket_feed_metrics(filter_before(feed, end.date())), "buckets")
+    calendar = bucket_calendar(feed.sparkSession, cutoff, end)
+    forecast = expected_levels(buckets, FEED_METRICS, cutoff, calendar, half_life)
     return forecast.select("metric", "ts", F.col("value").cast("long").alias("actual"), "forecast")
 
 
 def expected_levels(
-    buckets: DataFrame, metrics: Sequence[str], cutoff: datetime, start: datetime, end: datetime
+    buckets: DataFrame,
+    metrics: Sequence[str],
+    cutoff: datetime,
+    calendar: DataFrame,
+    half_life: float = HALF_LIFE_DAYS,
 ) -> DataFrame:
-    """``(metric, ts, value, forecast)`` for all buckets of a span, learned before ``cutoff``.
+    """``(metric, ts, value, forecast)`` for each ``ts`` of ``calendar``, learned before ``cutoff``.
 
     ``metrics`` must be counts. An empty bucket has the value 0.
     """
     past = buckets.where(F.col("ts") < moment(cutoff))
-    history = _with_seasons(metrics_long(past, ["ts"], metrics))
-    span = bucket_calendar(buckets.sparkSession, start, end).join(buckets, "ts", "left")
+    age = F.max("day").over(Window.partitionBy("metric")) - F.col("day")
+    history = _with_seasons(metrics_long(past, ["ts"], metrics)).withColumn(
+        "weight", F.pow(0.5, age / half_life)
+    )
+    span = calendar.join(buckets, "ts", "left")
     level = F.greatest(F.col("intercept") + F.col("slope") * F.col("day"), F.lit(0.0))
     weekday_factor = F.coalesce(F.try_element_at("factors", F.col("weekday")), F.lit(1.0))
     forecast = level * weekday_factor * F.col("share")
@@ -66,21 +74,27 @@ def _with_seasons(series: DataFrame) -> DataFrame:
 
 
 def _daily_levels(history: DataFrame) -> DataFrame:
-    """Per metric: the line through the daily totals, and each weekday's factor on that line.
+    """Per metric: the weighted line through the daily totals, and each weekday's factor on it.
 
     A factor rests on few days, so one average day with factor 1 is added to its evidence.
     """
-    days = history.groupBy("metric", "day", "weekday").agg(F.sum("value").alias("total"))
-    metric = Window.partitionBy("metric")
-    fitted = days.withColumns(
-        {
-            "slope": F.coalesce(F.regr_slope("total", "day").over(metric), F.lit(0.0)),
-            "mean_total": F.avg("total").over(metric),
-            "mean_day": F.avg("day").over(metric),
-        }
-    ).withColumn("intercept", F.col("mean_total") - F.col("slope") * F.col("mean_day"))
-    on_line, prior = F.col("intercept") + F.col("slope") * F.col("day"), F.max("mean_total")
-    factor = F.try_divide(F.sum("total") + prior, F.sum(F.greatest(on_line, F.lit(0.0))) + prior)
+    weight, metric = F.col("weight"), Window.partitionBy("metric")
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value).over(metric) / F.sum(weight).over(metric)
+
+    from_mean = F.col("day") - F.col("mean_day")
+    slope = mean(from_mean * (F.col("total") - F.col("mean_total"))) / (mean(from_mean**2) + 1e-9)
+    fitted = (
+        history.groupBy("metric", "day", "weekday", "weight")
+        .agg(F.sum("value").alias("total"))
+        .withColumns({"mean_total": mean(F.col("total")), "mean_day": mean(F.col("day"))})
+        .withColumn("slope", slope)
+        .withColumn("intercept", F.col("mean_total") - F.col("slope") * F.col("mean_day"))
+    )
+    on_line = F.greatest(F.col("intercept") + F.col("slope") * F.col("day"), F.lit(0.0))
+    prior = F.max("mean_total")
+    factor = F.try_divide(F.sum(weight * F.col("total")) + prior, F.sum(weight * on_line) + prior)
     return (
         fitted.groupBy("metric", "intercept", "slope", "weekday")
         .agg(factor.alias("factor"))
@@ -93,5 +107,6 @@ def _shares_of_day(history: DataFrame) -> DataFrame:
     """Each time of day's share of a day's total, pooled with its two neighbours against noise."""
     neighbours = F.array(*(F.pmod(F.col("slot") + step, BUCKETS_PER_DAY) for step in (-1, 0, 1)))
     pooled = history.withColumn("slot", F.explode(neighbours)).groupBy("metric", "slot")
-    whole_day = F.sum(F.sum("value")).over(Window.partitionBy("metric"))
-    return pooled.agg(F.try_divide(F.sum("value"), whole_day).alias("share"))
+    traffic = F.sum(F.col("weight") * F.col("value"))
+    whole_day = F.sum(traffic).over(Window.partitionBy("metric"))
+    return pooled.agg(F.try_divide(traffic, whole_day).alias("share"))

@@ -9,13 +9,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.numbers import total
-from tallywatch.functions.times import bucket_sequence, bucket_start, duration, midnight, moment
-from tallywatch.models.forecast import TRAINING_DAYS, expected_levels
+from tallywatch.functions.times import (
+    bucket_sequence,
+    bucket_start,
+    duration,
+    midnight,
+    moment,
+    to_day,
+)
+from tallywatch.models.forecast import expected_levels
 from tallywatch.models.logistic import fit_probability
 from tallywatch.operators.anomaly import ROUNDING_SLACK, iqr_anomaly, sigma_anomaly
-from tallywatch.operators.filters import DAY, filter_spans
+from tallywatch.operators.filters import filter_before
 from tallywatch.operators.metrics import FEED_METRICS, bucket_app_metrics, bucket_feed_metrics
-from tallywatch.operators.series import METRIC, along, metrics_long
+from tallywatch.operators.series import METRIC, along, bucket_calendar, metrics_long
 from tallywatch.storage import materialize
 
 COUNTS = ("users_feed", "views", "likes", "users_messenger", "messages")
@@ -72,24 +79,25 @@ def detector_tuning(
 
 
 def incident_classifier(
-    feed: DataFrame,
-    messages: DataFrame,
-    tickets: DataFrame,
-    cutoff: date,
-    end: date,
-    training_days: int = TRAINING_DAYS,
+    feed: DataFrame, messages: DataFrame, tickets: DataFrame, cutoff: date, end: date
 ) -> DataFrame:
     """The ``label`` and ``score`` of every bucket from ``cutoff`` to ``end``, empty ones included.
 
     A logistic regression on how far each count, and the like rate, lie above or below their
-    expected levels. Both the levels and the weights are learned before ``cutoff``, and a bucket is
-    described only by itself and the bucket before it.
+    expected levels. Both the levels and the weights are learned from all days before ``cutoff``
+    that have events, and a bucket is described only by itself and the bucket before it.
     """
-    since, split, until = midnight(cutoff - training_days * DAY), midnight(cutoff), midnight(end)
-    events = (filter_spans(rows, [(since, until)]) for rows in (feed, messages))
+    split, until = midnight(cutoff), midnight(end)
+    events = (filter_before(rows, end) for rows in (feed, messages))
     buckets = materialize(bucket_app_metrics(*events), "buckets")
-    first = min(buckets.agg(F.min("ts")).first()[0] or split, split)
-    features = _surprises(expected_levels(buckets, COUNTS, split, first, until))
+    first = midnight(min(buckets.agg(F.min("ts")).first()[0] or split, split).date())
+    past_days = buckets.select(to_day("ts").alias("day")).where(F.col("day") < cutoff).distinct()
+    day_start = F.col("day").cast("timestamp_ntz")
+    of_day = bucket_sequence(day_start, day_start + duration(days=1, microseconds=-1))
+    calendar = past_days.select(F.explode(of_day).alias("ts")).union(
+        bucket_calendar(feed.sparkSession, split, until)
+    )
+    features = _surprises(expected_levels(buckets, COUNTS, split, calendar))
     examples = materialize(label_incidents(features, tickets, first, until), "examples")
 
     is_past = F.col("ts") < moment(split)

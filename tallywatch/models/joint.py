@@ -17,6 +17,8 @@ from tallywatch.storage import materialize
 AXES = tuple(name for name in APP_METRICS if name != "ctr")
 # Added to every variance, so that a metric that never moves in a slice does no harm.
 RIDGE = 0.05
+# How many of a slice's own buckets the average covariance of all slices counts for.
+PRIOR_BUCKETS = 5
 
 
 def joint_metric_anomalies(
@@ -24,7 +26,6 @@ def joint_metric_anomalies(
     messages: DataFrame,
     a: float = FENCE_FACTOR,
     dimensions: Sequence[str] = DIMENSIONS,
-    min_buckets: int = 96,
 ) -> DataFrame:
     """Buckets that break their slice's pattern while none of the six metrics crosses its fences.
 
@@ -34,35 +35,39 @@ def joint_metric_anomalies(
     pattern is fitted twice, the second time without the buckets that broke the first fit.
     ``odd_metric`` is the count that the other counts explain worst.
 
-    The whole app is the slice ``total``. A slice with fewer than ``min_buckets`` has no pattern.
+    The whole app is the slice ``total``. Every slice is judged: the fewer buckets it has, the more
+    its covariance leans on the average of all slices.
     """
     events = with_bucket(app_tallies(feed, messages)).withColumn("total", F.lit("all"))
     buckets = materialize(slice_bucket_metrics(events, ["total", *dimensions]), "buckets")
     is_far = F.col("distance") > F.col("threshold")
-    usual = _score(buckets, _fit(buckets, min_buckets), a).where(~is_far)
-    broken = _score(buckets, _fit(usual, min_buckets), a).where(is_far)
+    usual = _score(buckets, _fit(buckets), a).where(~is_far)
+    broken = _score(buckets, _fit(usual), a).where(is_far)
 
     series = metrics_long(buckets, [*SLICE, "ts"], APP_METRICS).where(F.isnotnull("value"))
     fenced = firing(iqr_anomaly(series, keys=[*SLICE, "metric"], slack=ROUNDING_SLACK))
     return broken.join(fenced, [*SLICE, "ts"], "left_anti")
 
 
-def _fit(buckets: DataFrame, min_buckets: int) -> DataFrame:
+def _fit(buckets: DataFrame) -> DataFrame:
     """Per slice: the ``centre``, and the inverse covariance as a flat ``precision`` matrix."""
-    roots = [F.sqrt(name) for name in AXES]
-    covariance = (
-        F.covar_pop(roots[min(i, j)], roots[max(i, j)]) + (RIDGE if i == j else 0.0)
-        for i in range(len(AXES))
-        for j in range(len(AXES))
+    roots, size = [F.sqrt(name) for name in AXES], len(AXES)
+    cells = [sorted(divmod(cell, size)) for cell in range(size * size)]
+    own = materialize(
+        buckets.groupBy(*SLICE).agg(
+            (F.count("*") / (F.count("*") + PRIOR_BUCKETS)).alias("trust"),
+            F.array(*map(F.avg, roots)).alias("centre"),
+            F.array(*(F.covar_pop(roots[i], roots[j]) for i, j in cells)).alias("covariance"),
+        ),
+        "patterns",
     )
-    patterns = buckets.groupBy(*SLICE).agg(
-        F.count("*").alias("buckets"),
-        F.array(*map(F.avg, roots)).alias("centre"),
-        F.array(*covariance).alias("covariance"),
+    trust, covariance = F.col("trust"), F.col("covariance")
+    pooled = own.agg(*(F.sum(trust * covariance[n]) / F.sum(trust) for n in range(len(cells))))
+    shrunk = (
+        trust * covariance[n] + (1 - trust) * (average or 0.0) + RIDGE * (i == j)
+        for n, ((i, j), average) in enumerate(zip(cells, pooled.first()))
     )
-    precision = invert_symmetric(F.col("covariance"), len(AXES)).alias("precision")
-    known = patterns.where(F.col("buckets") >= min_buckets)
-    return materialize(known.select(*SLICE, "centre", precision), "patterns")
+    return own.select(*SLICE, "centre", invert_symmetric(F.array(*shrunk), size).alias("precision"))
 
 
 def _score(buckets: DataFrame, patterns: DataFrame, a: float) -> DataFrame:

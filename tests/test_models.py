@@ -14,8 +14,9 @@ from tallywatch.models.returning import new_user_return_model
 from tallywatch.models.segments import USAGE, user_segments
 from tallywatch.queries import learning
 from tallywatch.queries import sql_parts as sql
+from tallywatch.sources.schemas import INCIDENT_LABELS
 from tallywatch.sources.tables import Inputs
-from tests.support import assert_rows, at, day, duck, event, feed_of, message, messages_of
+from tests.support import assert_rows, at, day, duck, event, feed_of, frame, message, messages_of
 
 
 @pytest.fixture(scope="module")
@@ -151,6 +152,23 @@ def test_each_of_up_to_five_distinct_points_gets_a_segment(spark, kinds):
     assert sorted(row.segment for row in points) == list(range(kinds + 2))
 
 
+def test_events_and_tickets_of_months_ago_still_teach(spark):
+    def traffic(first_day, days, surge):
+        starts = pd.date_range(first_day, periods=96 * days, freq="15min").to_pydatetime()
+        return [event(user, ts) for ts in starts for user in range(40 if ts == surge else 4)]
+
+    old, recent = at("01-02 10:00"), at("06-01 15:00")
+    feed = feed_of(spark, traffic("2024-01-01", 3, old) + traffic("2024-06-01", 1, recent))
+    forecast = traffic_forecast(feed, day("06-01"), days=1).where("metric = 'views'")
+    assert forecast.agg(F.median("forecast")).first()[0] == pytest.approx(4, rel=0.2)
+
+    ticket = {"ticket_id": 1, "started_at": old, "ended_at": at("01-02 10:15")}
+    tickets = frame(spark, [ticket], INCIDENT_LABELS)
+    scores = incident_classifier(feed, messages_of(spark), tickets, day("06-01"), day("06-02"))
+    best, second = scores.sort(F.desc("score")).take(2)
+    assert best.ts == recent and best.score > second.score
+
+
 def test_matrix_inverse(spark):
     root = np.random.default_rng(0).normal(size=(5, 5))
     matrix = root @ root.T + np.eye(5)
@@ -158,11 +176,12 @@ def test_matrix_inverse(spark):
     assert np.reshape(cells, (5, 5)) == pytest.approx(np.linalg.inv(matrix))
 
 
-def test_a_broken_relation_is_flagged_but_a_plain_spike_is_left_to_the_fences(spark):
+@pytest.mark.parametrize("kept", [slice(200), slice(95, 155)], ids=["many buckets", "few buckets"])
+def test_a_broken_relation_is_flagged_but_a_plain_spike_is_left_to_the_fences(spark, kept):
     """Traffic swings widely, so a busy bucket with few messages per sender crosses no fence."""
     pick, feed, messages = np.random.default_rng(1), [], []
     starts = pd.date_range("2024-01-01", periods=200, freq="15min").to_pydatetime()
-    for position, ts in enumerate(starts):
+    for position, ts in list(enumerate(starts))[kept]:
         users = (8, 40, 16, 32, 24)[position % 5] + int(pick.integers(3))
         likes = 500 if position == 151 else users + int(pick.integers(-2, 3))
         per_sender = 2 if position == 101 else 4
