@@ -1,121 +1,91 @@
 """Circles of users who mostly write to each other.
 
-The method is label propagation (Raghavan, Albert and Kumara, "Near linear time algorithm to detect
-community structures in large-scale networks", 2007).
+Communities grow by merging, level by level, as in affinity clustering (Bateni and others, 2017):
+each picks the neighbour it is closest to, and whatever those picks connect becomes one node of the
+next level. It may only pick a neighbour that it clearly gains modularity with. Every pick removes a
+community, so the merging ends by itself, and the number of those that pick at least halves.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.numbers import total
-from tallywatch.graph.links import between_users, both_ways, count_links, traversal, users_of
-from tallywatch.operators.skew import salted_join
+from tallywatch.graph.components import connected_components
+from tallywatch.graph.links import between_users, both_ways, count_links, users_of
+from tallywatch.operators.skew import Salting, salted_join
 from tallywatch.storage import materialize
 
-log = logging.getLogger(__name__)
-
-STEPS_PER_WRITE = 5
-
 
-def message_communities(
-    messages: DataFrame, tolerance: float = 0.005, max_steps: int = 100
-) -> DataFrame:
+def message_communities(messages: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Assign every messenger user to a ``community``, named by its smallest user id.
 
     ``messages`` counts what a user exchanged with other users in either direction,
     ``messages_inside`` the part that stayed in their community, and ``inside_share`` is the ratio.
 
-    Users keep moving to the community that pulls on them most, until no more than the share
-    ``tolerance`` of them want to. A correspondent pulls with the messages between the two, divided
-    by the square root of the correspondent's whole traffic, so that a help desk or an announcer
-    does not draw everybody into one community.
+    Two communities can merge if their messages exceed what their traffic predicts by more than
+    ``deviations`` standard deviations of a Poisson count, and merging goes on until no two can. So
+    a help desk or an announcer does not draw everybody into one community.
     """
     links = count_links(messages)
-    loops = users_of(links).withColumns({"peer": F.col("user_id"), "messages": F.lit(0)})
-    ties = materialize(
-        both_ways(between_users(links))
-        .groupBy("user_id", "peer")
-        .agg(F.sum("messages").alias("messages"))
-        .unionByName(loops),
-        "ties",
-    )
-    members = ties.groupBy("user_id").agg(
-        F.col("user_id").alias("label"), F.sum("messages").alias("traffic")
-    )
-    with traversal(ties) as follow:
-        for step in range(1, max_steps + 1):
-            members = _move(follow(members), step)
-            if step % STEPS_PER_WRITE == 0:
-                members = materialize(members, "members")
-                if (members.agg(F.avg("restless")).first()[0] or 0) <= tolerance:
-                    break
-        else:
-            log.warning("some users still wanted to move after %d steps", max_steps)
-        members = materialize(_count_inside(follow(members)), "members")
-
-    communities = members.groupBy("label").agg(
-        F.min("user_id").alias("community"), F.count("*").alias("community_size")
-    )
-    return salted_join(members, communities, "label").select(
-        "user_id",
-        "community",
-        "community_size",
-        "messages",
-        "messages_inside",
-        F.try_divide("messages_inside", "messages").alias("inside_share"),
-    )
-
+    ties = _summed(both_ways(between_users(links)))
+    level, merges = ties, []
+    while not (picks := materialize(_picks(level, deviations), "picks")).isEmpty():
+        merges.append(connected_components(picks).select("node", "component"))
+        level = _summed(
+            _at_both_ends(level, merges[-1]).select(
+                F.coalesce("own", "user_id").alias("user_id"),
+                F.coalesce("theirs", "peer").alias("peer"),
+                "messages",
+            )
+        )
 
-def _offers(followed: DataFrame) -> DataFrame:
-    """One row per user and label around them. A user's tie to themselves brings their own label.
+    members = users_of(links).withColumn("community", F.col("user_id"))
+    for merged in merges:
+        moved = salted_join(members, merged.toDF("community", "into"), "community", "left")
+        members = materialize(
+            moved.select("user_id", F.coalesce("into", "community").alias("community")), "members"
+        )
 
-    Pulls are whole millionths, so their sums do not depend on the order of addition.
-    """
-    pull = F.ceil(1e6 * F.try_divide("messages", F.sqrt("traffic")))
-    own_traffic = F.when(F.col("user_id") == F.col("peer"), F.col("traffic"))
-    return followed.groupBy(F.col("peer").alias("user_id"), "label").agg(
-        total(pull).alias("pull"),
-        total("messages").alias("messages"),
-        F.max(own_traffic).alias("own_traffic"),
+    inside = F.when(F.col("own") == F.col("theirs"), F.col("messages"))
+    counts = (
+        _at_both_ends(ties, members)
+        .groupBy("user_id")
+        .agg(total("messages").alias("messages"), total(inside).alias("messages_inside"))
+    )
+    sizes = members.groupBy("community").agg(F.count("*").alias("community_size"))
+    return (
+        salted_join(members, sizes, "community")
+        .join(counts, "user_id", "left")
+        .fillna(0, ["messages", "messages_inside"])
+        .withColumn("inside_share", F.try_divide("messages_inside", "messages"))
     )
 
 
-def _move(followed: DataFrame, step: int) -> DataFrame:
-    """Move users to the label with the greatest pull, if that beats the pull of their own.
+def _summed(ties: DataFrame) -> DataFrame:
+    """Store the ``messages`` per pair of nodes, both ways. Those inside a node tie it to itself."""
+    pairs = ties.groupBy("user_id", "peer").agg(F.sum("messages").alias("messages"))
+    return materialize(pairs, "ties")
 
-    If all moved at once, two correspondents would swap labels for ever. So a quarter of them wait
-    in each step, chosen by hashed coin tosses such that nobody waits twice in a row.
-    """
-    is_own = F.isnotnull("own_traffic")
-    own_label, own_pull = (F.max(F.when(is_own, F.col(name))) for name in ("label", "pull"))
-    tie_breaker = F.pmod(F.xxhash64("label"), 2**30) / 2**30
-    best_label = F.max_by("label", F.col("pull") + tie_breaker)
-    restless = F.max("pull") > own_pull
-    heads, heads_before = (F.xxhash64("user_id", F.lit(toss)) > 0 for toss in (step, step - 1))
-    waits = heads & ~heads_before
+
+def _picks(ties: DataFrame, deviations: float) -> DataFrame:
+    """Each node that can merge, and its closest peer: most messages for their traffic."""
+    all_traffic = ties.agg(F.sum("messages")).first()[0] or 1
+    traffic = ties.groupBy("user_id").agg(F.sum("messages").cast("double"))
+    expected = F.col("own") * F.col("theirs") / all_traffic
+    closeness = F.col("messages") / F.sqrt(expected)
     return (
-        _offers(followed)
+        between_users(_at_both_ends(ties, traffic))
+        .where(F.col("messages") > expected + deviations * F.sqrt(expected))
         .groupBy("user_id")
-        .agg(
-            F.when(restless & ~waits, best_label).otherwise(own_label).alias("label"),
-            F.max("own_traffic").alias("traffic"),
-            restless.cast("int").alias("restless"),
-        )
+        .agg(F.max(F.struct(closeness, "peer"))["peer"].alias("peer"))
     )
 
 
-def _count_inside(followed: DataFrame) -> DataFrame:
-    is_own = F.isnotnull("own_traffic")
-    return (
-        _offers(followed)
-        .groupBy("user_id")
-        .agg(
-            F.max(F.when(is_own, F.col("label"))).alias("label"),
-            total("messages").alias("messages"),
-            total(F.when(is_own, F.col("messages"))).alias("messages_inside"),
-        )
-    )
+def _at_both_ends(ties: DataFrame, per_node: DataFrame) -> DataFrame:
+    """Add the value of each tie's user in ``per_node`` as ``own``, and its peer's as ``theirs``."""
+    hubs = Salting.detect(ties, "user_id")
+    with_own = hubs.join(ties, per_node.toDF("user_id", "own"), "left")
+    at_peers = Salting("peer", hubs.hot_keys, hubs.parts)
+    return at_peers.join(with_own, per_node.toDF("peer", "theirs"), "left")

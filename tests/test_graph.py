@@ -147,3 +147,9 @@ def test_sample_users_mostly_write_inside_small_communities(spark, sample_dir):
     found = network.message_communities(spark, sample_dir).where("messages > 0").collect()
     assert np.mean([row.inside_share for row in found]) > 0.75
     assert np.median([row.community_size for row in found]) < 50
+
+
+def test_communities_of_the_large_sample_have_a_high_modularity(spark, large_dir):
+    found = network.message_communities(spark, large_dir).groupBy("community")
+    _, traffic, inside = np.array(found.sum("messages", "messages_inside").collect()).T
+    assert inside.sum() / traffic.sum() - ((traffic / traffic.sum()) ** 2).sum() >= 0.85
