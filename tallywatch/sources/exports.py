@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions.parsing import json_integer, json_string, parse_integer, parse_moment
 from tallywatch.sources.schemas import FEED_EVENT, LEGACY_RECEIVER, MESSAGE_EVENT, ddl
+from tallywatch.sources.unusual_json import plain_json
 
 # How a tab-separated export writes a missing value.
 NULL_MARKS = ("", r"\N")
@@ -63,7 +64,7 @@ def parse_message_lines(lines: DataFrame) -> DataFrame:
     as_variants = ddl(dict.fromkeys(MESSAGE_KEYS, "variant"))
     as_texts = f"record struct<{ddl(dict.fromkeys(MESSAGE_KEYS, 'string'))}>, corrupt string"
     readings = {
-        "typed": F.from_json("line", as_variants, STRICT_JSON),
+        "typed": F.from_json("plain", as_variants, STRICT_JSON),
         "in_object": F.from_json(_enclosed('{"record":', "}"), as_texts, STRICT_JSON),
         "in_array": F.json_array_length(_enclosed("[", "]")),
     }
@@ -87,11 +88,12 @@ def parse_message_lines(lines: DataFrame) -> DataFrame:
         "time": F.isnull("time"),
         "profile": _unreadable(raw, "os") | _unreadable(raw, "gender") | _unreadable(raw, "age"),
     }
-    return _validate(lines.withColumns(readings), fields, faults).drop(*readings)
+    plain = lines.withColumn("plain", plain_json(F.col("line"), MESSAGE_KEYS))
+    return _validate(plain.withColumns(readings), fields, faults).drop("plain", *readings)
 
 
 def _enclosed(before: str, after: str) -> Column:
-    return F.concat(F.lit(before), "line", F.lit(after))
+    return F.concat(F.lit(before), "plain", F.lit(after))
 
 
 def _unreadable(raw: Mapping[str, Column], name: str) -> Column:
