@@ -11,7 +11,8 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from tallywatch.plans import loads, schedule
+from tallywatch.plans import schedule
+from tallywatch.plans.warehouse import Warehouse, load_warehouse
 from tallywatch.queries.catalog import ready_made_queries
 from tallywatch.session import build_session
 from tallywatch.sources.schemas import FEED_ACTIONS, MESSAGE_ACTIONS
@@ -19,6 +20,7 @@ from tallywatch.sources.tables import Inputs
 from tallywatch.storage import Folder
 from tallywatch.streaming.alerts import FeedAlerts, ProfileAlerts
 from tallywatch.streaming.buckets import ClosedBuckets
+from tallywatch.streaming.expiry import ExpiringDailyMetrics
 from tallywatch.streaming.ingest import FeedExportIngest
 from tallywatch.streaming.job import stream_events, stream_lines
 from tallywatch.streaming.live_metrics import LiveAppMetrics, LiveApproxUsers, LiveDailyFeed
@@ -36,6 +38,7 @@ STREAMING_JOBS = {
         LiveDailyFeed,
         LiveAppMetrics,
         LiveApproxUsers,
+        ExpiringDailyMetrics,
         LiveNewUsers,
         LiveSliceReport,
         FeedExportIngest,
@@ -47,7 +50,9 @@ STREAM_READERS = {
     "messages": partial(stream_events, schema=MESSAGE_ACTIONS),
     "lines": stream_lines,
 }
-QUERY_OPTIONS = ("as_of", "now", "output", "channel", "statement")
+# A query that takes one of these must be given it: their defaults suit only the sample tables.
+REQUIRED_OPTIONS = ("as_of", "now", "day", "output")
+QUERY_OPTIONS = (*REQUIRED_OPTIONS, "channel", "statement")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -59,16 +64,16 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run(args: argparse.Namespace) -> None:
     spark = _session(args)
-    inputs = (loads.Warehouse if args.warehouse else Inputs)(spark, args.input)
+    inputs = (Warehouse if args.warehouse else Inputs)(spark, args.input)
     output, delay = Folder(spark, args.output), timedelta(seconds=args.retry_delay)
-    schedule.run_schedule(inputs, output, args.at, args.until, args.jobs, delay)
+    channels = schedule.Channels(args.report_channel, args.alert_channel)
+    schedule.run_schedule(inputs, output, args.at, args.until, args.jobs, delay, channels)
 
 
 def _load(args: argparse.Namespace) -> None:
     spark = _session(args)
-    tables = Inputs(spark, args.input).events
-    arrivals = (loads.arrived_between(events, args.since, args.until) for events in tables)
-    loads.load_warehouse(*arrivals, args.number, Folder(spark, args.output))
+    tables, output = Inputs(spark, args.input).events, Folder(spark, args.output)
+    load_warehouse(*tables, output, args.until, args.since, args.number)
 
 
 def _stream(args: argparse.Namespace) -> None:
@@ -76,12 +81,15 @@ def _stream(args: argparse.Namespace) -> None:
     needed = [name for name in inspect.signature(job_type.start).parameters if name != "self"]
     if missing := [f"--{name}" for name in needed if not getattr(args, name)]:
         raise SystemExit(f"{args.job} needs {' and '.join(missing)}")
+    options = {"channel": args.channel} if args.channel else {}
+    if options and not hasattr(job_type, "channel"):
+        raise SystemExit(f"{args.job} sends no messages, so it takes no --channel")
     spark = _session(args)
     streams = (
         STREAM_READERS[name](Folder(spark, getattr(args, name)), max_files=args.max_files)
         for name in needed
     )
-    job_type(Folder(spark, args.output), args.every).start(*streams).awaitTermination()
+    job_type(Folder(spark, args.output), args.every, **options).start(*streams).awaitTermination()
 
 
 def _query(args: argparse.Namespace) -> None:
@@ -89,8 +97,12 @@ def _query(args: argparse.Namespace) -> None:
     if query is None:
         raise SystemExit(f"no query named {args.name}; see `tallywatch list`")
     options = {name: getattr(args, name) for name in QUERY_OPTIONS if getattr(args, name)}
-    if unused := sorted(set(options) - set(inspect.signature(query).parameters)):
+    taken = set(inspect.signature(query).parameters)
+    if unused := sorted(set(options) - taken):
         raise SystemExit(f"{args.name} takes no {' or '.join(unused)}")
+    if missing := sorted(taken.intersection(REQUIRED_OPTIONS) - set(options)):
+        flags = (f"--{name.replace('_', '-')}" for name in missing)
+        raise SystemExit(f"{args.name} needs {' and '.join(flags)}")
     result = query(_session(args), args.input, **options)
     if args.save:
         result.write.parquet(args.save)
@@ -123,6 +135,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--at", required=True, help="run time, or the start of a span", **moment)
     run.add_argument("--until", help="end of the span, exclusive", **moment)
     run.add_argument("--jobs", nargs="+", choices=schedule.JOBS, default=list(schedule.JOBS))
+    run.add_argument("--report-channel", help="channel of the morning reports")
+    run.add_argument("--alert-channel", help="channel of the alerts")
     run.add_argument(
         "--retry-delay", type=float, default=schedule.RETRY_DELAY.total_seconds(), metavar="SECONDS"
     )
@@ -131,8 +145,8 @@ def _parser() -> argparse.ArgumentParser:
     load.set_defaults(command=_load)
     load.add_argument("--input", **tables)
     load.add_argument("--output", required=True, help="folder of the warehouse")
-    load.add_argument("--number", required=True, type=int, help="one more than the last load")
-    load.add_argument("--since", help="earliest arrival time to take", **moment)
+    load.add_argument("--number", type=int, help="refuse the load unless it has this number")
+    load.add_argument("--since", help="refuse it unless the load before it ended here", **moment)
     load.add_argument("--until", required=True, help="end of the arrival times to take", **moment)
 
     stream = commands.add_parser("stream", help="start or resume a streaming job")
@@ -143,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--lines", help="folder in which feed export files land")
     stream.add_argument("--output", required=True, help="folder of the job's tables and progress")
     stream.add_argument("--every", help="keep running, with a batch this often, e.g. '1 minute'")
+    stream.add_argument("--channel", help="channel of the messages that the job queues")
     stream.add_argument("--max-files", type=int, help="most files that one batch takes")
 
     query = commands.add_parser("query", help="run a ready-made query")
@@ -150,7 +165,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name")
     query.add_argument("--input", **tables)
     query.add_argument("--as-of", type=date.fromisoformat, metavar="DATE", help="run date")
-    query.add_argument("--now", help="time of the alert check", **moment)
+    query.add_argument("--day", type=date.fromisoformat, metavar="DATE", help="day of the schedule")
+    query.add_argument("--now", help="time of the alert check or the audit", **moment)
     query.add_argument("--output", help="folder of the tables that the query writes")
     query.add_argument("--channel", help="channel of the messages that the query queues")
     query.add_argument("--statement", help="SQL text, for run_statement")

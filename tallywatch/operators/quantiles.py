@@ -1,8 +1,10 @@
-"""An exact median for groups too large for one task."""
+"""Exact quantiles for groups too large for one task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import functools
+import operator
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,50 +15,66 @@ from tallywatch.storage import materialize
 def exact_median(
     rows: DataFrame, keys: Sequence[str], value: str, bin_width: int = 2**20
 ) -> DataFrame:
-    """The ``median`` of a non-null integer column per group: the mean of the middle two if even.
+    """The ``median`` of a non-null integer column per group: the mean of the middle two if even."""
+    return exact_quantiles(rows, keys, value, {"median": 0.5}, bin_width=bin_width)
 
-    The built-in median gathers a whole group in one task's memory. Here a histogram first shows
-    which bins hold the middle ranks, and only those bins are then counted value by value. A task
+
+def exact_quantiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    levels: Mapping[str, float],
+    copies: str | None = None,
+    bin_width: int = 2**20,
+) -> DataFrame:
+    """Per group, a column for each of the ``levels`` of a non-null integer, linearly interpolated.
+
+    A row stands for as many values as its column ``copies`` says, or else for one.
+
+    The built-in percentile gathers a whole group in one task's memory. Here a histogram first shows
+    which bins hold the wanted ranks, and only those bins are then counted value by value. A task
     sorts one row per bin of a group, or at most ``bin_width`` rows, whatever the group's size.
     """
     values = rows.where(F.isnotnull(value)).select(
         F.struct(*keys).alias("group"),
         F.call_function("div", F.col(value), F.lit(bin_width)).alias("bin"),
         F.col(value).alias("value"),
+        (F.col(copies) if copies else F.lit(1)).alias("count"),
     )
-    group = Window.partitionBy("group")
-    size = F.sum("count").over(group)
-    middle_bins = (
+    count, group = F.sum("count").alias("count"), Window.partitionBy("group")
+    positions = {name: level * (F.col("size") - 1) for name, level in levels.items()}
+    ranks = [bound(position) for position in positions.values() for bound in (F.floor, F.ceil)]
+    wanted_bins = (
         values.groupBy("group", "bin")
-        .count()
-        .withColumns(
-            {
-                "below": _count_below(group.orderBy("bin")),
-                "lower_rank": F.floor((size + 1) / 2),
-                "upper_rank": F.floor(size / 2) + 1,
-            }
-        )
-        .where(_holds("lower_rank") | _holds("upper_rank"))
+        .agg(count)
+        .withColumn("below", _count_below(group.orderBy("bin")))
+        .withColumn("size", F.sum("count").over(group))
+        .where(functools.reduce(operator.or_, map(_holds, ranks)))
         .drop("count")
     )
     ranked = (
-        values.join(materialize(middle_bins, "middle-bins"), ["group", "bin"])
-        .groupBy(*middle_bins.columns, "value")
-        .count()
+        values.join(materialize(wanted_bins, "wanted-bins"), ["group", "bin"])
+        .groupBy(*wanted_bins.columns, "value")
+        .agg(count)
         .withColumn(
             "below",
             F.col("below") + _count_below(Window.partitionBy("group", "bin").orderBy("value")),
         )
     )
-    lower, upper = (F.max(F.when(_holds(r), F.col("value"))) for r in ("lower_rank", "upper_rank"))
-    medians = ranked.groupBy("group").agg((lower / 2 + upper / 2).alias("median"))
-    return medians.select("group.*", "median")
+
+    def interpolated(position: Column) -> Column:
+        ends = (F.when(_holds(bound(position)), F.col("value")) for bound in (F.floor, F.ceil))
+        lower, upper = (F.max(end).cast("double") for end in ends)
+        return lower + (upper - lower) * F.max(position - F.floor(position))
+
+    quantiles = (interpolated(position).alias(name) for name, position in positions.items())
+    return ranked.groupBy("group").agg(*quantiles).select("group.*", *levels)
 
 
 def _count_below(order: Window) -> Column:
     return F.sum("count").over(order) - F.col("count")
 
 
-def _holds(rank: str) -> Column:
-    """The row stands for ``count`` values after ``below`` others, and ``rank`` is among them."""
-    return F.col(rank).between(F.col("below") + 1, F.col("below") + F.col("count"))
+def _holds(rank: Column) -> Column:
+    """The row stands for ``count`` values after ``below`` others, and one has ``rank``, from 0."""
+    return (rank >= F.col("below")) & (rank < F.col("below") + F.col("count"))

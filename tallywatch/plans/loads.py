@@ -8,9 +8,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from datetime import datetime
-from functools import cached_property
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +17,9 @@ from tallywatch.functions.numbers import totals
 from tallywatch.functions.times import moment, month_start, to_day
 from tallywatch.operators.acquisition import earliest_by_source, touch
 from tallywatch.operators.activity import USER_DAY, user_feed_activity
+from tallywatch.operators.sessions import IDLE_GAP, user_sessions
 from tallywatch.operators.sketches import daily_user_sketches
+from tallywatch.sinks.keyed import KeyedTable
 from tallywatch.sinks.tables import Table, VersionedTable
 from tallywatch.sources.schemas import (
     FEED_ACTIONS,
@@ -28,7 +28,6 @@ from tallywatch.sources.schemas import (
     PROFILE,
     PROFILE_FIELDS,
 )
-from tallywatch.sources.tables import Inputs
 from tallywatch.storage import Folder
 
 EVENT_SCHEMAS = {"feed_actions": FEED_ACTIONS, "message_actions": MESSAGE_ACTIONS}
@@ -99,12 +98,12 @@ def describe_store(store: Table) -> DataFrame:
     return days.join(loads, F.col("event_date").eqNullSafe(F.col("day"))).drop("day")
 
 
-def first_touch_table(output: Folder) -> VersionedTable:
+def first_touch_table(output: Folder) -> KeyedTable:
     """Each user's first touch, with the loads that brought the user and the final values."""
-    return VersionedTable((output / "first_touches").create(), FIRST_TOUCHES)
+    return KeyedTable((output / "first_touches").create(), FIRST_TOUCHES, ["user_id"])
 
 
-def merge_first_touches(table: VersionedTable, feed: DataFrame, load: int) -> None:
+def merge_first_touches(table: KeyedTable, feed: DataFrame, load: int) -> None:
     """Add a load's new users, and move those for whom it brings an earlier first touch.
 
     The load number is the last tie-breaker, so a repeat of the stored touch is not a change.
@@ -118,7 +117,8 @@ def merge_first_touches(table: VersionedTable, feed: DataFrame, load: int) -> No
     )
     first = F.min(touch("first_time", "changed_load"))
     table.update(
-        lambda stored: stored.drop("start_day")
+        lambda: table.before(load, arrivals.select("user_id"))
+        .drop("start_day")
         .unionByName(arrivals)
         .groupBy("user_id")
         .agg(
@@ -127,28 +127,29 @@ def merge_first_touches(table: VersionedTable, feed: DataFrame, load: int) -> No
             first["source"].alias("source"),
             F.min("inserted_load").alias("inserted_load"),
             first["changed_load"].alias("changed_load"),
-        ),
+        )
+        .where(F.col("changed_load") == load),
         load,
     )
 
 
-def sender_profile_table(output: Folder) -> VersionedTable:
+def sender_profile_table(output: Folder) -> KeyedTable:
     """Each profile that a user has sent with, when they used it, and the load that brought it."""
-    return VersionedTable((output / "sender_profiles").create(), SENDER_PROFILES)
+    return KeyedTable((output / "sender_profiles").create(), SENDER_PROFILES, ["user_id", *PROFILE])
 
 
-def merge_sender_profiles(table: VersionedTable, messages: DataFrame, load: int) -> None:
+def merge_sender_profiles(table: KeyedTable, messages: DataFrame, load: int) -> None:
     """Add a load's new sender profiles, and widen the time range of the known ones."""
     arrivals = messages.where(F.isnotnull("user_id")).select(
-        "user_id",
-        *PROFILE,
+        *table.key,
         F.col("time").alias("first_sent"),
         F.col("time").alias("last_sent"),
         F.lit(load).alias("inserted_load"),
     )
     table.update(
-        lambda stored: stored.unionByName(arrivals)
-        .groupBy("user_id", *PROFILE)
+        lambda: table.before(load, arrivals.select(*table.key))
+        .unionByName(arrivals)
+        .groupBy(*table.key)
         .agg(
             F.min("first_sent").alias("first_sent"),
             F.max("last_sent").alias("last_sent"),
@@ -190,40 +191,14 @@ def store_daily_sketches(feed: DataFrame, messages: DataFrame, output: Folder) -
     return table.read().drop("month")
 
 
-def load_warehouse(feed: DataFrame, messages: DataFrame, load: int, output: Folder) -> None:
-    """Apply one load to everything that a ``Warehouse`` offers the scheduled jobs."""
-    merge_first_touches(first_touch_table(output), feed, load)
-    merge_sender_profiles(sender_profile_table(output), messages, load)
-    load_events(event_store(output, "feed_actions"), feed, load)
-    load_events(event_store(output, "message_actions"), messages, load)
-
-
-@dataclass(frozen=True)
-class Warehouse(Inputs):
-    """Job inputs from the tables of ``load_warehouse``: no daily job reads more than its days."""
-
-    @cached_property
-    def feed(self) -> DataFrame:
-        return event_store(self._folder, "feed_actions").read().drop("load")
+def store_sessions(
+    feed: DataFrame, messages: DataFrame, output: Folder, gap: timedelta = IDLE_GAP
+) -> DataFrame:
+    """Store the sessions of all history and return them.
 
-    @cached_property
-    def messages(self) -> DataFrame:
-        return event_store(self._folder, "message_actions").read().drop("load")
-
-    @cached_property
-    def first_touches(self) -> DataFrame:
-        return first_touch_table(self._folder).read()
-
-    @cached_property
-    def sender_profiles(self) -> DataFrame:
-        return sender_profile_table(self._folder).read()
-
-    def location(self, table: str) -> str:
-        return (self._folder / table).path
-
-    @property
-    def _folder(self) -> Folder:
-        folder = Folder(self.spark, self.root)
-        if not all(map(folder.has, EVENT_SCHEMAS)):
-            raise FileNotFoundError(f"no event stores under {self.root}")
-        return folder
+    A late event can join or renumber sessions, so each call publishes a whole new version.
+    """
+    sessions = user_sessions(feed, messages, gap)
+    table = VersionedTable(output / "user_sessions", dict(sessions.dtypes))
+    table.update(lambda _: sessions, (table.version or 0) + 1)
+    return table.read()

@@ -14,15 +14,20 @@ from datetime import datetime, time, timedelta
 from time import sleep
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallywatch.functions.times import BUCKET_MINUTES, floor_moment
+from tallywatch.functions.times import BUCKET_MINUTES, day_offset, floor_moment
+from tallywatch.operators.anomaly import firing
+from tallywatch.operators.comparison import new_user_metric
 from tallywatch.plans.alerts import run_feed_alerts
 from tallywatch.plans.morning_reports import REPORT_TIME, run_app_report, run_feed_report
-from tallywatch.plans.slice_report import run_slice_report
+from tallywatch.plans.slice_report import daily_slice_report
 from tallywatch.session import side_by_side
+from tallywatch.sinks.figures import store_daily_figures, store_figures
 from tallywatch.sinks.outbox import read_outbox
+from tallywatch.sinks.report import append_report_once, ensure_report_table
 from tallywatch.sources.tables import Inputs
-from tallywatch.storage import Folder
+from tallywatch.storage import Folder, checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -31,30 +36,48 @@ RETRY_DELAY = timedelta(minutes=5)
 SLOT_WIDTH = timedelta(minutes=BUCKET_MINUTES)
 
 
+@dataclass(frozen=True)
+class Channels:
+    """Where the reports and the alerts go; None stands for the default channel."""
+
+    reports: str | None = None
+    alerts: str | None = None
+
+
 @dataclass(frozen=True)
 class Job:
     """``run`` gets the job's pending slots of one day. Without a ``daily_at`` every slot is due."""
 
-    run: Callable[[Inputs, Sequence[datetime], Folder], object]
+    run: Callable[[Inputs, Sequence[datetime], Folder, Channels], object]
     daily_at: time | None = None
 
 
-def _slice_report(inputs: Inputs, slots: Sequence[datetime], output: Folder) -> None:
-    as_of, profiles = slots[0].date(), inputs.sender_profiles
-    run_slice_report(inputs.feed, inputs.messages, as_of, output, profiles, skip_stored=True)
+def _slice_report(inputs: Inputs, slots: Sequence[datetime], output: Folder, _: Channels) -> None:
+    as_of = slots[0].date()
+    report = checkpoint(daily_slice_report(*inputs.events, as_of, inputs.sender_profiles))
+    append_report_once(report, ensure_report_table(output), f"run-{as_of}")
+    subject = F.concat_ws("=", "dimension", "dimension_value")
+    store_daily_figures(report.select(subject, "messages_sent"), "slice_report", slots[0], output)
 
 
-def _feed_report(inputs: Inputs, slots: Sequence[datetime], output: Folder) -> None:
-    run_feed_report(inputs.feed, slots[0].date(), output)
+def _feed_report(inputs: Inputs, slots: Sequence[datetime], output: Folder, to: Channels) -> None:
+    as_of = slots[0].date()
+    week = run_feed_report(inputs.feed, as_of, output, to.reports)
+    dau = week.where(F.col("day") == day_offset(as_of, 1)).select(F.lit("dau"), "dau")
+    store_daily_figures(dau, "feed_report", slots[0], output)
 
 
-def _app_report(inputs: Inputs, slots: Sequence[datetime], output: Folder) -> None:
-    as_of = slots[0].date()
-    run_app_report(inputs.feed, inputs.messages, as_of, output, first_touches=inputs.first_touches)
+def _app_report(inputs: Inputs, slots: Sequence[datetime], output: Folder, to: Channels) -> None:
+    as_of, prefix = slots[0].date(), new_user_metric("")
+    report = run_app_report(*inputs.events, as_of, output, to.reports, inputs.first_touches)
+    new_users = report.where(F.col("metric").startswith(prefix))
+    by_source = new_users.select(F.replace("metric", F.lit(prefix)), "value")
+    store_daily_figures(by_source, "app_report", slots[0], output)
 
 
-def _feed_alerts(inputs: Inputs, slots: Sequence[datetime], output: Folder) -> None:
-    run_feed_alerts(inputs.feed, slots, output)
+def _feed_alerts(inputs: Inputs, slots: Sequence[datetime], output: Folder, to: Channels) -> None:
+    alerts = firing(run_feed_alerts(inputs.feed, slots, output, channel=to.alerts))
+    store_figures(alerts.select("report_ts", "metric", "value"), "feed_alerts", slots[0], output)
 
 
 JOBS = {
@@ -72,6 +95,7 @@ class Run:
     job: str
     slots: tuple[datetime, ...]
     output: Folder
+    channels: Channels
 
     def unfinished(self) -> Run:
         done = [name.split("-") for name in self._records.names()]
@@ -79,7 +103,7 @@ class Run:
         return replace(self, slots=tuple(left))
 
     def execute(self, inputs: Inputs) -> None:
-        JOBS[self.job].run(inputs, self.slots, self.output)
+        JOBS[self.job].run(inputs, self.slots, self.output, self.channels)
         self._records.mark(f"{self.slots[0]:%H%M}-{self.slots[-1]:%H%M}")
 
     def __str__(self) -> str:
@@ -97,6 +121,7 @@ def run_schedule(
     end: datetime | None = None,
     jobs: Sequence[str] = tuple(JOBS),
     retry_delay: timedelta = RETRY_DELAY,
+    channels: Channels = Channels(),
 ) -> DataFrame:
     """Run the ``jobs`` due from ``start`` to just before ``end``, and return the outbox.
 
@@ -110,7 +135,7 @@ def run_schedule(
     if unknown := set(jobs) - set(JOBS):
         raise ValueError(f"unknown jobs {sorted(unknown)}; choose from {sorted(JOBS)}")
     inputs.check_events()
-    pending = (run.unfinished() for run in _due_runs(jobs, start, end, output))
+    pending = (run.unfinished() for run in _due_runs(jobs, start, end, output, channels))
     failures = _attempt([run for run in pending if run.slots], inputs)
     for _ in range(RETRIES):
         if failures:
@@ -140,13 +165,13 @@ def _attempt(runs: Collection[Run], inputs: Inputs) -> dict[Run, Exception]:
 
 
 def _due_runs(
-    jobs: Sequence[str], start: datetime, end: datetime | None, output: Folder
+    jobs: Sequence[str], start: datetime, end: datetime | None, output: Folder, channels: Channels
 ) -> Iterator[Run]:
     for _, of_day in itertools.groupby(_slots(start, end), datetime.date):
         slots = list(of_day)
         for name in jobs:
             if due := tuple(slot for slot in slots if JOBS[name].daily_at in (None, slot.time())):
-                yield Run(name, due, output)
+                yield Run(name, due, output, channels)
 
 
 def _slots(start: datetime, end: datetime | None) -> Iterator[datetime]:

@@ -74,18 +74,10 @@ def run_slice_report(
     as_of: date,
     output: Folder,
     profiles: DataFrame | None = None,
-    skip_stored: bool = False,
 ) -> DataFrame:
-    """Append yesterday's report to the table and return that day as stored.
-
-    With ``skip_stored``, slices that the table already holds are left out, so a retry is harmless.
-    """
+    """Append yesterday's report to the table and return that day as stored."""
     table = ensure_report_table(output)
-    report = daily_slice_report(feed, messages, as_of, profiles)
-    if skip_stored:
-        table.append_new(report, ["dimension", "dimension_value"])
-    else:
-        append_report(report, table)
+    append_report(daily_slice_report(feed, messages, as_of, profiles), table)
     return table.read_partitions(offset_days(as_of, [1]))
 
 

@@ -7,14 +7,16 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywatch.functions.times import midnight
-from tallywatch.operators import monitoring, polls, texts
+from tallywatch.operators import delivery, monitoring, polls, texts
 from tallywatch.operators.anomaly import FENCE_FACTOR, HISTORY_LENGTH, iqr_anomaly
 from tallywatch.operators.filters import DAY, filter_closed_buckets
 from tallywatch.operators.monitoring import SEGMENT_DIMENSIONS, feed_series
 from tallywatch.plans import alerts
 from tallywatch.plans.schedule import run_schedule
+from tallywatch.plans.warehouse import Warehouse, load_warehouse
 from tallywatch.queries import sql_parts as sql
-from tallywatch.queries.defaults import NOW, output_folder
+from tallywatch.queries.defaults import AUDIT_TIME, NOW, output_folder
+from tallywatch.sinks.figures import read_figures
 from tallywatch.sinks.outbox import write_outbox
 from tallywatch.sources.tables import Inputs
 from tallywatch.storage import checkpoint
@@ -122,6 +124,69 @@ def scheduled_reports_run(
     return run_schedule(inputs, folder, midnight(day), midnight(day + DAY), retry_delay=retry_delay)
 
 
+def warehouse_reports_run(
+    spark: SparkSession,
+    data_dir: str,
+    day: date = NOW.date(),
+    output: str | None = None,
+    retry_delay: timedelta = timedelta(seconds=1),
+) -> DataFrame:
+    """Bring a warehouse up to date, run one day's schedule from it, and return the key figures."""
+    events, folder = Inputs(spark, data_dir).events, output_folder(spark, output)
+    load_warehouse(*events, folder / "warehouse")
+    warehouse = Warehouse(spark, (folder / "warehouse").path)
+    run_schedule(warehouse, folder, midnight(day), midnight(day + DAY), retry_delay=retry_delay)
+    return read_figures(folder)
+
+
+WAREHOUSE_REPORTS_RUN_SQL = f"""
+WITH run AS (SELECT DATE '{NOW.date()}' AS today),
+daily(job, hour, day, subject, value) AS (
+    SELECT 'feed_report', 11, day, 'dau', dau FROM {sql.DAILY_FEED}
+    UNION ALL
+    SELECT 'app_report', 11, * FROM {sql.NEW_USERS} WHERE source IN ('ads', 'organic')
+    UNION ALL
+    SELECT 'slice_report', 23, event_date, dimension || '=' || dimension_value, messages_sent
+    FROM {sql.slice_report()}),
+verdicts AS (FROM {sql.judged(sql.feed_series("time >= (SELECT today - 1 FROM run)"))}),
+slots AS (SELECT today + to_minutes(15 * range) AS report_ts FROM run, range(96))
+SELECT job, today + to_hours(hour) AS report_ts, subject, value
+FROM daily JOIN run ON day = today - 1 WHERE value > 0
+UNION ALL
+SELECT 'feed_alerts', report_ts, metric, value::BIGINT FROM slots JOIN verdicts ON ts < report_ts
+QUALIFY ts = max(ts) OVER (PARTITION BY report_ts) AND is_alert = 1"""
+
+
+def outbox_delivery_audit(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = AUDIT_TIME,
+    grace: timedelta = delivery.GRACE,
+) -> DataFrame:
+    """Whether each queued message was delivered once, twice, not yet or never."""
+    inputs = Inputs(spark, data_dir)
+    return delivery.audit_deliveries(inputs.outbox_history, inputs.receipts, now, grace)
+
+
+OUTBOX_DELIVERY_AUDIT_SQL = f"""
+WITH entries AS (
+    SELECT struct_pack(channel, kind, report_ts, subject) AS message, count(*) AS entries
+    FROM outbox_history GROUP BY ALL),
+attempts AS (
+    SELECT struct_pack(channel, kind, report_ts, subject) AS message, count(*) AS attempts,
+           count(*) FILTER (outcome = 'delivered') AS successes,
+           min(delivered_at) FILTER (outcome = 'delivered') AS first_delivered_at
+    FROM (SELECT DISTINCT * EXCLUDE (receipt_id) FROM delivery_receipts) GROUP BY ALL)
+SELECT m.channel AS channel, m.kind AS kind, m.report_ts AS report_ts, m.subject AS subject,
+       coalesce(entries, 0) AS queued, coalesce(successes, 0) AS deliveries,
+       coalesce(attempts - successes, 0) AS failures, first_delivered_at,
+       CASE WHEN queued = 0 THEN 'unexpected' WHEN deliveries > 1 THEN 'duplicate'
+            WHEN deliveries = 1 THEN 'delivered'
+            WHEN report_ts > TIMESTAMP '{AUDIT_TIME}' - INTERVAL 30 MINUTE THEN 'pending'
+            ELSE 'lost' END AS status
+FROM (SELECT message AS m, * FROM entries FULL JOIN attempts USING (message))"""
+
+
 def alert_poll_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdicts of every past alert run, from only the rows that had arrived by then."""
     inputs = Inputs(spark, data_dir)

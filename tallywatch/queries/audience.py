@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywatch.operators import audience
+from tallywatch.operators import audience, sessions
+from tallywatch.plans.loads import store_sessions
 from tallywatch.queries import sql_parts as sql
+from tallywatch.queries.defaults import output_folder
 from tallywatch.sources.tables import Inputs
 
 _IDENTIFIED = f"""(
@@ -103,3 +107,45 @@ SELECT day, metric, row_number() OVER (w ORDER BY value DESC, user_id)::INT AS p
 FROM (SELECT {sql.DAY} AS day, metric, user_id, count(*) AS value
       FROM actions WHERE time IS NOT NULL AND user_id IS NOT NULL GROUP BY ALL)
 WINDOW w AS (PARTITION BY day, metric) QUALIFY position <= 10"""
+
+
+def user_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    gap: timedelta = sessions.IDLE_GAP,
+    output: str | None = None,
+) -> DataFrame:
+    """Store and return every user's sessions in the feed and the messenger."""
+    return store_sessions(*Inputs(spark, data_dir).events, output_folder(spark, output), gap)
+
+
+USER_SESSIONS_SQL = f"""
+WITH marked AS (
+    SELECT *, time - lag(time) OVER (PARTITION BY user_id ORDER BY time) AS pause
+    FROM {_IDENTIFIED}),
+numbered AS (
+    SELECT *, count(*) FILTER (pause IS NULL OR pause > INTERVAL 30 MINUTE)
+              OVER (PARTITION BY user_id ORDER BY time) AS number
+    FROM marked)
+SELECT user_id, number::INT AS session_no, min(time) AS started_at, max(time) AS ended_at,
+       count(*) AS events, {sql.VIEWS} AS views, {sql.LIKES} AS likes,
+       count(*) FILTER (NOT in_feed) AS messages_sent
+FROM numbered GROUP BY ALL"""
+
+
+def message_reply_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's messages were answered within a day, and how soon."""
+    return sessions.message_reply_times(Inputs(spark, data_dir).messages)
+
+
+MESSAGE_REPLY_TIMES_SQL = """
+WITH used AS (FROM message_actions WHERE user_id <> receiver_id AND time IS NOT NULL),
+waits AS (
+    SELECT m.time::DATE AS day,
+           if(r.time <= m.time + INTERVAL 24 HOUR, epoch_us(r.time) - epoch_us(m.time), NULL)
+           AS wait
+    FROM used m ASOF LEFT JOIN used r
+      ON m.user_id = r.receiver_id AND m.receiver_id = r.user_id AND m.time < r.time)
+SELECT day, count(*) AS messages, count(wait) AS answered, answered / messages AS reply_rate,
+       quantile_cont(wait / 1e6, 0.5) AS median_wait, quantile_cont(wait / 1e6, 0.9) AS p90_wait
+FROM waits GROUP BY day"""

@@ -10,7 +10,8 @@ from tallywatch.storage import Folder, scratch_folder
 
 RUN_DATE = date(2024, 1, 31)
 NOW = datetime(2024, 1, 30, 12, 37)
-# The arrival times at which history is cut into loads or stream batches.
+AUDIT_TIME = datetime(2024, 1, 31, 23)
+# The arrival times at which history is cut into loads.
 LOAD_CUTOFFS = (datetime(2024, 1, 17), datetime(2024, 1, 30))
 # Detectors learn from the tickets before this day.
 TRAINING_CUTOFF = date(2024, 1, 20)

@@ -13,7 +13,8 @@ from tallywatch.plans import ingest, loads
 from tallywatch.queries import sql_parts as sql
 from tallywatch.queries.defaults import LOAD_CUTOFFS, output_folder
 from tallywatch.session import side_by_side
-from tallywatch.sinks.tables import Table, VersionedTable
+from tallywatch.sinks.keyed import KeyedTable
+from tallywatch.sinks.tables import Table
 from tallywatch.sources.tables import Inputs
 
 
@@ -142,7 +143,7 @@ FROM feed_actions WHERE time IS NOT NULL GROUP BY ALL"""
 
 def _apply_loads(
     apply: Callable[..., None],
-    table: Table | VersionedTable,
+    table: Table | KeyedTable,
     events: DataFrame,
     cutoffs: Sequence[datetime],
 ) -> None:

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywatch.operators import comparison, metrics, texts
+from tallywatch.operators import comparison, metrics, significance, texts
 from tallywatch.operators.acquisition import first_touch
 from tallywatch.operators.filters import KPI_OFFSETS, NEW_USER_OFFSETS
 from tallywatch.plans import morning_reports as reports
@@ -237,3 +237,33 @@ days AS (
 SELECT dimension, dimension_value, metric, v[1] AS value,
        {sql.pct("v[1]", "v[2]")} AS pct_vs_week, {sql.pct("v[1]", "v[3]")} AS pct_vs_month
 FROM days"""
+
+
+def kpi_change_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's weekly and monthly KPI changes, tested against the variation between users."""
+    return significance.kpi_change_significance(*Inputs(spark, data_dir).events)
+
+
+KPI_CHANGE_SIGNIFICANCE_SQL = f"""
+WITH users AS (
+    SELECT {sql.DAY} AS day, user_id, bool_or(in_feed)::INT AS dau, {sql.VIEWS} AS views,
+           {sql.LIKES} AS likes, count(*) FILTER (NOT in_feed) AS messages
+    FROM {sql.BOTH_TABLES} WHERE user_id IS NOT NULL AND time IS NOT NULL GROUP BY ALL),
+days AS (
+    SELECT day, sum(u.dau) AS dau, sum(u.views) AS views, sum(u.likes) AS likes,
+           sum(u.likes) / nullif(sum(u.views), 0) AS ctr, sum(u.messages) AS messages
+    FROM users u GROUP BY day HAVING sum(u.dau) > 0 AND sum(u.messages) > 0),
+with_ctr AS (
+    SELECT u.*, (u.likes - d.ctr * u.views) / d.views AS ctr FROM users u JOIN days d USING (day)),
+figures AS {sql.long("days", "day", _KPIS)},
+terms AS {sql.long("with_ctr", "day, user_id", _KPIS)},
+changes AS (
+    SELECT a.day, b.day AS base_day, metric, a.value - b.value AS change
+    FROM figures a JOIN figures b USING (metric) WHERE a.day - b.day IN (7, 28)),
+differences AS (
+    SELECT c.*, user_id, sum(if(t.day = c.day, value, -value)) AS difference
+    FROM changes c JOIN terms t USING (metric) WHERE t.day IN (c.day, c.base_day) GROUP BY ALL)
+SELECT day, base_day, metric, change,
+       if(change IS NULL, NULL, sqrt(sum(difference ** 2))) AS std_error,
+       abs(change) > 1.96 * std_error + 1e-9 AS significant
+FROM differences GROUP BY day, base_day, metric, change"""

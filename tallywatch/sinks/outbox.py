@@ -12,18 +12,13 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions.times import month_start
 from tallywatch.sinks.tables import Table
+from tallywatch.sources.schemas import MESSAGE_KEY
 from tallywatch.storage import Folder
 
 REPORT_CHANNEL = "reports"
 ALERT_CHANNEL = "alerts"
 ALERT_KINDS = ("alert", "outage")
 
-MESSAGE_KEY = {
-    "channel": "string",
-    "kind": "string",
-    "report_ts": "timestamp_ntz",
-    "subject": "string",
-}
 OUTBOX = {**MESSAGE_KEY, "text": "string", "month": "date", "write_id": "string"}
 FEED_CHARTS = {
     "metric": "string",

@@ -6,17 +6,21 @@ A table has one writer at a time, unless all writers only replace partitions of
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Container, Iterable, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallywatch.sources.schemas import Schema, ddl
 from tallywatch.storage import Folder, cached
 
 STEP_MARK = "_step_"
 VERSION_MARK = "_version_"
+SCHEMA_FILE = "_common_metadata"
 SMALL_WRITE_TASKS = 32
 
 
@@ -43,17 +47,22 @@ class Table:
         self.folder.create()
         return self
 
+    def store_schema(self) -> None:
+        """Leave Parquet's summary file, so that any reader can open the table while empty."""
+        if not self.folder.has(SCHEMA_FILE):
+            summary, empty = pa.BufferOutputStream(), no_rows(self.folder.spark, self.schema)
+            pq.write_metadata(to_arrow_schema(empty.schema), summary)
+            self.folder.write("_unfinished_schema", summary.getvalue().to_pybytes())
+            (self.folder / "_unfinished_schema").move_to(self.folder / SCHEMA_FILE)
+
     def read(self) -> DataFrame:
         return self._read(self.folder, self.folder)
 
     def read_partitions(self, values: Iterable) -> DataFrame:
         """Read chosen values of the first partition column, without listing the files of others."""
-        stored = {self._partition_name(value) for value in values if self.has_partition(value)}
+        stored = set(map(self._partition_name, values)).intersection(self.folder.names())
         return self._read(self.folder, *(self.folder / name for name in sorted(stored)))
 
-    def has_partition(self, value: object) -> bool:
-        return self.folder.has(self._partition_name(value))
-
     def partitions_of(self, rows: DataFrame) -> list:
         """The values of the first partition column that occur in ``rows``."""
         return [row[0] for row in rows.select(self.partition_by[0]).distinct().collect()]
@@ -154,17 +163,21 @@ class Table:
 class BatchLog(Table):
     """A table that grows by numbered batches. Writing a batch again replaces it."""
 
-    def __init__(self, folder: Folder, schema: Schema, bulky: bool = False) -> None:
-        super().__init__(folder.create(), {**schema, "batch": "bigint"}, ["batch"], bulky)
+    def __init__(
+        self, folder: Folder, schema: Schema, bulky: bool = False, within: Sequence[str] = ()
+    ) -> None:
+        super().__init__(folder.create(), {**schema, "batch": "bigint"}, ["batch", *within], bulky)
+
+    def has_rows(self, *partition: object) -> bool:
+        """Whether a batch, or a partition ``within`` it, has any. It takes no Spark job to tell."""
+        names = (f"{name}={value}" for name, value in zip(self.partition_by, partition))
+        return self.folder.has("/".join(names))
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store ``rows`` as one batch, and return them as stored."""
         self.replace_partitions(rows.withColumn("batch", F.lit(batch)))
         return self.read_partitions([batch])
 
-    def before(self, batch: int) -> DataFrame:
-        return self.read().where(F.col("batch") < batch)
-
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """All rows go to the same partition, so a shuffle would not save a bulky log any files."""
         return rows if self.bulky else rows.repartition("batch")
@@ -184,10 +197,18 @@ class VersionedTable:
     slots: int = 3
 
     def read(self) -> DataFrame:
-        version, slot = self._current()
-        if version is None:
+        return self.read_versions([self.version])
+
+    def read_versions(self, versions: Container[int | None]) -> DataFrame:
+        """The rows of those ``versions`` that still have their slot."""
+        paths = [self._slot(slot).path for version, slot in self._complete() if version in versions]
+        if not paths:
             return no_rows(self.folder.spark, self.schema)
-        return self.folder.spark.read.schema(ddl(self.schema)).parquet(self._slot(slot).path)
+        return self.folder.spark.read.schema(ddl(self.schema)).parquet(*paths)
+
+    @property
+    def version(self) -> int | None:
+        return self._current()[0]
 
     def has_version(self, version: int) -> bool:
         """Whether ``version`` or a later one has been published."""
@@ -213,13 +234,14 @@ class VersionedTable:
 
     def _current(self) -> tuple[int | None, int]:
         """The newest complete version and its slot."""
-        complete = (
-            (int(name.removeprefix(VERSION_MARK)), slot)
-            for slot in range(self.slots)
-            for name in self._slot(slot).names()
-            if name.startswith(VERSION_MARK)
-        )
-        return max(complete, default=(None, -1))
+        return max(self._complete(), default=(None, -1))
+
+    def _complete(self) -> list[tuple[int, int]]:
+        marks = (path.split("/")[-2:] for path in self.folder.find(f"slot_*/{VERSION_MARK}*"))
+        return [
+            (int(mark.removeprefix(VERSION_MARK)), int(slot.removeprefix("slot_")))
+            for slot, mark in marks
+        ]
 
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:

@@ -59,6 +59,21 @@ INCIDENT_LABELS: Schema = {
     "note": "string",
 }
 
+# What names a message in the outbox and in its delivery receipts.
+MESSAGE_KEY: Schema = {
+    "channel": "string",
+    "kind": "string",
+    "report_ts": "timestamp_ntz",
+    "subject": "string",
+}
+OUTBOX_HISTORY: Schema = {"entry_id": "bigint", **MESSAGE_KEY, "text": "string"}
+DELIVERY_RECEIPTS: Schema = {
+    "receipt_id": "bigint",
+    **MESSAGE_KEY,
+    "delivered_at": "timestamp_ntz",
+    "outcome": "string",
+}
+
 
 class SchemaMismatch(ValueError):
     """An input lacks a declared column or holds it with another type."""

@@ -69,6 +69,14 @@ class Inputs:
     def tickets(self) -> DataFrame:
         return self._scan("incident_labels", schemas.INCIDENT_LABELS)
 
+    @cached_property
+    def outbox_history(self) -> DataFrame:
+        return self._scan("outbox_history", schemas.OUTBOX_HISTORY)
+
+    @cached_property
+    def receipts(self) -> DataFrame:
+        return self._scan("delivery_receipts", schemas.DELIVERY_RECEIPTS)
+
     @cached_property
     def first_touches(self) -> DataFrame | None:
         """Stored first touches, if there are any; without them the jobs scan the whole feed."""

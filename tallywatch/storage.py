@@ -40,9 +40,19 @@ class Folder:
         entries = self._file_system.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def find(self, pattern: str) -> list[str]:
+        """The paths below the folder that match a glob ``pattern``."""
+        entries = self._file_system.globStatus((self / pattern)._hadoop_path) or ()
+        return [entry.getPath().toString() for entry in entries]
+
     def mark(self, name: str) -> None:
         """Leave an empty file as a lasting record that the step ``name`` is done."""
-        self._file_system.create((self / name)._hadoop_path, True).close()
+        self.write(name, b"")
+
+    def write(self, name: str, content: bytes) -> None:
+        stream = self._file_system.create((self / name)._hadoop_path, True)
+        with contextlib.closing(stream):
+            stream.write(content)
 
     def has(self, name: str) -> bool:
         return (self / name).exists()

@@ -47,7 +47,6 @@ class SeriesWatch(StreamingJob):
     """
 
     series_key: ClassVar[Schema]
-    stored_columns: ClassVar[Schema]
 
     a: float = FENCE_FACTOR
     n: int = HISTORY_LENGTH
@@ -56,8 +55,8 @@ class SeriesWatch(StreamingJob):
     def read(self) -> DataFrame:
         return self._verdicts.read().drop("batch")
 
-    def _judge(self, points: DataFrame, batch: int) -> DataFrame | None:
-        """The verdicts on a batch's ``points``, or None if it closed no bucket."""
+    def _judge(self, points: DataFrame, batch: int) -> DataFrame:
+        """The verdicts on a batch's ``points``."""
         keys = list(self.series_key)
         recent = VersionedTable(self.folder / "recent", {**self.series_key, **POINT, **BATCH})
 
@@ -69,15 +68,11 @@ class SeriesWatch(StreamingJob):
         if recent.has_version(batch):
             drain(points)
         recent.update(extend, batch)
-        series, is_new = recent.read(), F.col("batch") == batch
-        if series.where(is_new).isEmpty():
-            return None
-        return iqr_anomaly(series, self.a, self.n, keys).where(is_new)
+        return iqr_anomaly(recent.read(), self.a, self.n, keys).where(F.col("batch") == batch)
 
     @property
     def _verdicts(self) -> BatchLog:
-        schema = {**self.series_key, **POINT, **self.stored_columns}
-        return BatchLog(self.folder / "verdicts", schema)
+        raise NotImplementedError
 
 
 @dataclass(frozen=True)
@@ -87,7 +82,6 @@ class FeedAlerts(SeriesWatch):
     name = "feed_alerts"
     reads = ("user_id", "time", "action", "arrived_at")
     series_key = {"metric": "string"}
-    stored_columns = {**FENCES, "deviation": "double", "is_alert": "int"}
 
     channel: str | None = None
 
@@ -96,13 +90,16 @@ class FeedAlerts(SeriesWatch):
 
     def _store(self, users: DataFrame, batch: int) -> None:
         points = metrics_long(closed_bucket_metrics(users), ["ts"], FEED_METRICS)
-        if (verdicts := self._judge(points, batch)) is None:
-            return
-        # Dated like the scheduled check of the same bucket, so running both sends one message.
-        stored = self._verdicts.write(verdicts, batch).withColumn(
-            "report_ts", F.col("ts") + duration(minutes=BUCKET_MINUTES)
-        )
-        write_outbox(alert_messages(stored), self.output, self.channel)
+        stored = self._verdicts.write(self._judge(points, batch), batch)
+        if self._verdicts.has_rows(batch, 1):
+            # Dated like the scheduled check of the same bucket, so running both sends one message.
+            dated = stored.withColumn("report_ts", F.col("ts") + duration(minutes=BUCKET_MINUTES))
+            write_outbox(alert_messages(dated), self.output, self.channel)
+
+    @property
+    def _verdicts(self) -> BatchLog:
+        schema = {**self.series_key, **POINT, **FENCES, "deviation": "double", "is_alert": "int"}
+        return BatchLog(self.folder / "verdicts", schema, within=["is_alert"])
 
 
 @dataclass(frozen=True)
@@ -112,7 +109,6 @@ class ProfileAlerts(SeriesWatch):
     name = "profile_alerts"
     reads = ("user_id", "time", "action", "arrived_at", *PROFILE_FIELDS)
     series_key = PROFILE_FIELDS
-    stored_columns = FENCES
 
     def start(self, feed: DataFrame) -> StreamingQuery:
         points = (
@@ -123,5 +119,9 @@ class ProfileAlerts(SeriesWatch):
         return self._each_batch(points.drop("closes_at"), self._store)
 
     def _store(self, points: DataFrame, batch: int) -> None:
-        if (verdicts := self._judge(points, batch)) is not None:
-            self._verdicts.write(firing(verdicts), batch)
+        self._verdicts.write(firing(self._judge(points, batch)), batch)
+
+    @property
+    def _verdicts(self) -> BatchLog:
+        schema = {**self.series_key, **POINT, **FENCES}
+        return BatchLog(self.folder / "verdicts", schema, bulky=True)

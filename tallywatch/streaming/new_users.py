@@ -11,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tallywatch.functions.numbers import totals
 from tallywatch.functions.times import to_day
 from tallywatch.operators.acquisition import COHORT, identified, touch
-from tallywatch.operators.series import latest_row
-from tallywatch.sinks.tables import BatchLog, VersionedTable
-from tallywatch.streaming.job import StreamingJob
+from tallywatch.sinks.keyed import KeyedTable
+from tallywatch.sinks.tables import VersionedTable
+from tallywatch.streaming.job import StreamingJob, drain
 from tallywatch.streaming.live_metrics import first_seen_now, with_batch_time
 
 COUNTS = {"start_day": "date", "source": "string", "new_users": "bigint"}
@@ -25,7 +25,7 @@ class LiveNewUsers(StreamingJob):
     """Keeps every user counted exactly once, under their first touch so far.
 
     The state holds each user's first touch. A batch emits only the users for whom it set or
-    changed that, and logs where it placed them. The log tells which count a moved user leaves.
+    changed that, and stores where it placed them, which tells the count that a moved user leaves.
     """
 
     name = "live_new_users"
@@ -49,10 +49,11 @@ class LiveNewUsers(StreamingJob):
         return self._counts.read()
 
     def _store(self, placements: DataFrame, batch: int) -> None:
-        log = BatchLog(self.folder / "placements", PLACEMENTS, bulky=True)
-        joined = log.write(placements, batch)
-        earlier = log.before(batch).join(joined.where("moved"), "user_id", "left_semi")
-        left = latest_row(earlier, "batch", ["user_id"])
+        known = KeyedTable(self.folder / "placements", PLACEMENTS, ["user_id"])
+        if known.has_version(batch):
+            drain(placements)
+        joined = known.update(lambda: placements, batch)
+        left = known.before(batch, joined.where("moved").select("user_id"))
         changes = joined.select(*COHORT, F.lit(1).alias("new_users")).unionByName(
             left.select(*COHORT, F.lit(-1).alias("new_users"))
         )

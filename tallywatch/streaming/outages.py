@@ -67,7 +67,7 @@ class OutageWatch(StreamingJob):
         sightings = VersionedTable(self.folder / "sightings", SIGHTINGS)
         sightings.update(lambda stored: self._advance(stored, marked), batch)
         notices = self._notices.write(_newly_silent(sightings.read()), batch)
-        if self._notices.has_partition(batch):
+        if self._notices.has_rows(batch):
             write_outbox(outage_messages(notices), self.output, self.channel)
 
     def _advance(self, stored: DataFrame, marked: DataFrame) -> DataFrame:

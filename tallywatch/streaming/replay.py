@@ -2,33 +2,46 @@
 
 from __future__ import annotations
 
+import functools
+import math
 from collections.abc import Iterator, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.times import moment
-from tallywatch.session import SHUFFLE_PARTITIONS, overridden, partitions_for
+from tallywatch.session import ROWS_PER_PARTITION, SHUFFLE_PARTITIONS, overridden, partitions_for
 from tallywatch.sinks.tables import no_rows
 from tallywatch.sources.schemas import Schema
 from tallywatch.storage import Folder
 from tallywatch.streaming.job import StreamingJob, stream_events
 
 DELIVERY = "delivery"
+LEAST_BATCHES = 3
+SAMPLED_PER_BATCH = 1000
 # Whether a stream runs an extra batch to emit what the last one's watermark closed.
 FLUSH_SETTING = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 def replay(
-    job: StreamingJob, tables: Sequence[DataFrame], cutoffs: Sequence[datetime]
+    job: StreamingJob,
+    tables: Sequence[DataFrame],
+    cutoffs: Sequence[datetime] | None = None,
+    batch_rows: int | None = None,
 ) -> DataFrame:
-    """Run ``job`` over event tables, in batches cut at the arrival times ``cutoffs``.
+    """Run ``job`` over event tables in order of arrival, and return the job's table.
 
-    Returns the job's table. A replay that was stopped continues where it was when called again.
-    The job's state gets as many partitions as the size of the history calls for.
+    Batches are cut at the arrival times ``cutoffs``, or else by ``arrival_cuts``. A watermark moves
+    only between batches, so ``batch_rows`` also bounds the state of a job that closes buckets. By
+    default it is a million rows for each partition of that state.
+
+    A replay that was stopped continues where it was when called again. The job's state gets as many
+    partitions as the size of the history calls for.
     """
     partitions = partitions_for(*tables)
+    if cutoffs is None:
+        cutoffs = arrival_cuts(tables, batch_rows or partitions * ROWS_PER_PARTITION)
     inboxes = [_inbox(job, position) for position in range(len(tables))]
     streams = []
     for events, inbox in zip(tables, inboxes):
@@ -43,6 +56,20 @@ def replay(
     return job.read()
 
 
+def arrival_cuts(tables: Sequence[DataFrame], batch_rows: int) -> list[datetime]:
+    """Arrival times that cut the tables into at least three equal batches of about ``batch_rows``.
+
+    They are quantiles of a sample. Rows that arrived at the same moment stay together.
+    """
+    arrivals = functools.reduce(DataFrame.union, (rows.select("arrived_at") for rows in tables))
+    rows = arrivals.count()
+    batches = max(math.ceil(rows / batch_rows), LEAST_BATCHES)
+    sample = arrivals.sample(min(SAMPLED_PER_BATCH * batches / max(rows, 1), 1.0), seed=0)
+    levels = [number / batches for number in range(1, batches)]
+    cuts = sample.agg(F.percentile_approx("arrived_at", levels, 50 * batches)).first()[0]
+    return sorted(set(cuts or ()))
+
+
 def landing_after_replay(job: StreamingJob, position: int = 0) -> Folder:
     """Where the files of the job's input must land for it to go on live from the replayed state."""
     return _inbox(job, position) / "landing"
@@ -76,11 +103,20 @@ def _stage(events: DataFrame, schema: Schema, cutoffs: Sequence[datetime], inbox
         # The stop may have come just before the flush, and only a new file starts another batch.
         no_rows(inbox.spark, schema).write.mode("append").parquet((inbox / "landing").path)
         return
-    number = sum(((F.col("arrived_at") >= moment(c)).cast("int") for c in cutoffs), F.lit(1))
-    numbered = events.select(*schema, number.alias(DELIVERY))
+    numbered = events.select(*schema, _batch_number(cutoffs).alias(DELIVERY))
     numbered.write.partitionBy(DELIVERY).mode("overwrite").parquet((inbox / "waiting").path)
     inbox.mark("_staged")
 
 
+def _batch_number(cutoffs: Sequence[datetime], first: int = 1) -> Column:
+    """A binary search for a row's place among the ascending ``cutoffs``."""
+    if not cutoffs:
+        return F.lit(first)
+    middle = len(cutoffs) // 2
+    earlier = _batch_number(cutoffs[:middle], first)
+    later = _batch_number(cutoffs[middle + 1 :], first + middle + 1)
+    return F.when(F.col("arrived_at") < moment(cutoffs[middle]), earlier).otherwise(later)
+
+
 def _inbox(job: StreamingJob, position: int) -> Folder:
     return job.folder / f"replay/input_{position}"

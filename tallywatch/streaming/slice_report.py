@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,9 @@ from tallywatch.operators.activity import (
 )
 from tallywatch.operators.slices import sum_slices
 from tallywatch.operators.tallies import TALLIES, app_tallies
-from tallywatch.sinks.report import report_table
-from tallywatch.sinks.tables import BatchLog
+from tallywatch.sinks.keyed import KeyedTable
+from tallywatch.sinks.report import ensure_report_table, report_table
+from tallywatch.sinks.tables import VersionedTable
 from tallywatch.sources.schemas import (
     COUNTERS,
     FEED_COUNTERS,
@@ -39,7 +41,10 @@ SUMMARIES = {
     **PROFILE_FIELDS,
     **dict.fromkeys(("feed_rows", *FEED_COUNTERS, "messages"), "bigint"),
 }
-NEW_PROFILES = {"user_id": "bigint", **PROFILE_FIELDS}
+PAIRS = {"user_id": "bigint", "receiver_id": "bigint", "event_date": "date"}
+USER_DAY = ["user_id", "event_date"]
+USER_DAYS = {"user_id": "bigint", "event_date": "date", **dict.fromkeys(MESSAGE_COUNTERS, "bigint")}
+PROFILES = {"user_id": "bigint", **PROFILE_FIELDS}
 
 
 @dataclass(frozen=True)
@@ -48,8 +53,11 @@ class LiveSliceReport(StreamingJob):
 
     Views and likes simply add up. Messenger counters do not: they hold distinct counts, a user's
     first message of a day brings in what they had received, and a new profile takes on all their
-    earlier days. So the job logs a summary of every batch, and for the users a batch affects it
-    adds their contribution with the batch and subtracts their contribution without it.
+    earlier days. So the job keeps each day's pairs and per-user counters, and for the users a batch
+    affects it adds their contribution with the batch and subtracts their contribution without it.
+
+    A batch opens only the days it touches. Only when a known sender shows a further profile are the
+    per-user counters of the other days read too.
     """
 
     name = "live_slice_report"
@@ -65,61 +73,52 @@ class LiveSliceReport(StreamingJob):
         return report_table(self.folder).read()
 
     def _store(self, events: DataFrame, batch: int) -> None:
-        summaries = BatchLog(self.folder / "summaries", SUMMARIES, bulky=True)
-        profiles = BatchLog(self.folder / "profiles", NEW_PROFILES, bulky=True)
+        latest = VersionedTable(self.folder / "summary", SUMMARIES)
         counters = (*totals(["feed_rows", *FEED_COUNTERS]), total("message_rows").alias("messages"))
-        summary = summaries.write(events.groupBy(*PAIR_DAY, *PROFILE).agg(*counters), batch)
-        in_batch = pair_ends(summary).select("user_id").distinct()
-        old_profiles = profiles.before(batch).join(in_batch, "user_id", "left_semi")
-        unseen = user_profiles(summary).subtract(old_profiles.drop("batch"))
-        new_profiles = profiles.write(unseen, batch)
+        latest.update(lambda _: events.groupBy(*PAIR_DAY, *PROFILE).agg(*counters), batch)
+        summary = latest.read()
 
         dated = summary.where(F.isnotnull("event_date"))
         feed_side = dated.where(F.col("feed_rows") > 0).select(*PROFILE_DAY, *FEED_COUNTERS)
-        affected, known = _affected(dated, new_profiles), old_profiles.unionByName(new_profiles)
-        message_side = _messenger_changes(summaries.read(), known, affected, batch)
-        report_table(self.folder).merge(
+        message_side = self._messenger_changes(summary.where(F.col("messages") > 0), batch)
+        ensure_report_table(self.folder).merge(
             sum_slices(feed_side, message_side),
             lambda rows: rows.groupBy(*SLICE_KEY).agg(*totals(COUNTERS)),
             f"batch-{batch}",
         )
 
-
-def _affected(summary: DataFrame, new_profiles: DataFrame) -> DataFrame:
-    """The ``(user, day)`` pairs whose contribution may change. A null day stands for all days."""
-    touched = pair_ends(summary).select("user_id", "event_date")
-    both = touched.unionByName(new_profiles.select("user_id"), allowMissingColumns=True)
-    return both.distinct().toDF("user", "day")
-
-
-def _messenger_changes(
-    summaries: DataFrame, profiles: DataFrame, affected: DataFrame, batch: int
-) -> DataFrame:
-    """Signed contributions per profile and day: with the batch, and negated, without it."""
-    same_user = F.col("user_id") == F.col("user")
-    on_day = F.isnull("day") | (F.col("day") == F.col("event_date"))
-    is_earlier = F.col("batch") < batch
-    end = ["user_id", "event_date", "sent", "other"]
-    correspondents = (
-        pair_ends(summaries.where(F.isnotnull("event_date")))
-        .join(affected, same_user & on_day, "left_semi")
-        # Reusing the join's partitioning would keep a hub's correspondents in one task, and would
-        # stop adaptive execution from splitting the join itself.
-        .repartition(*end)
-        .groupBy(*end)
-        .agg(
-            F.sum("messages").alias("after"),
-            F.sum(F.when(is_earlier, F.col("messages"))).alias("before"),
-        )
-        .unpivot(end, None, "state", "messages")
-        .where(F.isnotnull("messages"))
-    )
-    is_after = F.col("state") == "after"
-    sign = F.when(is_after, 1).otherwise(-1)
+    def _messenger_changes(self, sent: DataFrame, batch: int) -> DataFrame:
+        """Signed contributions per profile and day: with the batch, and negated, without it."""
+        user_days = KeyedTable(self.folder / "user_days", USER_DAYS, USER_DAY, "event_date")
+        dated = sent.where(F.isnotnull("event_date"))
+        days = [row[0] for row in dated.select("event_date").distinct().collect()]
+        before = user_days.before(batch, pair_ends(dated).select(*USER_DAY), days)
+        summed = before.unionByName(self._increments(dated, days, batch)).groupBy(*USER_DAY)
+        after = user_days.update(lambda: summed.agg(*totals(MESSAGE_COUNTERS)), batch)
+
+        profiles = KeyedTable(self.folder / "profiles", PROFILES, list(PROFILES))
+        known = profiles.before(batch, pair_ends(sent).select("user_id"))
+        new = profiles.update(lambda: user_profiles(sent).subtract(known), batch)
+        changes = _under(after, known.union(new)).union(_under(before, known, sign=-1))
+        further = new.join(known, "user_id", "left_semi")
+        if further.isEmpty():
+            return changes
+        all_days = user_days.before(batch, new.select("user_id"))
+        return changes.union(_under(all_days.join(after, USER_DAY, "left_anti"), new))
+
+    def _increments(self, sent: DataFrame, days: list[date], batch: int) -> DataFrame:
+        """What a batch adds to each user's day: all its messages, and its new correspondents."""
+        pairs = KeyedTable(self.folder / "pairs", PAIRS, PAIR_DAY, "event_date")
+        in_batch = sent.select(*PAIR_DAY)
+        new = pairs.update(lambda: in_batch.subtract(pairs.before(batch, in_batch, days)), batch)
+        messages = pair_ends(sent.select(*PAIR_DAY, "messages")).drop("other")
+        return count_correspondence(messages.unionByName(pair_ends(new), allowMissingColumns=True))
+
+
+def _under(user_days: DataFrame, profiles: DataFrame, sign: int = 1) -> DataFrame:
+    """The counters of the days on which users sent anything, under each of their ``profiles``."""
     return (
-        count_correspondence(correspondents, "state")
-        .where(F.col("messages_sent") > 0)
+        user_days.where(F.col("messages_sent") > 0)
         .join(profiles, "user_id")
-        .where(is_after | is_earlier)
         .select(*PROFILE_DAY, *((sign * F.col(name)).alias(name) for name in MESSAGE_COUNTERS))
     )

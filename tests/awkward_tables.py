@@ -30,6 +30,8 @@ ODD_FIELDS = [
 ODD_JSON_VALUES = [
     *("null", "true", '"7"', '""', "7.0", "7e0", "-0", "07", "NaN", "[7]", '{"a":1,"a":2}'),
     *("2147483648", str(-(2**63)), str(2**63), '"2024-02-30 00:00:00"', r'"\u00e9\t"', "'x'"),
+    *('{"b":{"a":1,"a":2}}', '{"b":{"a":1,"a":2},"c":1}', "[[1,]]", "[{]}", r'"[\"{"', "[NaN]"),
+    *("1" * 1200, "0." + "1" * 1200, f'"{"x" * 1200}"', "[" * 1100 + "]" * 1100),
 ]
 
 
@@ -43,6 +45,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "slice_report_history": _history(pick),
         "job_runs": _job_runs(pick),
         "incident_labels": _tickets(pick),
+        "outbox_history": [_queued(pick) | {"entry_id": number} for number in range(60)],
+        "delivery_receipts": [_receipt(pick) | {"receipt_id": number} for number in range(150)],
     }
 
 
@@ -139,3 +143,21 @@ def _tickets(pick: random.Random) -> list[dict]:
         end = None if minutes is None else start + timedelta(minutes=minutes)
         tickets.append({"ticket_id": number, "started_at": start, "ended_at": end})
     return tickets
+
+
+def _queued(pick: random.Random) -> dict:
+    end_of_grace = datetime(2024, 1, 31, 22, 30)
+    return {
+        "channel": pick.choice(["alerts", "Alerts", "", None]),
+        "kind": pick.choice(["alert", None]),
+        "report_ts": pick.choice([end_of_grace, end_of_grace + timedelta.resolution, None]),
+        "subject": pick.choice(["views", None]),
+        "text": pick.choice(["high", None]),
+    }
+
+
+def _receipt(pick: random.Random) -> dict:
+    return _queued(pick) | {
+        "delivered_at": datetime(2024, 1, 31, 22, pick.choice([29, 31])),
+        "outcome": pick.choice(["delivered", "delivered", "failed", "Delivered", None]),
+    }

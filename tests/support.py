@@ -27,6 +27,8 @@ TABLES = {
     "slice_report_history": schemas.SLICE_REPORT_HISTORY,
     "job_runs": schemas.JOB_RUNS,
     "incident_labels": schemas.INCIDENT_LABELS,
+    "outbox_history": schemas.OUTBOX_HISTORY,
+    "delivery_receipts": schemas.DELIVERY_RECEIPTS,
 }
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -132,6 +134,13 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def scan_metric(rows: DataFrame, name: str) -> int:
+    """Compute rows that need no shuffle, and return what their one scan measured."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply(name).value()
+
+
 def files_under(folder: str) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 

@@ -6,7 +6,7 @@ from tallywatch import cli
 from tallywatch.queries import reports
 from tallywatch.sinks.outbox import read_outbox
 from tallywatch.streaming.live_metrics import LiveDailyFeed
-from tests.support import assert_rows, at, day, event, feed_of
+from tests.support import assert_rows, at, day, event, feed_of, messages_of
 
 
 @pytest.fixture
@@ -18,13 +18,30 @@ def run(spark):
 def test_a_load_and_then_the_jobs_of_one_slot(run, awkward_dir, output):
     store = (output / "warehouse").path
     run(f"load --input {awkward_dir} --output {store} --number 1 --until 2024-01-31T11:00")
-    run(f"run --input {store} --warehouse --output {output.path} --at 2024-01-31T11:04")
+    slot = f"--output {output.path} --at 2024-01-31T11:04"
+    run(f"run --input {store} --warehouse {slot} --report-channel team")
     assert_rows(
-        read_outbox(output).where("channel = 'reports'").select("kind", "report_ts"),
+        read_outbox(output).where("channel = 'team'").select("kind", "report_ts"),
         [(kind, at("01-31 11:00")) for kind in ("feed_summary", "app_summary", "new_users")],
     )
 
 
+@pytest.mark.parametrize(
+    "command",
+    [
+        "run --input {0} --jobs feed_alerts --at 2024-01-30T07:20 --alert-channel pager",
+        "stream feed_alerts --feed {0}/feed_actions.parquet --channel pager",
+    ],
+)
+def test_alerts_go_to_the_given_channel(spark, run, tmp_path, output, command):
+    steady = [event(1, f"01-30 0{hour}:00") for hour in range(9)]
+    feed = feed_of(spark, [*steady, event(1, "01-30 07:00")])
+    feed.write.parquet(f"{tmp_path}/feed_actions.parquet")
+    messages_of(spark).write.parquet(f"{tmp_path}/message_actions.parquet")
+    run(f"{command.format(tmp_path)} --output {output.path}")
+    assert_rows(read_outbox(output).select("channel", "subject"), [("pager", "views")])
+
+
 def test_a_query_with_its_own_run_date(spark, run, awkward_dir, output):
     locations = f"--input {awkward_dir} --save {output.path}"
     run(f"query kpi_period_comparison --as-of 2024-01-25 {locations}")
@@ -52,6 +69,8 @@ def test_every_listed_query_is_described(run, capsys):
         ("query typo --input x", "no query named typo"),
         ("query first_touch --input x --now 2024-01-30T12:00", "takes no now"),
         ("stream live_app_metrics --feed x --output y", "needs --messages"),
+        ("stream live_new_users --feed x --output y --channel z", "takes no --channel"),
+        ("query weekly_feed_report --input x", "needs --as-of and --output"),
     ],
 )
 def test_mistakes_are_explained(run, command, complaint):

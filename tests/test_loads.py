@@ -1,15 +1,28 @@
+import pyarrow.parquet as pq
 import pytest
 
-from tallywatch.operators.filters import filter_day
+from tallywatch.operators.filters import filter_closed_buckets, filter_day
 from tallywatch.plans import loads
 from tallywatch.plans.morning_reports import daily_app_report
 from tallywatch.plans.slice_report import daily_slice_report
+from tallywatch.plans.warehouse import Warehouse, load_warehouse
 from tallywatch.queries import loads as queries
 from tallywatch.queries.defaults import LOAD_CUTOFFS
 from tallywatch.sinks.tables import Table, VersionedTable
 from tallywatch.sources.tables import Inputs
 from tallywatch.storage import Folder
-from tests.support import RUN_DATE, assert_matches_sql, assert_rows, plan_of, stopped_after
+from tests.support import (
+    RUN_DATE,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    event,
+    feed_of,
+    files_under,
+    messages_of,
+    scan_metric,
+    stopped_after,
+)
 
 
 @pytest.mark.parametrize(
@@ -33,10 +46,9 @@ def test_starting_over_after_a_stop_counts_nothing_twice(
 @pytest.fixture(scope="module")
 def warehouse(spark, awkward_dir, tmp_path_factory):
     folder = Folder(spark, str(tmp_path_factory.mktemp("warehouse")))
-    tables = (loads.split_loads(rows, LOAD_CUTOFFS) for rows in Inputs(spark, awkward_dir).events)
-    for (number, feed), (_, messages) in zip(*tables):
-        loads.load_warehouse(feed, messages, number, folder)
-    return loads.Warehouse(spark, folder.path)
+    for until in (*LOAD_CUTOFFS, LOAD_CUTOFFS[0], None, None):
+        load_warehouse(*Inputs(spark, awkward_dir).events, folder, until)
+    return Warehouse(spark, folder.path)
 
 
 def test_the_stores_hold_exactly_the_input_rows(spark, awkward_dir, warehouse):
@@ -56,11 +68,39 @@ def test_reports_from_the_warehouse_equal_those_from_all_history(spark, awkward_
     )
 
 
-def test_a_daily_job_opens_only_its_day(warehouse):
-    partition_filters = plan_of(filter_day(warehouse.feed, RUN_DATE)).split("PartitionFilters")[1]
-    assert ">= 2024-01-30" in partition_filters.split("PushedFilters")[0]
+def test_a_daily_job_opens_one_day_and_an_alert_check_two(spark, sample_dir, output):
+    loads.load_events(loads.event_store(output, "feed_actions"), Inputs(spark, sample_dir).feed, 1)
+    feed = loads.event_store(output, "feed_actions").read()
+    yesterday = filter_day(feed, RUN_DATE)
+    assert scan_metric(yesterday, "numOutputRows") == yesterday.count()
+    assert scan_metric(filter_closed_buckets(feed, at("01-30 12:37")), "numPartitions") == 2
+
+
+def test_a_load_writes_only_the_users_that_it_changes(spark, output):
+    table = loads.first_touch_table(output)
+    loads.merge_first_touches(table, feed_of(spark, [event(n, "01-10") for n in range(500)]), 1)
+    stored = files_under(output.path)
+    moved_and_new = [event(n, "01-09") for n in range(495, 505)]
+    loads.merge_first_touches(table, feed_of(spark, [*moved_and_new, event(1, "01-10")]), 2)
+    assert sum(pq.read_metadata(file).num_rows for file in files_under(output.path) - stored) == 10
+    assert_rows(table.read().groupBy("changed_load").count(), [(1, 495), (2, 10)])
+
+
+def test_loads_that_would_skip_or_repeat_rows_are_refused(spark, output):
+    events = feed_of(spark, [event(n, f"01-{n}") for n in range(10, 20)]), messages_of(spark)
+    load_warehouse(*events, output, at("01-12"), number=1)
+    for mismatch in ({"number": 1}, {"number": 3}, {"since": at("01-11")}, {"since": at("01-13")}):
+        with pytest.raises(ValueError, match="neither repeats a load nor follows load 1"):
+            load_warehouse(*events, output, at("01-15"), **mismatch)
+    with stopped_after(Table, "replace_partitions"):
+        load_warehouse(*events, output, at("01-15"), at("01-12"), number=2)
+    with pytest.raises(ValueError, match="repeat it first"):
+        load_warehouse(*events, output, at("01-18"))
+    load_warehouse(*events, output, at("01-15"))
+    warehouse = Warehouse(spark, output.path)
+    assert warehouse.feed.count() == warehouse.first_touches.count() == 5
 
 
 def test_a_folder_without_stores_is_no_warehouse(spark, output):
     with pytest.raises(FileNotFoundError):
-        loads.Warehouse(spark, output.path).feed.count()
+        Warehouse(spark, output.path).feed.count()

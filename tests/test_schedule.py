@@ -6,9 +6,12 @@ import pytest
 from tallywatch.plans import schedule
 from tallywatch.plans.schedule import Job, run_schedule
 from tallywatch.plans.slice_report import daily_slice_report
-from tallywatch.queries.alerts import scheduled_reports_run
+from tallywatch.queries import reports
+from tallywatch.queries.alerts import alert_text, scheduled_reports_run, warehouse_reports_run
 from tallywatch.queries.sql_parts import feed_series, judged
-from tallywatch.sinks.report import ensure_report_table
+from tallywatch.sinks.figures import read_figures
+from tallywatch.sinks.outbox import alert_chart_table, feed_chart_table, read_outbox
+from tallywatch.sinks.report import ensure_report_table, import_report_history
 from tallywatch.sinks.tables import Table
 from tallywatch.sources.schemas import SchemaMismatch
 from tallywatch.sources.tables import Inputs
@@ -35,14 +38,44 @@ def test_a_days_outbox_holds_what_each_slot_would_have_sent(spark, request, tabl
     assert_rows(ensure_report_table(output).read(), report)
 
 
-def test_runs_that_were_cut_off_after_writing_repeat_nothing(spark, awkward_dir, output):
+@pytest.mark.parametrize("write", ["replace_partitions", "merge"])
+def test_cut_off_runs_repeat_nothing_and_keep_older_rows(spark, awkward_dir, output, write):
     inputs, jobs = Inputs(spark, awkward_dir), ["feed_report", "slice_report"]
-    with stopped_after(Table, "append"):
-        run_schedule(inputs, output, at("01-30"), at("01-31"), jobs, AT_ONCE)
-    outbox = run_schedule(inputs, output, at("01-30"), at("01-31"), jobs, AT_ONCE)
-    assert [row.kind for row in outbox.collect()] == ["feed_summary"]
-    report = daily_slice_report(*inputs.events, day("01-30"))
-    assert_rows(ensure_report_table(output).read(), report)
+    assert not inputs.report_history.where("event_date = '2024-01-30'").isEmpty()
+    import_report_history(inputs.report_history, output)
+    arguments = inputs, output, at("01-31"), at("02-01"), jobs, AT_ONCE
+    with stopped_after(Table, write), mock.patch.object(schedule, "RETRIES", 0):
+        run_schedule(*arguments)
+    assert [row.kind for row in run_schedule(*arguments).collect()] == ["feed_summary"]
+    report = daily_slice_report(*inputs.events, day("01-31"))
+    assert_rows(ensure_report_table(output).read(), report.union(inputs.report_history))
+
+
+def test_the_warehouse_gives_the_same_messages_charts_and_report(spark, awkward_dir, output):
+    direct, stored = output / "direct", output / "stored"
+    scheduled_reports_run(spark, awkward_dir, output=direct.path)
+    for _ in range(2):
+        figures = warehouse_reports_run(spark, awkward_dir, output=stored.path)
+    assert_rows(figures, read_figures(direct))
+    assert_rows(read_outbox(stored), read_outbox(direct))
+    for table in (ensure_report_table, feed_chart_table, alert_chart_table):
+        assert_rows(table(stored).read(), table(direct).read())
+
+
+@pytest.mark.parametrize(
+    "query, kind",
+    [
+        (reports.feed_summary_text, "feed_summary"),
+        (reports.app_summary_text, "app_summary"),
+        (reports.new_users_text, "new_users"),
+        (alert_text, "alert"),
+    ],
+)
+def test_a_message_query_queues_the_text_that_it_returns(spark, sample_dir, output, query, kind):
+    returned = [row[-1] for row in query(spark, sample_dir, output=output.path).collect()]
+    queued = read_outbox(output).collect()
+    assert returned and {row.kind for row in queued} == {kind}
+    assert all(sum(text in row.text for row in queued) == 1 for text in returned)
 
 
 def test_retries_isolation_and_resumption(spark, empty_dir, output):

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from tallywatch.session import overridden
 from tallywatch.sinks.database import SETTINGS_PREFIX, ReportDatabase
+from tallywatch.sinks.keyed import COMPACT_EVERY, KeyedTable
 from tallywatch.sinks.outbox import read_outbox, write_outbox
+from tallywatch.sinks.report import append_report, ensure_report_table
 from tallywatch.sinks.tables import Table, VersionedTable
+from tallywatch.sources.schemas import SLICE_REPORT
 from tallywatch.sources.tables import Inputs
 from tallywatch.storage import materialize, scratch_folder
 from tests.support import assert_rows, at, files_under, frame, stopped_after
@@ -62,6 +65,31 @@ def test_a_failed_update_leaves_the_previous_version(spark, output):
     assert len(output.names()) == table.slots
 
 
+@pytest.mark.parametrize("partition_by", [None, "part"])
+def test_a_keyed_table_opens_no_more_files_as_updates_go_on(spark, output, partition_by):
+    table, current, opened = KeyedTable(output, SCHEMA, ["key", "part"], partition_by), {}, []
+    for version in range(2 * COMPACT_EVERY + 4):
+        key = (None, "a", "b")[version % 3], version // 5
+        change = frame(spark, [(key[0], version, key[1])], SCHEMA)
+        for _ in range(2):
+            table.update(lambda: change, version)
+        before = table.before(version, change.select("key", "part"))
+        opened.append(len(before.inputFiles()))
+        if version % COMPACT_EVERY < 2:
+            assert_rows(before, [current[key]] if key in current else [])
+        current[key] = key[0], version, key[1]
+    assert_rows(table.read(), current.values())
+    assert max(opened) <= COMPACT_EVERY + 1
+
+
+def test_any_reader_can_open_the_report_table_before_its_first_row(spark, awkward_dir, output):
+    table, history = ensure_report_table(output), Inputs(spark, awkward_dir).report_history
+    empty = spark.read.parquet(table.folder.path)
+    assert empty.dtypes == list(SLICE_REPORT.items()) and empty.isEmpty()
+    append_report(history, table)
+    assert_rows(spark.read.parquet(table.folder.path).select(*SLICE_REPORT), history)
+
+
 def test_the_outbox_addresses_messages_and_queues_each_once(spark, output):
     rows = [("alert", at("01-30"), "views", "high"), ("new_users", at("01-30"), "daily", "three")]
     for channel in (None, "", "on call", "on call"):

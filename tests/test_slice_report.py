@@ -6,7 +6,7 @@ from tallywatch.operators.filters import filter_day
 from tallywatch.operators.quality import slice_report_audit
 from tallywatch.plans import slice_report
 from tallywatch.plans.slice_report import daily_slice_report, run_slice_report
-from tallywatch.sinks.report import import_report_history
+from tallywatch.sinks.report import append_report_once, ensure_report_table, import_report_history
 from tallywatch.sinks.tables import Table
 from tallywatch.sources.schemas import PROFILE
 from tallywatch.sources.tables import Inputs
@@ -102,9 +102,11 @@ def test_dimensions_balance_without_null_profiles(inputs):
     assert {row.status for row in audit.collect()} == {"ok", "missing"}
 
 
-def test_a_second_load_appends_unless_told_to_skip(worked, output):
-    run_slice_report(*worked, RUN_DATE, output)
-    assert_rows(run_slice_report(*worked, RUN_DATE, output, skip_stored=True), WORKED_REPORT)
+def test_a_second_load_appends_unless_it_repeats_a_named_run(worked, output):
+    table = ensure_report_table(output)
+    for _ in range(2):
+        append_report_once(daily_slice_report(*worked, RUN_DATE), table, "nightly")
+    assert_rows(table.read(), WORKED_REPORT)
     assert_rows(run_slice_report(*worked, RUN_DATE, output), WORKED_REPORT * 2)
 
 

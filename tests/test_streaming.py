@@ -1,24 +1,38 @@
+import contextlib
 from datetime import timedelta
 from unittest import mock
 
 import pytest
 
+from tallywatch.plans.slice_report import report_days
 from tallywatch.queries import streams
 from tallywatch.session import DEFAULT_SETTINGS, overridden
+from tallywatch.sinks.keyed import KeyedTable
 from tallywatch.sinks.outbox import read_outbox
 from tallywatch.sinks.tables import Table, VersionedTable
 from tallywatch.sources.schemas import FEED_ACTIONS
 from tallywatch.sources.tables import Inputs
 from tallywatch.streaming.alerts import FeedAlerts, ProfileAlerts
 from tallywatch.streaming.buckets import ClosedBuckets, stream_bucket_metrics
+from tallywatch.streaming.expiry import ExpiringDailyMetrics
 from tallywatch.streaming.ingest import FeedExportIngest
 from tallywatch.streaming.job import stream_events, stream_lines
-from tallywatch.streaming.live_metrics import LiveAppMetrics, LiveDailyFeed
+from tallywatch.streaming.live_metrics import LiveAppMetrics, LiveApproxUsers, LiveDailyFeed
 from tallywatch.streaming.new_users import LiveNewUsers
 from tallywatch.streaming.outages import OutageWatch
 from tallywatch.streaming.replay import deliver_in_turn, landing_after_replay, replay
 from tallywatch.streaming.slice_report import LiveSliceReport
-from tests.support import assert_matches_sql, assert_rows, at, day, event, feed_of, stopped_after
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    day,
+    event,
+    feed_of,
+    message,
+    messages_of,
+    stopped_after,
+)
 
 # Both cuts fall inside a bucket, so its rows are split over two batches.
 CUTOFFS = (at("01-19 11:07"), at("01-29 12:00:30"))
@@ -32,6 +46,24 @@ def deliver(job, rows, landing=None):
     return job.read()
 
 
+@contextlib.contextmanager
+def recorded(owner, method, measure=lambda result: result):
+    """Collect ``measure`` of everything that a method returns within the block."""
+    original, results = getattr(owner, method), []
+
+    def recording(*args):
+        result = original(*args)
+        results.append(measure(result))
+        return result
+
+    with mock.patch.object(owner, method, recording):
+        yield results
+
+
+def state_rows(queries):
+    return [report.stateOperators[0].numRowsTotal for q in queries for report in q.recentProgress]
+
+
 @pytest.mark.parametrize(
     "job_type, tables, statement, stop",
     [
@@ -41,6 +73,7 @@ def deliver(job, rows, landing=None):
         (OutageWatch, 1, streams.STREAM_OUTAGE_WATCH_SQL, (Table, "append_new")),
         (LiveDailyFeed, 1, streams.STREAM_DAILY_FEED_METRICS_SQL, (Table, "replace_partitions")),
         (LiveAppMetrics, 2, streams.STREAM_APP_METRICS_SQL, (Table, "merge")),
+        (ExpiringDailyMetrics, 2, streams.LIVE_STATE_EXPIRY_SQL, (Table, "merge")),
         (LiveNewUsers, 1, streams.STREAM_NEW_USERS_SQL, (VersionedTable, "update")),
         (LiveSliceReport, 2, streams.STREAM_SLICE_REPORT_SQL, (Table, "merge")),
     ],
@@ -61,6 +94,43 @@ def test_a_job_stopped_inside_a_batch_resumes_exactly(
         assert_rows(outbox.select("subject", "report_ts"), alerts)
     if job_type is OutageWatch:
         assert_rows(outbox.select("report_ts"), result.select("ts"))
+    if job_type is ExpiringDailyMetrics:
+        for name, rows in zip(("feed_actions", "message_actions"), events):
+            kept = job.late_rows().where(f"table_name = '{name}'").select(*rows.columns)
+            assert_rows(kept, rows.where("date(arrived_at) >= date(time) + 2"))
+
+
+def test_approximate_users_resume_as_if_never_stopped(spark, awkward_dir, output):
+    job, feed = LiveApproxUsers(output), [Inputs(spark, awkward_dir).feed]
+    with stopped_after(Table, "merge", calls=2):
+        replay(job, feed, CUTOFFS)
+    assert_rows(replay(job, feed, CUTOFFS), replay(LiveApproxUsers(output / "whole"), feed, ()))
+
+
+@pytest.mark.parametrize(
+    "job_type, tables, open_rows", [(ClosedBuckets, 1, 10), (ExpiringDailyMetrics, 2, 20)]
+)
+def test_a_replay_of_any_dates_keeps_its_state_within_the_row_budget(
+    spark, output, job_type, tables, open_rows
+):
+    rows = [event(user, at("06-01") + timedelta(days=n)) for n in range(40) for user in range(10)]
+    events = feed_of(spark, rows), messages_of(spark)
+    with recorded(job_type, "start") as queries:
+        assert replay(job_type(output), events[:tables], batch_rows=100).count() >= 39
+    assert len(queries) == 4 and max(state_rows(queries)) <= 110 + open_rows
+    assert state_rows(queries)[-1] == open_rows
+
+
+def test_the_live_report_opens_no_more_files_as_batches_go_on(spark, output):
+    times = [at("01-30 10:00") + timedelta(minutes=n) for n in range(6)]
+    sent = [message(n % 3, n % 2, time, age=20 + n // 5) for n, time in enumerate(times)]
+    events = feed_of(spark, [event(1, time) for time in times]), messages_of(spark, sent)
+    with (
+        mock.patch("tallywatch.sinks.keyed.COMPACT_EVERY", 2),
+        recorded(KeyedTable, "before", lambda rows: len(rows.inputFiles())) as opened,
+    ):
+        assert_rows(replay(LiveSliceReport(output), events, times[1:]), report_days(*events))
+    assert max(opened) <= 2
 
 
 def test_a_replay_stopped_just_before_its_last_buckets_close_emits_them(spark, awkward_dir, output):
