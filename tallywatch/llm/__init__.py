@@ -1,9 +1,9 @@
 """Operators that prepare a text corpus for training language models.
 
-They take documents as a DataFrame with an integer ``doc_id`` and a ``text``. Unless an operator says
-otherwise, it returns one row per input row, an empty table gives an empty result, a null text counts
-as an empty one, and a result column replaces an input column of the same name. Texts are always
-processed whole, so a task needs memory in proportion to the longest one.
+They take documents as a DataFrame with an integer ``doc_id`` and a ``text``. Unless an operator
+says otherwise, it returns one row per input row, an empty table gives an empty result, a null text
+counts as an empty one, and a result column replaces an input column of the same name. Texts are
+always processed whole, so a task needs memory in proportion to the longest one.
 
 Nothing else in the library depends on this package.
 """

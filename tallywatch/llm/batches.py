@@ -100,7 +100,7 @@ class Words:
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
-    """A hash of every ``width`` consecutive hashes. Each step doubles the words that are covered."""
+    """A hash of every ``width`` consecutive hashes. Each step doubles the words covered."""
     covered = 1
     while covered < width:
         step = min(covered, width - covered)

@@ -3,8 +3,8 @@
 A corpus has about as many windows as words, and a Spark row for each would be several times larger
 than the texts. So a block reduces its windows to sorted distinct keys and shuffles them as a few
 compressed arrays. The arrays are merged by key range, and each block gets back the merged values of
-just its own keys. Nothing is collected or broadcast, and a key that is in every text still adds only
-one entry to each array.
+just its own keys. Nothing is collected or broadcast, and a key that is in every text still adds
+only one entry to each array.
 """
 
 from __future__ import annotations
@@ -95,11 +95,11 @@ class Tally:
 
 @dataclass(frozen=True)
 class Merge:
-    """Combines the tallies of all blocks, whose keys start with a word spread evenly below ``span``.
+    """Combines the tallies of all blocks, whose first key words lie evenly below ``span``.
 
-    Block numbers and key ranges are written with ``levels`` digits in base ``fan_in``. At each level
-    an entry moves to the block whose number has the next digit of its key range. One level does for
-    a few gigabytes; more keep the arrays long however many blocks there are.
+    Block numbers and key ranges are written with ``levels`` digits in base ``fan_in``. At each
+    level an entry moves to the block whose number has the next digit of its key range. One level
+    does for a few gigabytes; more keep the arrays long however many blocks there are.
     """
 
     fan_in: int

@@ -1,4 +1,4 @@
-"""Gradient-boosted trees for a yes-or-no target (Friedman, 2001), small enough to ship with tasks."""
+"""Gradient-boosted trees for a yes-or-no target (Friedman, 2001)."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ import numpy as np
 from tallywatch.llm.fitting import sigmoid
 
 BINS = 32
+LEARNING_RATE = 0.4
 
 
 @dataclass(frozen=True)
@@ -24,14 +25,15 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.4
+        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5
     ) -> BoostedTrees:
         """Each tree takes a Newton step on the logistic loss of those before it."""
         width = rows.shape[1]
         edges = [_edges(column) for column in rows.T]
         bins = np.column_stack([np.searchsorted(*pair) for pair in zip(edges, rows.T)])
         cells = bins + np.arange(width) * BINS
-        model = cls(np.zeros((trees, depth), int), np.zeros((trees, depth)), np.zeros((trees, 2**depth)))
+        levels = trees, depth
+        model = cls(np.zeros(levels, int), np.zeros(levels), np.zeros((trees, 2**depth)))
         margins = np.zeros(len(rows))
         for tree in range(trees):
             chances = sigmoid(margins)
@@ -39,10 +41,11 @@ class BoostedTrees:
             leaf = np.zeros(len(rows), int)
             for level in range(depth):
                 feature, last_bin = _best_question(cells, leaf, 2**level, slopes, curves)
-                model.features[tree, level], model.cuts[tree, level] = feature, edges[feature][last_bin]
+                model.features[tree, level] = feature
+                model.cuts[tree, level] = edges[feature][last_bin]
                 leaf += (bins[:, feature] > last_bin) << level
             slope, curve = (np.bincount(leaf, values, 2**depth) for values in (slopes, curves))
-            model.leaves[tree] = rate * slope / (curve + 1)
+            model.leaves[tree] = LEARNING_RATE * slope / (curve + 1)
             margins += model.leaves[tree, leaf]
         return model
 

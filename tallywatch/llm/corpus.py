@@ -21,7 +21,7 @@ class Corpus:
 
     @property
     def toxicity_labels(self) -> DataFrame:
-        """``doc_id`` and ``grade`` of some of the documents, from the column ``toxic`` of labels."""
+        """``doc_id`` and ``grade`` of some documents, from the column ``toxic`` of labels."""
         return self._scan("labels").select("doc_id", "toxic").toDF("doc_id", "grade")
 
     @property

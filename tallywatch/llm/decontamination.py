@@ -40,7 +40,8 @@ def find_contamination(
 
     A passage is ``window`` consecutive words of an item, or a shorter item whole; punctuation and
     the case of A to Z are ignored. Returns ``doc_id``, ``n_words``, ``n_hit`` (words inside any
-    passage), ``spans`` (their ranges, in words from 0, the end excluded) and the sorted ``item_ids``.
+    passage), ``spans`` (their ranges, in words from 0, the end excluded) and the sorted
+    ``item_ids``.
 
     Texts without words match nothing. An item without an id marks words but is not listed. Repeated
     items count once, and repeated documents each get the same result. ``gram`` and
@@ -96,8 +97,8 @@ def _occurrences(
     fits = size.passages <= broadcast_bytes
     known = passages.select("passage").distinct()
     found = store(lookup(_extend(hits), known, "passage", "document", fits), "occurrences")
-    once_each = found.select("document", "passage").distinct()
-    return found, lookup(once_each, passages.select("passage", "item_id"), "passage", "document", fits)
+    held, items = found.select("document", "passage"), passages.select("passage", "item_id")
+    return found, lookup(held.distinct(), items, "passage", "document", fits)
 
 
 def _words() -> Column:
@@ -176,8 +177,10 @@ def _winnow(words: Column, reach: int, gram: int) -> Column:
                 ),
             )
 
-        changes = F.transform(least, lambda own, at: F.when(~own.eqNullSafe(F.get(least, at - 1)), at))
-        return once(F.array_compact(changes), from_starts)
+        def if_changed(own: Column, at: Column) -> Column:
+            return F.when(~own.eqNullSafe(F.get(least, at - 1)), at)
+
+        return once(F.array_compact(F.transform(least, if_changed)), from_starts)
 
     return once(_fingerprints(words, reach, gram), runs)
 
@@ -217,7 +220,7 @@ def _extend(hits: DataFrame) -> DataFrame:
 
 
 def _spans(occurrences: DataFrame) -> DataFrame:
-    """Merge each document's overlapping or adjoining occurrences into ``spans`` of ``n_hit`` words."""
+    """Merge a document's touching occurrences into ``spans`` of ``n_hit`` words."""
     in_order = Window.partitionBy("document").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (

@@ -16,7 +16,7 @@ ROW_BYTES = 64
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write an interim table to the shared folder, and let Spark free the shuffles that led to it."""
+    """Write an interim table to the shared folder, and let Spark free its shuffles."""
     free_shuffles = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
     with overridden(rows.sparkSession, free_shuffles):
         return materialize(rows, purpose)
@@ -27,7 +27,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def document_key() -> Column:
-    """What findings are joined back on. It is never null, and tells apart texts that share an id."""
+    """What findings are joined back on. It is never null, and tells apart texts of one id."""
     return F.struct("doc_id", F.xxhash64("text").alias("version")).alias("document")
 
 

@@ -8,13 +8,14 @@ of them loses a link:
   overlap and are dropped, and so is a row that has too few left.
 - With columns ordered from rare to common, two linked rows share one within their *prefixes*: all
   of their columns but the last threshold * n - 1 (Bayardo, Ma and Srikant, "Scaling up all pairs
-  similarity search", 2007). A row is multiplied only with blocks that have one of its prefix columns.
+  similarity search", 2007). A row is multiplied only with blocks that have one of its prefix
+  columns.
 - Linked rows of one size with the same columns left are *twins*, and one stands in for all. That
   covers exact copies, and texts that differ only in a word of their own at the same place.
 
-A tile of the product returns a count and a spanning link for each row, never its pairs. A large group
-of near copies is spread over many tiles of bounded size, though the arithmetic to count its links
-exactly grows with the square of its members that are not twins.
+A tile of the product returns a count and a spanning link for each row, never its pairs. A large
+group of near copies is spread over many tiles of bounded size, though the arithmetic to count its
+links exactly grows with the square of its members that are not twins.
 """
 
 from __future__ import annotations
@@ -86,7 +87,7 @@ def jaccard_join(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tiling: Tiling = Tiling()
 ) -> DataFrame:
-    """Keep the rows that ``jaccard_join`` leaves unlinked, and of each component its first, once."""
+    """Keep the rows that ``jaccard_join`` leaves unlinked, and each component's first, once."""
     linked = _join(docs, shingle_words, threshold, tiling).where(F.col("n_links") > 0)
     verdicts = linked.select(
         F.struct(F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"), "version"),
@@ -163,8 +164,10 @@ def _matrix(docs: DataFrame, width: int, ratio: Fraction, layout: Layout) -> Dat
                 row |= _linkable(columns.view(np.int64), counts, ratio)
         return pa.Table.from_pylist(described, MATRIX_ROW)
 
-    counters = sketch.counters(blocks, lambda block: np.concatenate(_shingles(block["text"], width)))
-    return blocks.apply_with(counters, rows, from_arrow_schema(MATRIX_ROW))
+    def entries(block: pa.Table) -> np.ndarray:
+        return np.concatenate(_shingles(block["text"], width))
+
+    return blocks.apply_with(sketch.counters(blocks, entries), rows, from_arrow_schema(MATRIX_ROW))
 
 
 def _linkable(columns: np.ndarray, holders: np.ndarray, ratio: Fraction) -> dict:
@@ -216,7 +219,7 @@ def _place(matrix: DataFrame, tiling: Tiling) -> DataFrame:
 
 
 def _tiles(matrix: DataFrame, placed: DataFrame) -> DataFrame:
-    """Each row in the tiles (``low``, ``high``) of its block and those that share a prefix column."""
+    """Each row in the tiles (``low``, ``high``) of its block and those sharing a prefix column."""
     of_column = Window.partitionBy("column")
     holders = (
         matrix.join(placed, ["doc_id", "twins"])

@@ -1,8 +1,8 @@
 """The probability of words under a unigram model of subwords, summed over all segmentations.
 
-The model is that of Kudo, "Subword regularization", 2018. Pieces are matched on UTF-8 bytes and every
-single byte is a piece, so any word can be spelled. Each word starts with a blank, which no piece has
-elsewhere, so the probability of a text is the product of those of its words.
+The model is that of Kudo, "Subword regularization", 2018. Pieces are matched on UTF-8 bytes and
+every single byte is a piece, so any word can be spelled. Each word starts with a blank, which no
+piece has elsewhere, so the probability of a text is the product of those of its words.
 """
 
 from __future__ import annotations
@@ -86,7 +86,8 @@ class Pieces:
     def expected_uses(self, words: pa.Array, counts: np.ndarray) -> np.ndarray:
         """How often each node's piece is used, on average, to spell each word ``counts`` times.
 
-        For this estimate, a word longer than ``SHORT_BYTES`` is spelled in stretches of that length.
+        For this estimate, a word longer than ``SHORT_BYTES`` is spelled in stretches of that
+        length.
         """
         edges, starts, lengths = self._lattice(words)
         parts = -(-lengths // SHORT_BYTES)

@@ -56,10 +56,9 @@ def fit_language_model(
     pieces, used = vocabulary, float(words)
     for _ in range(passes):
         uses = _expected_uses(counts, pieces)
-        used = uses.sum()
+        used, weights = uses.sum(), uses + prior_weight * np.exp(vocabulary.scores)
         with np.errstate(divide="ignore"):
-            scores = np.log((uses + prior_weight * np.exp(vocabulary.scores)) / (used + prior_weight))
-        pieces = dataclasses.replace(pieces, scores=scores)
+            pieces = dataclasses.replace(pieces, scores=np.log(weights / weights.sum()))
     end = (texts + 1) / (used + texts + 2)
     pieces = dataclasses.replace(pieces, scores=pieces.scores + math.log1p(-end))
     return LanguageModel(pieces, end, counts, texts, words + texts, types + (texts > 0))

@@ -20,8 +20,8 @@ from tallywatch.llm.text import count_words, whole_text
 # Characters that are rare in prose and common in menus, markup and spam.
 SYMBOLS = r"[#$%&*<=>@\\^_{|}~]"
 LEAST_QUALITY = 1e-6
-# Keys are summed in buckets of their logarithm. Whatever the qualities, a bucket is expected to hold
-# less than 0.37 / BUCKETS_PER_UNIT of its source's documents.
+# Keys are summed in buckets of their logarithm. Whatever the qualities, a bucket is expected to
+# hold less than 0.37 / BUCKETS_PER_UNIT of its source's documents.
 BUCKETS_PER_UNIT = 1024
 
 
@@ -79,7 +79,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe, quality: Column | None = None)
 
 
 def _draw(recipe: Recipe, quality: Column | None) -> list[Column]:
-    """A document's ``size``, its ``key``, and its source as an ``origin`` that joins even if null."""
+    """A document's ``size``, its ``key``, and its source as a never-null ``origin``."""
     steps = 1 << 52
     uniform = (F.pmod(F.xxhash64(F.lit(recipe.seed), "doc_id", "text"), steps) + 0.5) / steps
     quality = (prose_quality() if quality is None else quality).cast("double")
@@ -102,7 +102,8 @@ def _with_copies(rows: DataFrame, draws: DataFrame, recipe: Recipe) -> DataFrame
     key, last = F.col("key"), F.col("last_key")
     drawn = F.coalesce((key < last) | ((key == last) & F.col("last_taken")), F.lit(False))
     copies = F.when(F.col("size") > 0, F.col("epochs") + drawn.cast("long")).otherwise(0)
-    return lookup(rows, _cutoffs(draws, targets), "origin", "key", fits).withColumn("copies", copies)
+    cutoffs = _cutoffs(draws, targets)
+    return lookup(rows, cutoffs, "origin", "key", fits).withColumn("copies", copies)
 
 
 def _weighted_sources(draws: DataFrame, weights: Mapping | Sequence) -> DataFrame:
@@ -174,7 +175,7 @@ def _cutoffs(draws: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def _reaching(rows: DataFrame, order: str) -> DataFrame:
-    """The row at which each source's sizes add up to ``wanted``, with what is wanted of that row."""
+    """The row at which each source's sizes add up to ``wanted``, and what is wanted of it."""
     before = F.sum("size").over(Window.partitionBy("origin").orderBy(order)) - F.col("size")
-    wanted = F.col("wanted")
-    return rows.withColumn("wanted", wanted - before).where((wanted > 0) & (wanted <= F.col("size")))
+    wanted, size = F.col("wanted"), F.col("size")
+    return rows.withColumn("wanted", wanted - before).where((wanted > 0) & (wanted <= size))

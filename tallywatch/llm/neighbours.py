@@ -1,11 +1,11 @@
 """Approximate search for the largest inner products, over learned partitions.
 
-Every row is stored in the partition that the router finds likeliest. A query visits its few likeliest
-partitions, and the rows there are ranked by their exact scores.
+Every row is stored in the partition that the router finds likeliest. A query visits its few
+likeliest partitions, and the rows there are ranked by their exact scores.
 
-Tables have a ``vec_id`` and an ``embedding``. Rows take no part if either is null, or if the vector is
-zero, has a null or non-finite component, or is not as long as most others. Of rows with the same id,
-the one with the least vector counts.
+Tables have a ``vec_id`` and an ``embedding``. Rows take no part if either is null, or if the vector
+is zero, has a null or non-finite component, or is not as long as most others. Of rows with the same
+id, the one with the least vector counts.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ MATCH = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.flo
 
 @dataclass(frozen=True)
 class PartitionIndex:
-    """All ``rows`` with their ``partition``, in the shared folder, and the partitions' ``sizes``."""
+    """All ``rows`` with their ``partition``, as a stored table, and the partitions' ``sizes``."""
 
     router: Router
     rows: DataFrame
@@ -91,9 +91,9 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Each query's ``k`` best rows but its own: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    The score is the inner product in double precision, and ties go to the smaller id. A query visits
-    more than ``probes`` partitions if those have too few rows. A task holds about ``tile_bytes``
-    each of rows and queries, however many of them a partition has.
+    The score is the inner product in double precision, and ties go to the smaller id. A query
+    visits more than ``probes`` partitions if those have too few rows. A task holds about
+    ``tile_bytes`` each of rows and queries, however many of them a partition has.
     """
     queries = _one_per_id(_usable(queries), index.router.dimensions)
     return _search(index, queries, k, probes, tile_bytes).drop("partition")

@@ -41,7 +41,8 @@ class OrdinalRegression:
             bounds = np.concatenate([[-np.inf], np.cumsum(point[width:]), [np.inf]])
             above, below = sigmoid(scores - bounds[ranks + 1]), sigmoid(bounds[ranks] - scores)
             apart = counts / np.expm1(np.diff(bounds))
-            by_bound = (np.bincount(ranks, below) + apart)[1:] - (np.bincount(ranks, above) + apart)[:-1]
+            as_lower, as_upper = (np.bincount(ranks, side) + apart for side in (below, above))
+            by_bound = as_lower[1:] - as_upper[:-1]
             by_weight = np.bincount(features, (above - below)[rows], width) + penalty
             return np.concatenate([by_weight, np.cumsum(by_bound[::-1])[::-1]])
 

@@ -1,8 +1,8 @@
 """Finding and redacting e-mail addresses, IP addresses, card numbers and phone numbers.
 
-Spans in a strict format are always redacted. Looser generators propose many more, such as spelled-out
-addresses or phone numbers without a country code. Boosted trees score those by format and context,
-and the ones that pass their kind's calibrated threshold are redacted too.
+Spans in a strict format are always redacted. Looser generators propose many more, such as
+spelled-out addresses or phone numbers without a country code. Boosted trees score those by format
+and context, and the ones that pass their kind's calibrated threshold are redacted too.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ EXAMPLE = pa.schema(
 
 @dataclass(frozen=True)
 class Detector:
-    """Trees, the line that turns their margins into calibrated log odds, and a threshold per kind."""
+    """Trees, a line from their margins to calibrated log odds, and a threshold per kind."""
 
     trees: BoostedTrees
     calibration: np.ndarray
@@ -70,10 +70,11 @@ def fit_detector(
 ) -> Detector:
     """Learn from texts whose ``spans`` (``kind``, ``start``, ``end``) mark all their personal data.
 
-    ``plant_examples`` makes such texts. The fit uses at most ``max_candidates`` of their candidates,
-    picked by a hash of the text. A quarter of the texts is held out to calibrate the probabilities
-    (Platt, 1999) and to set each kind's threshold as low as ``precision`` allows, but not below a
-    half. Null spans mean none, and texts too few to calibrate on raise a ``ValueError``.
+    ``plant_examples`` makes such texts. The fit uses at most ``max_candidates`` of their
+    candidates, picked by a hash of the text. A quarter of the texts is held out to calibrate the
+    probabilities (Platt, 1999) and to set each kind's threshold as low as ``precision`` allows, but
+    not below a half. Null spans mean none, and texts too few to calibrate on raise a
+    ``ValueError``.
     """
     texts = annotated.select(F.xxhash64("text").alias("draw"), whole_text().alias("text"), "spans")
     examples = texts.mapInArrow(_label_candidates, from_arrow_schema(EXAMPLE))
@@ -125,7 +126,7 @@ def _label_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             true.update(strict_spans(text))
             for span in candidate_spans(text):
                 row = np.array(describe(text, span), np.float32)
-                examples.append({"draw": draw, "kind": span.kind, "label": span in true, "row": row})
+                examples.append(dict(zip(EXAMPLE.names, (draw, span.kind, span in true, row))))
         yield pa.RecordBatch.from_pylist(examples, EXAMPLE)
 
 

@@ -22,7 +22,7 @@ CUES = {
     "card": ("card", "visa", "mastercard", "amex", "karte", "carte", "tarjeta"),
     "phone": ("phone", "tel", "call", "mobile", "fax", "telefon", "téléphone", "teléfono"),
 }
-OTHER_CUES = ("order", "invoice", "version", "isbn", "serial", "total", "id", "section", "see", "ref")
+OTHER_CUES = tuple("order invoice version isbn serial total id section see ref".split())
 
 _CUE_PATTERNS = {
     kind: re.compile(rf"\b(?:{'|'.join(words)})\b", re.IGNORECASE)

@@ -44,7 +44,8 @@ def _tokenizer(name: str, folder: str | None) -> Path:
 def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is toxic, and its expected severity from 0 to 3."""
     corpus = Corpus(spark, data_dir)
-    scored = score_toxicity(corpus.documents, fit_toxicity(corpus.documents, corpus.toxicity_labels))
+    model = fit_toxicity(corpus.documents, corpus.toxicity_labels)
+    scored = score_toxicity(corpus.documents, model)
     return scored.select("doc_id", "toxic", "severity", "grade", "toxic_probability")
 
 
@@ -78,7 +79,7 @@ def embedding_neighbours(spark: SparkSession, data_dir: str, k: int = 20) -> Dat
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in ten-word passages of the benchmark, and of which items."""
+    """How many words of each document lie in ten-word benchmark passages, and of which items."""
     corpus = Corpus(spark, data_dir)
     items = F.array_sort(F.col("item_ids").cast("array<string>"))
     return find_contamination(corpus.documents, corpus.benchmark, window=10).select(
@@ -107,7 +108,8 @@ windows AS (
 hits AS (
     SELECT doc_id, item_id::VARCHAR AS item, unnest(range(start, start + width)) AS word
     FROM windows JOIN passages USING (passage))
-SELECT doc_id, len(words) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+SELECT doc_id, len(words) AS n_words, count(DISTINCT word) AS n_hit,
+       count(DISTINCT item) AS n_items,
        sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
        count(word) > 0 AS contaminated
 FROM split LEFT JOIN hits USING (doc_id) WHERE doc_id IS NOT NULL GROUP BY ALL"""
@@ -123,7 +125,7 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 13-word passages that an earlier one has."""
     cleaned = remove_repeated_passages(Corpus(spark, data_dir).documents, window=13)
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
 
 
 SUBSTRING_DEDUP_SQL = f"""
@@ -177,7 +179,8 @@ links AS MATERIALIZED (
     HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))),
 reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM sets
-    UNION SELECT reached.doc_id, links.other FROM reached JOIN links ON reached.other = links.doc_id)
+    UNION
+    SELECT reached.doc_id, links.other FROM reached JOIN links ON reached.other = links.doc_id)
 SELECT doc_id, len(shingles) AS n_shingles,
        (SELECT min(other) FROM reached WHERE reached.doc_id = sets.doc_id) AS component_id,
        (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links
@@ -221,5 +224,6 @@ judged AS (
     SELECT *, key != '' AND count(DISTINCT doc_id) OVER (PARTITION BY key) >= 10 AS dropped
     FROM keyed)
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
-       sha256(coalesce(string_agg(text, chr(10) ORDER BY n) FILTER (NOT dropped), '')) AS kept_sha256
+       sha256(coalesce(string_agg(text, chr(10) ORDER BY n) FILTER (NOT dropped), ''))
+       AS kept_sha256
 FROM judged GROUP BY doc_id"""

@@ -28,7 +28,7 @@ class Router:
 
     @classmethod
     def learn(cls, sample: np.ndarray, partitions: int) -> Router:
-        """Partition the distinct rows of ``sample``, which are at least as many as ``partitions``."""
+        """Partition the distinct rows of ``sample``, at least one for each partition."""
         graph = neighbour_graph(sample)
         inputs = _inputs(sample).astype(np.float32)
         targets = _votes(graph, balanced_partition(graph, inputs[:, :-1], partitions), partitions)
@@ -82,7 +82,7 @@ def balanced_partition(graph: np.ndarray, directions: np.ndarray, partitions: in
 
 
 def _fill(preferences: np.ndarray, room: np.ndarray) -> np.ndarray:
-    """Rows ask for their favourite part with ``room``, which takes the keenest, until all have one."""
+    """Rows ask for their favourite part with ``room``, which takes the keenest, until all fit."""
     parts, waiting = np.zeros(len(preferences), int), np.arange(len(preferences))
     while len(waiting):
         asked = np.where(room > 0, preferences[waiting], -np.inf).argmax(axis=1)

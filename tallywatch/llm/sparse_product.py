@@ -28,13 +28,14 @@ class _ByColumn:
     def of(cls, block: pa.ListArray, columns: np.ndarray) -> _ByColumn:
         entries = block.flatten().to_numpy()
         order = np.argsort(entries)
-        firsts, ends = (np.searchsorted(entries[order], columns, side) for side in ("left", "right"))
-        return cls(len(block), block.value_parent_indices().to_numpy()[order], firsts, ends - firsts)
+        entries, rows = entries[order], block.value_parent_indices().to_numpy()[order]
+        firsts, ends = (np.searchsorted(entries, columns, side) for side in ("left", "right"))
+        return cls(len(block), rows, firsts, ends - firsts)
 
     def entries(self, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The row of every entry in these columns, and its position among them."""
-        counts = self.counts[columns]
-        return self.rows[ranges(self.firsts[columns], counts)], np.arange(len(counts)).repeat(counts)
+        firsts, counts = self.firsts[columns], self.counts[columns]
+        return self.rows[ranges(firsts, counts)], np.arange(len(counts)).repeat(counts)
 
     def dense(self, columns: np.ndarray) -> np.ndarray:
         panel = np.zeros((self.height, len(columns)), np.float32)

@@ -17,7 +17,7 @@ SMALL_TILES = Tiling(rows=64, entries=8000, texts=Layout(block_bytes=50_000), br
 
 
 def corpus():
-    """A third are near copies of one text; also copies, a chain, boilerplate and borderline pairs."""
+    """Many near copies of one text, exact copies, a chain, boilerplate and borderline pairs."""
     pick, texts = random.Random(2), []
     for _ in range(120):
         words = prose(1, 100)

@@ -34,7 +34,7 @@ def brute_force(rows, min_documents):
 def test_drops_what_brute_force_drops_and_keeps_other_columns(spark):
     docs = documents(spark, corpus())
     cleaned = drop_common_lines(docs, min_documents=3)
-    assert [name.lower() for name in cleaned.columns] == [*map(str.lower, docs.columns), "n_dropped"]
+    assert [*map(str.lower, cleaned.columns)] == [*map(str.lower, docs.columns), "n_dropped"]
     assert_rows(
         cleaned.select("doc_id", "text", "n_lines", "n_dropped", "row", "`a.b`"),
         [(*row, "extra", "extra") for row in brute_force(corpus(), 3)],

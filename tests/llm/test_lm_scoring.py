@@ -30,8 +30,8 @@ def chance_of(pieces):
 def plain_forward(word):
     text, logs = f" {word}".encode(), [0.0]
     for end in range(1, len(text) + 1):
-        pieces = [text[start:end] for start in range(max(end - 4, 0), end)]
-        paths = [logs[-len(piece)] + math.log(CHANCES[piece]) for piece in pieces if piece in CHANCES]
+        pieces = {text[start:end] for start in range(max(end - 4, 0), end)} & CHANCES.keys()
+        paths = [logs[-len(piece)] + math.log(CHANCES[piece]) for piece in pieces]
         logs.append(np.logaddexp.reduce(paths))
     return logs[-1]
 
@@ -72,7 +72,8 @@ def test_scores_match_brute_force_wherever_the_counts_are_looked_up(spark):
         words = words_of(text, lower=True)
         seen = [counts[token] for token in [*words, None]]
         base = math.fsum(math.log10((count + 0.5) / mass) for count in seen)
-        log = model.pieces.log_probabilities(pa.array(words, pa.string())).sum() + math.log(model.end)
+        log = model.pieces.log_probabilities(pa.array(words, pa.string())).sum()
+        log += math.log(model.end)
         expected.append((doc_id, len(seen), np.count_nonzero(seen), base, log / math.log(10)))
     for broadcast_bytes in (1 << 20, 1000, 0):
         assert_rows(score_documents(documents(spark, rows), model, broadcast_bytes), expected)
@@ -86,8 +87,8 @@ def test_adapting_raises_the_score_of_held_out_text_and_not_of_unlike_text(spark
     other_script = str.maketrans("bdfgaeiouklmn", "бдфгаеиоуклмн")
     unlike = [word.translate(other_script) for word in held_out]
     for words, rises in ((held_out, True), (unlike, False)):
-        before, after = (own.log_probabilities(pa.array(words)).sum() for own in (vocabulary, adapted))
-        assert (after > before) == rises
+        before, after = (own.log_probabilities(pa.array(words)) for own in (vocabulary, adapted))
+        assert (after.sum() > before.sum()) == rises
 
 
 def test_a_model_of_no_texts_still_scores(spark):

@@ -33,7 +33,8 @@ def plan(spark):
 
 
 def test_each_source_comes_within_half_a_document_of_its_target(plan):
-    assert_rows([row[:3] for row in plan], [(n, at, len(words_of(text))) for n, text, at in corpus()])
+    measured = [(doc_id, source, len(words_of(text))) for doc_id, text, source in corpus()]
+    assert_rows([row[:3] for row in plan], measured)
     names = [*sorted({row.source for row in plan} - {None}), None]
     sizes = {name: sum(row.size for row in plan if row.source == name) for name in names}
     targets = shared_out(sizes, dict(zip(names, (5, 2, 1) * len(names))))

@@ -8,7 +8,8 @@ from tallywatch.llm.neighbours import build_index, nearest_neighbours, tune_prob
 from tallywatch.llm.router import balanced_partition, neighbour_graph
 from tests.support import assert_rows, rows_of
 
-UNUSABLE = [None, [], [0.0] * 8, [1.0] * 3, *([bad] + [9.0] * 7 for bad in (None, math.nan, math.inf))]
+BAD_VALUES = None, math.nan, math.inf
+UNUSABLE = [None, [], [0.0] * 8, [1.0] * 3, *([bad] + [9.0] * 7 for bad in BAD_VALUES)]
 
 
 def vectors_of(spark, rows):

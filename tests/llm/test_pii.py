@@ -60,7 +60,7 @@ def detector(spark):
 
 def test_strict_spans_follow_their_plain_definition():
     pick = random.Random(9)
-    parts = (*"..--  @+_()\né٣", "a", "b.c", "@x.y", "1", "25.", "256", "0007.", "1.2.3", "4111", "1111")
+    parts = [*"..--  @+_()\né٣", *"a b.c @x.y 1 25. 256 0007. 1.2.3 4111 1111".split()]
     texts = ["".join(pick.choices(parts, k=60)) for _ in range(5000)]
     assert [*map(strict_spans, texts)] == [*map(by_definition, texts)]
     assert len({span.kind for text in texts for span in strict_spans(text)}) == 4
