@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from tallywatch.llm.pii_candidates import CUES, OTHER_CUES, passes_luhn
 from tallywatch.llm.text import whole_text
 
-PASSAGES = 500
 PASSAGE_CHARS = 160
 
 # How each kind is commonly written. "#" is a digit, "%" one from 2 to 9, and "?" a check digit;
@@ -106,11 +105,19 @@ HARMLESS_FORMATS = (
 TOP_LEVEL_DOMAINS = ("com", "org", "net", "edu", "info", "de", "fr", "es")
 
 
-def plant_examples(docs: DataFrame, count: int = 8000, seed: int = 0) -> DataFrame:
-    """``count`` annotated texts (``text``, ``spans``), set in passages of a sample of ``docs``."""
-    passage = F.make_valid_utf8(F.left(whole_text(), F.lit(PASSAGE_CHARS))).alias("passage")
-    sample = docs.select(F.xxhash64("doc_id").alias("draw"), passage).sort("draw", "passage")
-    passages = [row.passage for row in sample.take(PASSAGES)] or [""]
+def plant_examples(
+    docs: DataFrame, count: int = 8000, sample_size: int = 500, seed: int = 0
+) -> DataFrame:
+    """``count`` annotated texts (``text``, ``spans``) for ``fit_detector``.
+
+    They are set in one passage each of at most ``sample_size`` documents, picked by a hash, or in
+    no text at all if there are no documents.
+    """
+    draw, text = F.xxhash64(F.lit(seed), "doc_id"), whole_text()
+    start = F.pmod(draw, F.greatest(F.length(text) - PASSAGE_CHARS, F.lit(1))).cast("int") + 1
+    passage = F.make_valid_utf8(F.substring(text, start, PASSAGE_CHARS))
+    sample = docs.select(draw.alias("draw"), passage.alias("passage")).sort("draw", "passage")
+    passages = [row.passage for row in sample.take(sample_size)] or [""]
     chance = random.Random(seed)
     examples = [_example(chance.choice(passages), chance) for _ in range(count)]
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])

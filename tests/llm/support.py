@@ -80,10 +80,11 @@ def documents(spark: SparkSession, rows: Iterable[tuple] = ()) -> DataFrame:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+    rows = result.collect()
     with duckdb.connect() as connection:
         for name in ("documents", "benchmark"):
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         expected = connection.sql(sql)
         types = (SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types)
         assert result.dtypes == list(zip(expected.columns, types))
-        assert_rows(result, expected.fetchall())
+        assert_rows(rows, expected.fetchall())

@@ -2,6 +2,7 @@
 
 import hashlib
 import zlib
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import numpy as np
 import pytest
@@ -61,3 +62,14 @@ def test_the_language_model_learns_from_four_folds(spark, sample_dir, texts):
         scores.selectExpr("doc_id", "held_out", "n_tokens", "train_tokens", "score < 0"),
         [(doc_id, held_out[doc_id], tokens[doc_id], trained, True) for doc_id in texts],
     )
+
+
+def test_losing_all_shuffle_output_changes_no_result(spark, sample_dir):
+    environment = spark._jsc.sc().env()
+    cleaned = queries.substring_dedup(spark, sample_dir)
+    with ThreadPoolExecutor(1) as thread:
+        job = thread.submit(assert_matches_sql, cleaned, queries.SUBSTRING_DEDUP_SQL, sample_dir)
+        for _ in range(3):
+            wait([job], timeout=1)
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    job.result()
