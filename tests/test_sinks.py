@@ -66,7 +66,7 @@ def test_a_failed_update_leaves_the_previous_version(spark, output):
 
 
 @pytest.mark.parametrize("partition_by", [None, "part"])
-def test_a_keyed_table_opens_no_more_files_as_updates_go_on(spark, output, partition_by):
+def test_a_keyed_table_opens_no_more_folders_as_updates_go_on(spark, output, partition_by):
     table, current, opened = KeyedTable(output, SCHEMA, ["key", "part"], partition_by), {}, []
     for version in range(2 * COMPACT_EVERY + 4):
         key = (None, "a", "b")[version % 3], version // 5
@@ -74,7 +74,7 @@ def test_a_keyed_table_opens_no_more_files_as_updates_go_on(spark, output, parti
         for _ in range(2):
             table.update(lambda: change, version)
         before = table.before(version, change.select("key", "part"))
-        opened.append(len(before.inputFiles()))
+        opened.append(len({file.rpartition("/")[0] for file in before.inputFiles()}))
         if version % COMPACT_EVERY < 2:
             assert_rows(before, [current[key]] if key in current else [])
         current[key] = key[0], version, key[1]

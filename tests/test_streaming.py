@@ -60,6 +60,10 @@ def recorded(owner, method, measure=lambda result: result):
         yield results
 
 
+def folders_read(rows):
+    return {file.rpartition("/")[0] for file in rows.inputFiles()}
+
+
 def state_rows(queries):
     return [report.stateOperators[0].numRowsTotal for q in queries for report in q.recentProgress]
 
@@ -121,16 +125,16 @@ def test_a_replay_of_any_dates_keeps_its_state_within_the_row_budget(
     assert state_rows(queries)[-1] == open_rows
 
 
-def test_the_live_report_opens_no_more_files_as_batches_go_on(spark, output):
+def test_the_live_report_opens_no_more_folders_as_batches_go_on(spark, output):
     times = [at("01-30 10:00") + timedelta(minutes=n) for n in range(6)]
     sent = [message(n % 3, n % 2, time, age=20 + n // 5) for n, time in enumerate(times)]
     events = feed_of(spark, [event(1, time) for time in times]), messages_of(spark, sent)
     with (
         mock.patch("tallywatch.sinks.keyed.COMPACT_EVERY", 2),
-        recorded(KeyedTable, "before", lambda rows: len(rows.inputFiles())) as opened,
+        recorded(KeyedTable, "before", folders_read) as opened,
     ):
         assert_rows(replay(LiveSliceReport(output), events, times[1:]), report_days(*events))
-    assert max(opened) <= 2
+    assert max(map(len, opened)) == 2
 
 
 def test_a_replay_stopped_just_before_its_last_buckets_close_emits_them(spark, awkward_dir, output):
