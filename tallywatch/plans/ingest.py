@@ -12,7 +12,7 @@ from tallywatch.functions.times import to_day
 from tallywatch.sinks.tables import Table
 from tallywatch.sources.exports import parse_feed_lines, parse_message_lines
 from tallywatch.sources.schemas import FEED_EVENT, MESSAGE_EVENT, Schema
-from tallywatch.storage import Folder, cached
+from tallywatch.storage import Folder, materialize
 
 LINE_KEY = {"file_name": "string", "line_id": "bigint"}
 
@@ -40,13 +40,10 @@ class IngestTables:
         self.events.create_if_absent()
         self.quarantine.create_if_absent()
 
-    def route(self, parsed: DataFrame, write: Callable[[Table, DataFrame], None]) -> None:
-        """Parse once, and ``write`` the accepted and the rejected lines to their tables."""
-        rejected = F.isnotnull("reject_reason")
-        slim = {"line": F.when(rejected, F.col("line")), "event_date": to_day("time")}
-        with cached(parsed.withColumns(slim)) as lines:
-            write(self.events, lines.where(~rejected))
-            write(self.quarantine, lines.where(rejected))
+    def route(self, outcomes: DataFrame, write: Callable[[Table, DataFrame], None]) -> None:
+        """``write`` the accepted and the rejected of ``line_outcomes`` to their tables."""
+        write(self.events, outcomes.where(F.isnull("reject_reason")))
+        write(self.quarantine, outcomes.where(F.isnotnull("reject_reason")))
 
     def read(self) -> DataFrame:
         """One row per stored line, from both tables."""
@@ -58,6 +55,12 @@ class IngestTables:
         return self.read().groupBy(status, "event_date").agg(F.count("*").alias("line_count"))
 
 
+def line_outcomes(parsed: DataFrame) -> DataFrame:
+    """What is kept of parsed lines: the text of rejected ones, and the day of accepted ones."""
+    line = F.when(F.isnotnull("reject_reason"), F.col("line"))
+    return parsed.withColumns({"line": line, "event_date": to_day("time")})
+
+
 def ingest_feed_export(lines: DataFrame, output: Folder) -> DataFrame:
     """Load tab-separated feed lines; return every stored line's outcome and typed fields."""
     return _ingest(parse_feed_lines(lines), FEED_EVENT, output / "feed_export")
@@ -71,5 +74,6 @@ def ingest_message_export(lines: DataFrame, output: Folder) -> DataFrame:
 def _ingest(parsed: DataFrame, event: Schema, folder: Folder) -> DataFrame:
     """Lines are known by file and id, so a file that is loaded again adds only what is missing."""
     tables = IngestTables.under(folder, event, LINE_KEY)
-    tables.route(parsed, lambda table, rows: table.append_new(rows, list(LINE_KEY)))
+    outcomes = materialize(line_outcomes(parsed), "outcomes")
+    tables.route(outcomes, lambda table, rows: table.append_new(rows, list(LINE_KEY), cache=False))
     return tables.read().select("line_id", "reject_reason", *event)

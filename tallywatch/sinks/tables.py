@@ -5,6 +5,7 @@ A table has one writer at a time, unless all writers only replace partitions of
 
 from __future__ import annotations
 
+import contextlib
 import uuid
 from collections.abc import Callable, Container, Iterable, Sequence
 from dataclasses import dataclass
@@ -70,12 +71,16 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").parquet(self.folder.path)
 
-    def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append the rows whose partition does not hold their ``key`` yet; keys are never null."""
+    def append_new(self, rows: DataFrame, key: Sequence[str], cache: bool = True) -> None:
+        """Append the rows whose partition does not hold their ``key`` yet; keys are never null.
+
+        The rows are read twice. Turn off ``cache`` if they are a stored table.
+        """
         if not self._has_partitions():
             self.append(rows)
             return
-        with cached(conform(rows, self.schema)) as rows:
+        hold = cached if cache else contextlib.nullcontext
+        with hold(conform(rows, self.schema)) as rows:
             stored = self.read_partitions(self.partitions_of(rows))
             self.append(rows.join(stored, [self.partition_by[0], *key], "left_anti"))
 

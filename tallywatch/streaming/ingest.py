@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallywatch.plans.ingest import IngestTables
+from tallywatch.plans.ingest import IngestTables, line_outcomes
 from tallywatch.sinks.tables import Table
 from tallywatch.sources.exports import parse_feed_lines
 from tallywatch.sources.schemas import FEED_EVENT
+from tallywatch.storage import cached
 from tallywatch.streaming.job import StreamingJob
 
 ORIGIN = {"file_name": "string", "batch": "bigint"}
@@ -35,4 +36,5 @@ class FeedExportIngest(StreamingJob):
         return IngestTables.under(self.folder, FEED_EVENT, ORIGIN, "batch")
 
     def _store(self, parsed: DataFrame, batch: int) -> None:
-        self.tables.route(parsed.withColumn("batch", F.lit(batch)), Table.replace_partitions)
+        with cached(line_outcomes(parsed).withColumn("batch", F.lit(batch))) as outcomes:
+            self.tables.route(outcomes, Table.replace_partitions)
