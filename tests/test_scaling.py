@@ -10,7 +10,8 @@ from tallywatch.operators.quantiles import exact_median
 from tallywatch.operators.skew import Salting, salted_join
 from tallywatch.queries.catalog import ready_made_queries
 from tallywatch.session import ROWS_PER_PARTITION, overridden, partitions_for
-from tests.support import assert_rows, frame, plan_of
+from tallywatch.sources.tables import Inputs
+from tests.support import assert_rows, frame, plan_of, scan_metric
 
 QUERIES = ready_made_queries()
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -30,6 +31,15 @@ def test_time_filters_reach_the_scan(spark, sample_dir, name):
     assert scans and all("GreaterThanOrEqual(time" in scan for scan in scans)
 
 
+def test_filters_read_only_their_days_of_a_table_stored_by_day(spark, sample_dir, tmp_path):
+    feed = Inputs(spark, sample_dir).feed.withColumn("event_date", F.to_date("time"))
+    feed.write.partitionBy("event_date").parquet(f"{tmp_path}/feed_actions.parquet")
+    for name in ("day", "trailing_days", "offset_days", "closed_buckets"):
+        kept = QUERIES[f"filter_{name}"](spark, str(tmp_path))
+        of_those_days = feed.join(kept, "event_date", "left_semi").count()
+        assert scan_metric(kept, "numOutputRows") == of_those_days < feed.count() / 4
+
+
 def test_alerts_read_three_columns(spark, sample_dir):
     [scan] = scans_of(spark, "alert_backtest", sample_dir)
     assert "struct<user_id:bigint,time:timestamp_ntz,action:string>" in scan

@@ -7,7 +7,7 @@ import pytest
 from tallywatch.plans.slice_report import report_days
 from tallywatch.queries import streams
 from tallywatch.session import DEFAULT_SETTINGS, overridden
-from tallywatch.sinks.keyed import KeyedTable
+from tallywatch.sinks.keyed import COMPACT_EVERY, KeyedTable
 from tallywatch.sinks.outbox import read_outbox
 from tallywatch.sinks.tables import Table, VersionedTable
 from tallywatch.sources.schemas import FEED_ACTIONS
@@ -61,6 +61,7 @@ def recorded(owner, method, measure=lambda result: result):
 
 
 def folders_read(rows):
+    """For a keyed lookup: the base, the deltas since the last fold, and the batch's own rows."""
     return {file.rpartition("/")[0] for file in rows.inputFiles()}
 
 
@@ -125,6 +126,15 @@ def test_a_replay_of_any_dates_keeps_its_state_within_the_row_budget(
     assert state_rows(queries)[-1] == open_rows
 
 
+def test_twenty_batches_of_new_users_open_a_bounded_number_of_folders(spark, output):
+    rows = [event(n % 3, f"01-{25 - n:02}", arrived=f"01-30 10:{n:02}") for n in range(20)]
+    cutoffs = [row["arrived_at"] for row in rows[1:]]
+    with recorded(KeyedTable, "before", folders_read) as opened:
+        counts = replay(LiveNewUsers(output), [feed_of(spark, rows)], cutoffs)
+    assert_rows(counts, [(day(f"01-0{n}"), "ads", 1) for n in (6, 7, 8)])
+    assert len(opened) == 20 and max(map(len, opened)) == COMPACT_EVERY + 1
+
+
 def test_the_live_report_opens_no_more_folders_as_batches_go_on(spark, output):
     times = [at("01-30 10:00") + timedelta(minutes=n) for n in range(6)]
     sent = [message(n % 3, n % 2, time, age=20 + n // 5) for n, time in enumerate(times)]
@@ -134,7 +144,7 @@ def test_the_live_report_opens_no_more_folders_as_batches_go_on(spark, output):
         recorded(KeyedTable, "before", folders_read) as opened,
     ):
         assert_rows(replay(LiveSliceReport(output), events, times[1:]), report_days(*events))
-    assert max(map(len, opened)) == 2
+    assert max(map(len, opened)) == 3
 
 
 def test_a_replay_stopped_just_before_its_last_buckets_close_emits_them(spark, awkward_dir, output):
