@@ -1,11 +1,11 @@
 """Exact token counts, also of documents too long to encode in one piece.
 
 A long document is cut into overlapping chunks, which are encoded by different tasks. Tokens near a
-cut can be wrong, so neighbouring chunks are spliced at a *restart* that both of them report: a place
-where the tokenizer begins a new unit and no merge can reach across. The left chunk is right up to
-its restarts, except within a margin of its cut. The tokenizer keeps no state over a restart, so from
-a common one onwards the right chunk is right too. Documents with a seam that has no common restart
-are cut again with wider overlaps, until at worst one chunk holds all of the text.
+cut can be wrong, so neighbouring chunks are spliced at a *restart* that both of them report: a
+place where the tokenizer begins a new unit and no merge can reach across. The left chunk is right
+up to its restarts, except within a margin of its cut. The tokenizer keeps no state over a restart,
+so from a common one onwards the right chunk is right too. Documents with a seam that has no common
+restart are cut again with wider overlaps, until at worst one chunk holds all of the text.
 """
 
 from __future__ import annotations
@@ -16,24 +16,31 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywatch.llm.batches import slices, strings
+from tallywatch.llm.batches import offsets_of, raw_bytes, slices, strings
 from tallywatch.llm.frames import shuffle_partitions, store
 from tallywatch.llm.text import whole_text
 
 WIDENING = 8
 # How far past the end of a token the usual splitting rules and vocabularies look, in characters.
 LOOKAHEAD = 16
-ENCODED_BYTES = 1 << 18
+ENCODED_BYTES = 1 << 17
+POOLED_BYTES = 16 << 20
 
 
 class JsonEncoder:
-    """A ``tokenizers`` file. It restarts wherever its pre-tokenizer splits the text."""
+    """A ``tokenizers`` file. It restarts wherever its pre-tokenizer splits the text.
+
+    The plain byte-level pre-tokenizer never joins a blank to a visible character before it, so it
+    is known to restart after every word without encoding anything.
+    """
 
     def __init__(self, content: bytes) -> None:
         # Spark already runs one task per core.
@@ -43,6 +50,14 @@ class JsonEncoder:
         self.tokenizer.no_padding()
         added = self.tokenizer.get_added_tokens_decoder().values()
         self.margin = LOOKAHEAD + max((len(token.content) for token in added), default=0)
+        splitter = self.tokenizer.pre_tokenizer
+        self.restarts_after_words = (
+            self.tokenizer.normalizer is None
+            and isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and not any(" " in token.content or token.rstrip for token in added)
+        )
 
     def counts(self, texts: Sequence[str]) -> list[int]:
         return list(map(len, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
@@ -59,6 +74,7 @@ class PieceEncoder:
     """A SentencePiece model. It restarts at the first blank after a word, which no piece spans."""
 
     margin = 2 * LOOKAHEAD
+    restarts_after_words = False
 
     def __init__(self, content: bytes) -> None:
         self.model = sentencepiece.SentencePieceProcessor(model_proto=content)
@@ -132,13 +148,37 @@ def _count_whole(texts: DataFrame, file: TokenizerFile) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = file.encoder()
-        for batch in slices(batches, ENCODED_BYTES):
-            counts = pa.array(encoder.counts(strings(batch["text"])), pa.int64())
+        count_texts = _count_by_word if encoder.restarts_after_words else _count_each
+        for batch in slices(batches, POOLED_BYTES):
+            counts = pa.array(count_texts(batch["text"], encoder))
             yield batch.drop_columns("text").append_column("n_tokens", counts)
 
     return texts.mapInArrow(count, texts.drop("text").schema.add("n_tokens", "long"))
 
 
+def _count_each(texts: pa.Array, encoder: JsonEncoder | PieceEncoder) -> np.ndarray:
+    parts = slices([pa.record_batch({"text": texts})], ENCODED_BYTES)
+    counts = (encoder.counts(strings(part["text"])) for part in parts)
+    return np.fromiter(itertools.chain.from_iterable(counts), np.int64)
+
+
+def _count_by_word(texts: pa.Array, encoder: JsonEncoder) -> np.ndarray:
+    """Cut the texts at blanks that follow a visible character, and encode equal parts only once."""
+    content = np.frombuffer(b"".join(raw_bytes(texts)), np.uint8)
+    bounds = offsets_of(pc.binary_length(texts).to_numpy())
+    # Printable ASCII, and the two-byte characters from U+00C0 on, of which none is white space.
+    ends_visible = (content > 0x20) & (content < 0x7F)
+    ends_visible[1:] |= (content[:-1] >= 0xC3) & (content[:-1] <= 0xDF)
+    is_cut = np.zeros(len(content) + 1, bool)
+    is_cut[1:-1] = ends_visible[:-1] & (content[1:] == ord(" "))
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    buffers = pa.py_buffer(cuts), pa.py_buffer(content)
+    parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers).dictionary_encode()
+    tokens_before = offsets_of(_count_each(parts.dictionary, encoder)[parts.indices.to_numpy()])
+    return np.diff(tokens_before[np.searchsorted(cuts, bounds)])
+
+
 def _chunks(texts: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
     """Each text's chunks, with the offset at which they ``start``, dealt out over all tasks."""
 
@@ -187,11 +227,12 @@ def _encode_chunks(chunks: DataFrame, file: TokenizerFile, overlap: int) -> Data
 
 def _splice(chunks: DataFrame) -> DataFrame:
     """``n_tokens`` of each ``row`` all of whose seams have a common restart."""
+    in_order = Window.partitionBy("row").orderBy("start")
     following, tail = F.col("following"), F.col("tail")
     joint = F.array_min(F.array_intersect(F.map_keys(tail), F.map_keys(following)))
     share = F.when(following.isNull(), F.col("tokens")).otherwise(tail[joint] - following[joint])
     return (
-        chunks.withColumn("following", F.lead("head").over(Window.partitionBy("row").orderBy("start")))
+        chunks.withColumn("following", F.lead("head").over(in_order))
         .groupBy("row")
         .agg(F.sum(share).alias("n_tokens"), F.every(share.isNotNull()).alias("aligned"))
         .where("aligned")
