@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.llm.frames import document_key, packed, salt, unpacked
-from tallywatch.llm.text import BLANKS, ascii_lower, digest, whole_text
+from tallywatch.llm.text import BLANKS, ascii_lower, digest, once, whole_text
 
 
 def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_length: int = 1) -> DataFrame:
@@ -28,11 +28,12 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_length: int
         _lines(F.coalesce("row.text", F.lit(""))).alias("lines"),
     )
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
-    text = F.array_join(F.transform(kept, lambda position: F.col("lines")[position]), "\n")
+    rest = once(F.col("lines"), lambda lines: F.transform(kept, lambda position: lines[position]))
+    is_changed = F.size("dropped") > 0
     return unpacked(
         rows,
         {
-            "text": F.when(F.size("dropped") > 0, text).otherwise(F.col("row.text")),
+            "text": F.when(is_changed, F.array_join(rest, "\n")).otherwise(F.col("row.text")),
             "n_lines": F.size("lines").cast("long"),
             "n_dropped": F.size("dropped").cast("long"),
         },

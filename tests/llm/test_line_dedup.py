@@ -41,5 +41,11 @@ def test_drops_what_brute_force_drops_and_keeps_other_columns(spark):
     )
 
 
+def test_a_filter_on_the_result_does_not_split_a_long_text_once_per_line(spark):
+    own = "\n".join(map(str, range(200_000)))
+    cleaned = drop_common_lines(documents(spark, [(1, f"menu\n{own}"), (2, "menu")]), 2)
+    assert_rows(cleaned.where("text != ''").select("doc_id", "text"), [(1, own)])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_common_lines(documents(spark)).collect() == []
