@@ -27,7 +27,7 @@ def ads_reach_hops(first_touches: DataFrame, messages: DataFrame) -> DataFrame:
     hops = 0
     frontier = reached.write(ad_users.withColumn("nearest_ads_user", F.col("user_id")), hops)
     with traversal(between_users(links).drop("messages")) as follow:
-        while reached.has_partition(hops):
+        while reached.has_rows(hops):
             hops += 1
             next_to_frontier = (
                 follow(frontier)
