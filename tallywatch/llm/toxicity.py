@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.llm.batches import Words, lists, run_starts, slices
+from tallywatch.llm.batches import Words, lists, run_starts, slices, window_hashes
 from tallywatch.llm.frames import BROADCAST_BYTES, ROW_BYTES, packed, store, unpacked
 from tallywatch.llm.ordinal import OrdinalRegression
 from tallywatch.llm.text import whole_text
@@ -22,6 +22,9 @@ STEM_LENGTHS = (3, 5, 7)
 LEVELS, DENSE_WORDS = 3, 200
 # The chi-squared value that chance exceeds once in a thousand times, at one degree of freedom.
 SIGNIFICANT = 10.83
+# How many times as common a feature must be in toxic texts as in clean ones.
+LEAST_LIFT = 4
+SIGNATURE_WORDS = 5
 VERDICT = "severity double, toxic_probability double, grade int"
 
 
@@ -47,7 +50,7 @@ def fit_toxicity(
     labels: DataFrame,
     flag_grades: int = 3,
     max_examples: int = 50_000,
-    max_terms: int = 20_000,
+    max_features: int = 20_000,
     penalty: float = 0.5,
 ) -> ToxicityModel:
     """Learn from ``labels``, which give some ``doc_id`` a ``grade``: 0 if clean, higher if worse.
@@ -56,10 +59,13 @@ def fit_toxicity(
     ranks the flagged documents by their evidence, and they are split into ``flag_grades`` equal
     grades for the second; 1 leaves them as they are.
 
-    The fit uses at most ``max_examples`` labels, picked by a hash, and the ``max_terms`` terms that
-    are most clearly commoner in toxic texts. ``penalty`` drives weak terms to zero. Labels with a
-    null are ignored, and of several for one id the worst counts. Copies of a text with the same
-    grade count once. With a single grade the model gives that to every text, and with none, 0.
+    The fit uses at most ``max_examples`` labels, picked by a hash, and the ``max_features``
+    features that are most clearly commoner in toxic texts. ``penalty`` drives weak ones to zero.
+    Copies and near copies with the same grade count once, so that their other words do not look
+    toxic too.
+
+    Labels with a null are ignored, and of several for one id the worst counts. With a single grade
+    the model gives that to every text, and with none, 0.
     """
     graded = labels.dropna(subset=["doc_id", "grade"]).groupBy("doc_id").agg(F.max("grade"))
     sample = graded.toDF("doc_id", "grade").orderBy(F.xxhash64("doc_id")).limit(max_examples)
@@ -67,13 +73,16 @@ def fit_toxicity(
         sample = F.broadcast(sample)
     examples = docs.select("doc_id", "text").join(sample, "doc_id")
     examples = examples.select(F.col("grade").cast("int"), _without_punctuation().alias("text"))
-    examples = store(examples.distinct(), "examples")
-    terms = _telling_terms(examples, max_terms)
+    signature = F.arrow_udf(_signatures, "long")("text")
+    alike = examples.withColumn("signature", signature).groupBy("grade", "signature")
+    examples = store(alike.agg(F.min("text").alias("text")), "examples")
+    terms, telling = _telling_features(examples, max_features)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows, features, _ = _incidence(batch["text"], terms)
-            features = lists(features.astype(np.int32), rows, len(batch))
+            tells = np.isin(features, telling)
+            features = lists(features[tells].astype(np.int32), rows[tells], len(batch))
             yield pa.record_batch({"grade": batch["grade"], "features": features})
 
     described = examples.mapInArrow(describe, "grade int, features array<int>")
@@ -143,30 +152,41 @@ def _incidence(
     return rows[pair], held[pair] * LEVELS + level, terms
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
-    """The terms with a feature that a likelihood-ratio test finds in too many toxic texts."""
+def _signatures(texts: pa.Array) -> pa.Array:
+    """Each text's least shingle hash, on which copies agree, and near copies mostly."""
+    least = []
+    for part in slices([pa.record_batch({"text": texts})]):
+        words = Words.of(part["text"])
+        for own in np.split(words.hashes(), np.cumsum(words.per_text())[:-1]):
+            shingles = window_hashes(own, min(len(own), SIGNATURE_WORDS)).view(np.int64)
+            least.append(shingles.min() if len(own) else 0)
+    return pa.array(least, pa.int64())
+
+
+def _telling_features(examples: DataFrame, max_features: int) -> tuple[pa.Array, np.ndarray]:
+    """Terms, and those of their features that a likelihood-ratio test ties to toxic texts."""
     texts, toxic = examples.agg(F.count("*"), F.count_if(F.col("grade") > 0)).first()
     if not 0 < toxic < texts:
-        return pa.array([], pa.string())
+        return pa.array([], pa.string()), np.empty(0, int)
     holders, toxic_share = F.col("toxic") + F.col("clean"), toxic / texts
 
     def surprise(column: str, share: float) -> Column:
         seen = F.col(column)
         return 2 * seen * (F.log(F.greatest(seen, F.lit(1)) / holders) - math.log(share))
 
-    return (
+    is_lifted = F.col("toxic") / toxic >= LEAST_LIFT * F.col("clean") / (texts - toxic)
+    telling = (
         examples.mapInArrow(_count_features, "term string, level long, toxic long, clean long")
         .groupBy("term", "level")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .withColumn("ratio", surprise("toxic", toxic_share) + surprise("clean", 1 - toxic_share))
-        .where((F.col("ratio") >= SIGNIFICANT) & (F.col("toxic") / holders > toxic_share))
-        .groupBy("term")
-        .agg(F.max("ratio").alias("ratio"))
-        .orderBy(F.desc("ratio"), "term")
-        .limit(max_terms)
-        .toArrow()["term"]
-        .combine_chunks()
+        .where((F.col("ratio") >= SIGNIFICANT) & is_lifted)
+        .orderBy(F.desc("ratio"), "term", "level")
+        .limit(max_features)
+        .toArrow()
     )
+    terms = telling["term"].combine_chunks().dictionary_encode()
+    return terms.dictionary, terms.indices.to_numpy() * LEVELS + telling["level"].to_numpy()
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
