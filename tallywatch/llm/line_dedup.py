@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywatch.llm.frames import document_key, packed, salt, unpacked
+from tallywatch.llm.frames import document_key, packed, salt, store, unpacked
 from tallywatch.llm.text import BLANKS, ascii_lower, digest, once, whole_text
 
 
@@ -50,13 +50,14 @@ def _common_positions(docs: DataFrame, min_documents: int, min_length: int) -> D
     Only hashes are shuffled. A line's occurrences are salted by document, so each part counts its
     own documents, and no more than the parts' counts ever meet in one task.
     """
-    key = ascii_lower(F.btrim(F.col("line"), F.lit(BLANKS)))
-    lines = (
-        docs.select(document_key(), _lines(whole_text()).alias("lines"))
+    stripped = F.transform(_lines(whole_text()), lambda line: F.btrim(line, F.lit(BLANKS)))
+    key = digest(ascii_lower(F.col("line"))).alias("hash")
+    lines = store(
+        docs.select(document_key(), stripped.alias("lines"))
         .select("document", F.posexplode_outer("lines").alias("position", "line"))
-        .where(F.length(F.btrim(F.col("line"), F.lit(BLANKS))) >= min_length)
-        .select("document", "position", digest(key).alias("hash"), salt(docs, "document.doc_id"))
-        .repartition("hash", "salt")
+        .where(F.length("line") >= min_length)
+        .select("document", "position", key, salt(docs, "document.doc_id")),
+        "lines",
     )
     common = (
         lines.groupBy("hash", "salt")
