@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.llm.batches import MULTIPLIERS, offsets_of, run_starts
-from tallywatch.llm.frames import ROW_BYTES, document_key, shuffle_partitions
+from tallywatch.llm.frames import ROW_BYTES, shuffle_partitions
 from tallywatch.llm.text import whole_text
 
 LEAST_BLOCK_BYTES = 128 << 10
@@ -52,14 +52,16 @@ class Blocks:
 
     @classmethod
     def deal(cls, docs: DataFrame, layout: Layout) -> Blocks:
+        """Deal out ``keyed`` rows by their ``document``."""
         text_bytes = docs.agg(F.sum(F.octet_length(whole_text()) + ROW_BYTES)).first()[0] or 1
         for_all_cores = min(shuffle_partitions(docs), text_bytes // LEAST_BLOCK_BYTES)
         count = max(math.ceil(text_bytes / layout.block_bytes), for_all_cores)
-        rows = docs.select(document_key(), whole_text().alias("text")).select(
+        rows = docs.select(
             F.pmod(F.xxhash64("document"), F.lit(count)).alias("block"),
             F.col("document.doc_id").cast("long").alias("doc_id"),
             "document.version",
-            "text",
+            "document.serial",
+            whole_text().alias("text"),
         )
         return cls(rows.repartition("block"), count, text_bytes, layout.fan_in)
 

@@ -13,15 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywatch.llm.frames import (
-    BROADCAST_BYTES,
-    ROW_BYTES,
-    document_key,
-    lookup,
-    packed,
-    store,
-    unpacked,
-)
+from tallywatch.llm.frames import BROADCAST_BYTES, ROW_BYTES, keyed, lookup, store, unpacked
 from tallywatch.llm.text import ascii_lower, once, whole_text
 
 # Runs of ASCII letters and digits and of anything beyond ASCII.
@@ -47,11 +39,12 @@ def find_contamination(
     items count once, and repeated documents each get the same result. ``gram`` and
     ``broadcast_bytes`` affect only the speed.
     """
-    occurrences, items = _occurrences(docs, benchmark, window, gram, broadcast_bytes)
+    rows = keyed(docs.select("doc_id", "text"))
+    occurrences, items = _occurrences(rows, benchmark, window, gram, broadcast_bytes)
     item_ids = items.groupBy("document").agg(F.sort_array(F.collect_set("item_id")).alias("ids"))
     n_words = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("n_words")
     return (
-        docs.select(document_key(), n_words)
+        rows.select("document", n_words)
         .join(_spans(occurrences).join(item_ids, "document"), "document", "left")
         .select(
             "document.doc_id",
@@ -71,11 +64,12 @@ def drop_contaminated(
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, in which ``find_contamination`` finds no passage."""
-    occurrences, _ = _occurrences(docs, benchmark, window, gram, broadcast_bytes)
+    rows = keyed(docs)
+    occurrences, _ = _occurrences(rows, benchmark, window, gram, broadcast_bytes)
     leaked = store(occurrences.select("document").distinct(), "leaked")
     if leaked.count() * ROW_BYTES <= broadcast_bytes:
         leaked = F.broadcast(leaked)
-    return unpacked(packed(docs, document_key()).join(leaked, "document", "left_anti"))
+    return unpacked(rows.join(leaked, "document", "left_anti"))
 
 
 def _occurrences(
@@ -138,7 +132,7 @@ def _sections(docs: DataFrame, window: int) -> DataFrame:
     """Documents in rows of bounded length, which overlap so that each window lies within one."""
     offsets = F.sequence(F.lit(0), F.size("words"), F.lit(SECTION_WORDS))
     return (
-        docs.select(document_key(), _words())
+        docs.select("document", _words())
         .withColumn("offset", F.explode(offsets))
         .withColumn("words", F.slice("words", F.col("offset") + 1, SECTION_WORDS + window - 1))
     )

@@ -13,6 +13,9 @@ from tallywatch.storage import materialize
 BROADCAST_BYTES = 64 << 20
 # What a row of a few numbers takes in a broadcast hash table.
 ROW_BYTES = 64
+# Up to this many equal rows may share a key, and so a task.
+ROWS_PER_KEY = 64
+ID_BUCKETS = 4096
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
@@ -26,9 +29,26 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
 
 
-def document_key() -> Column:
-    """What findings are joined back on. It is never null, and tells apart texts of one id."""
-    return F.struct("doc_id", F.xxhash64("text").alias("version")).alias("document")
+def keyed(docs: DataFrame) -> DataFrame:
+    """The ``packed`` rows beside their ``text`` and a ``document`` key to join findings back on.
+
+    The key is never null and never hot. Its ``version`` tells apart the texts of one id. Where an
+    id, null included, has very many rows, its ``serial`` tells apart equal ones too: all rows in
+    that id's hash bucket are numbered, and stored so that a retried task sees the same numbers.
+    """
+
+    def with_key(rows: DataFrame, serial: Column) -> DataFrame:
+        key = F.struct("doc_id", F.xxhash64("text").alias("version"), serial.alias("serial"))
+        return packed(rows, key.alias("document"), F.col("text"))
+
+    bucket, unnumbered = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BUCKETS)), F.lit(0).cast("long")
+    crowded_ids = docs.groupBy("doc_id").count().where(F.col("count") > ROWS_PER_KEY)
+    crowded_buckets = crowded_ids.agg(F.collect_set(bucket)).first()[0]
+    if not crowded_buckets:
+        return with_key(docs, unnumbered)
+    is_crowded = bucket.isin(crowded_buckets)
+    numbered = store(with_key(docs.where(is_crowded), F.monotonically_increasing_id()), "numbered")
+    return with_key(docs.where(~is_crowded), unnumbered).union(numbered)
 
 
 def salt(rows: DataFrame, spread_by: Column | str) -> Column:

@@ -39,9 +39,8 @@ from tallywatch.llm.blocks import Blocks, CountMin, Layout
 from tallywatch.llm.frames import (
     BROADCAST_BYTES,
     ROW_BYTES,
-    document_key,
+    keyed,
     lookup,
-    packed,
     shuffle_partitions,
     store,
     unpacked,
@@ -52,7 +51,7 @@ from tallywatch.llm.sparse_product import overlap_counts
 COUNTERS_PER_BYTE = 32
 MATRIX_ROW = pa.schema(
     [
-        *((name, pa.int64()) for name in ("doc_id", "version", "size", "anchor")),
+        *((name, pa.int64()) for name in ("doc_id", "version", "serial", "size", "anchor")),
         ("twins", pa.binary()),
         *((name, pa.list_(pa.int64())) for name in ("prefix", "columns")),
     ]
@@ -81,22 +80,27 @@ def jaccard_join(
     A text without words is linked with nothing, and so is a row without an id, whose component is
     null. Repeated rows are linked with each other like any copies.
     """
-    return _join(docs, shingle_words, threshold, tiling).drop("version")
+    rows = keyed(docs.select("doc_id", "text"))
+    return _join(rows, shingle_words, threshold, tiling).drop("version", "serial")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tiling: Tiling = Tiling()
 ) -> DataFrame:
     """Keep the rows that ``jaccard_join`` leaves unlinked, and each component's first, once."""
-    linked = _join(docs, shingle_words, threshold, tiling).where(F.col("n_links") > 0)
-    verdicts = linked.select(
-        F.struct(F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"), "version"),
-        F.col("doc_id") == F.col("component_id"),
+    rows = keyed(docs)
+    linked = _join(rows, shingle_words, threshold, tiling).where(F.col("n_links") > 0)
+    firsts = linked.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id", "version")
+    doc_id = F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id")
+    verdicts = (
+        firsts.agg(F.min("serial").alias("serial"), F.lit(True).alias("is_first"))
+        .union(linked.select("doc_id", "version", "serial", F.lit(False)))
+        .groupBy(F.struct(doc_id, "version", "serial").alias("document"))
+        .agg(F.max("is_first").alias("is_first"))
     )
     copy = F.row_number().over(Window.partitionBy("document").orderBy(F.lit(0)))
     return unpacked(
-        packed(docs, document_key())
-        .join(verdicts.toDF("document", "is_first").distinct(), "document", "left")
+        rows.join(verdicts, "document", "left")
         .where(F.coalesce("is_first", F.lit(True)))
         .withColumn("copy", copy)
         .where(F.isnull("is_first") | (F.col("copy") == 1))
@@ -107,7 +111,8 @@ def _join(docs: DataFrame, shingle_words: int, threshold: float, tiling: Tiling)
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be at least 1, and threshold above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
-    matrix = store(_matrix(docs, shingle_words, ratio, tiling.texts), "matrix")
+    matrix = _matrix(docs, shingle_words, ratio, tiling.texts)
+    matrix = store(matrix.withColumn("number", F.monotonically_increasing_id()), "matrix")
     placed = store(_place(matrix, tiling), "placed")
     tiles = _tiles(matrix, placed).groupBy("low", "high")
     schema = "doc_id long, twins binary, root long, links long"
@@ -124,9 +129,10 @@ def _join(docs: DataFrame, shingle_words: int, threshold: float, tiling: Tiling)
         )
     )
     fits = placed.count() * 2 * ROW_BYTES <= tiling.broadcast_bytes
-    return lookup(matrix, outcomes, "twins", "doc_id", fits, "left").select(
+    return lookup(matrix, outcomes, "twins", "number", fits, "left").select(
         "doc_id",
         "version",
+        "serial",
         F.col("size").alias("n_shingles"),
         F.coalesce("component", "doc_id").alias("component_id"),
         F.coalesce("links", F.lit(0)).alias("n_links"),
@@ -157,7 +163,7 @@ def _matrix(docs: DataFrame, width: int, ratio: Fraction, layout: Layout) -> Dat
         sets = _shingles(block["text"], width)
         ends = offsets_of(np.array([len(columns) for columns in sets]))[1:-1]
         holders = np.split(sketch.estimates(np.concatenate(sets), counters), ends)
-        described = block.select(["doc_id", "version"]).to_pylist()
+        described = block.select(["doc_id", "version", "serial"]).to_pylist()
         for row, columns, counts in zip(described, sets, holders):
             row["size"] = len(columns)
             if row["doc_id"] is not None:
@@ -192,7 +198,7 @@ def _linkable(columns: np.ndarray, holders: np.ndarray, ratio: Fraction) -> dict
 
 
 def _place(matrix: DataFrame, tiling: Tiling) -> DataFrame:
-    """One row of every set of twins, with their number of ``members`` and a ``block``.
+    """The ``number`` of one row of every set of twins, with their ``members`` and a ``block``.
 
     Rows with the same anchor share a block, so that most links lie on the diagonal. An anchor with
     many rows is split evenly over blocks of its own.
@@ -200,7 +206,11 @@ def _place(matrix: DataFrame, tiling: Tiling) -> DataFrame:
     rows = store(
         matrix.where(F.isnotnull("twins"))
         .groupBy("twins", "size", "anchor")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("members")),
+        .agg(
+            F.min("doc_id").alias("doc_id"),
+            F.min_by("number", "doc_id").alias("number"),
+            F.count("*").alias("members"),
+        ),
         "twins",
     )
     load = F.sum(F.greatest("size", F.lit(math.ceil(tiling.entries / tiling.rows)))).alias("load")
@@ -214,7 +224,7 @@ def _place(matrix: DataFrame, tiling: Tiling) -> DataFrame:
         F.pmod("anchor", F.lit(math.ceil(total / capacity)))
     )
     return lookup(rows, crowded, "anchor", "twins", fits, "left").select(
-        "doc_id", "twins", "members", block.alias("block")
+        "number", "doc_id", "twins", "members", block.alias("block")
     )
 
 
@@ -222,8 +232,8 @@ def _tiles(matrix: DataFrame, placed: DataFrame) -> DataFrame:
     """Each row in the tiles (``low``, ``high``) of its block and those sharing a prefix column."""
     of_column = Window.partitionBy("column")
     holders = (
-        matrix.join(placed, ["doc_id", "twins"])
-        .select(F.struct("doc_id", "twins", "members").alias("row"), "block", F.explode("prefix"))
+        matrix.join(placed, "number")
+        .select(F.struct("number", "members").alias("row"), "block", F.explode("prefix"))
         .groupBy(F.col("col").alias("column"), "block")
         .agg(F.collect_list("row").alias("rows"))
         .withColumn("blocks", F.sort_array(F.collect_list("block").over(of_column)))
@@ -232,11 +242,11 @@ def _tiles(matrix: DataFrame, placed: DataFrame) -> DataFrame:
     visits = (
         holders.repartition("block")
         .select("block", "blocks", F.inline("rows"))
-        .groupBy("doc_id", "twins", "members", "block")
+        .groupBy("number", "members", "block")
         .agg(F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("blocks"))
     )
     return (
-        matrix.join(visits, ["doc_id", "twins"])
+        matrix.join(visits, "number")
         .withColumn("other", F.explode("blocks"))
         .select(
             F.least("block", "other").alias("low"),
@@ -249,7 +259,6 @@ def _tiles(matrix: DataFrame, placed: DataFrame) -> DataFrame:
 def _multiply(tile: pa.Table, ratio: Fraction) -> pa.Table:
     """For each linked row of a tile, its ``links`` there and a ``root`` that they lead to."""
     low, high = tile["low"][0], tile["high"][0]
-    tile = tile.take(pc.index_in(tile["twins"].unique(), tile["twins"]))
     ours, theirs = (np.flatnonzero(pc.equal(tile["block"], side)) for side in (low, high))
     columns = tile["columns"].combine_chunks()
     sizes, members = tile["size"].to_numpy(), tile["members"].to_numpy()

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.llm.frames import document_key, packed, salt, store, unpacked
+from tallywatch.llm.frames import BROADCAST_BYTES, ROW_BYTES, keyed, lookup, store, unpacked
 from tallywatch.llm.text import BLANKS, ascii_lower, digest, once, whole_text
 
 
-def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_length: int = 1) -> DataFrame:
+def drop_common_lines(
+    docs: DataFrame,
+    min_documents: int = 10,
+    min_length: int = 1,
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
     """Remove from every ``text`` the lines that at least ``min_documents`` documents contain.
 
     Lines end at ``\\n`` and are compared without surrounding blanks and with A to Z in lower case.
@@ -19,10 +24,9 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_length: int
     A null or empty text is one empty line and stays as it is. Documents are counted by distinct
     ``doc_id``: repeated rows count once, and rows without an id lose lines but add to no count.
     """
-    rows = packed(docs, document_key()).join(
-        _common_positions(docs, min_documents, min_length), "document", "left"
-    )
-    rows = rows.select(
+    rows = keyed(docs)
+    positions = _common_positions(_hashed_lines(rows, min_length), min_documents, broadcast_bytes)
+    rows = rows.join(positions, "document", "left").select(
         "row",
         F.coalesce("dropped", F.array()).alias("dropped"),
         _lines(F.coalesce("row.text", F.lit(""))).alias("lines"),
@@ -44,29 +48,26 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def _common_positions(docs: DataFrame, min_documents: int, min_length: int) -> DataFrame:
-    """The positions of the ``dropped`` lines of each ``document`` that has any.
-
-    Only hashes are shuffled. A line's occurrences are salted by document, so each part counts its
-    own documents, and no more than the parts' counts ever meet in one task.
-    """
+def _hashed_lines(docs: DataFrame, min_length: int) -> DataFrame:
+    """The ``document``, ``position`` and ``hash`` of each line that is long enough to count."""
     stripped = F.transform(_lines(whole_text()), lambda line: F.btrim(line, F.lit(BLANKS)))
-    key = digest(ascii_lower(F.col("line"))).alias("hash")
-    lines = store(
-        docs.select(document_key(), stripped.alias("lines"))
+    return store(
+        docs.select("document", stripped.alias("lines"))
         .select("document", F.posexplode_outer("lines").alias("position", "line"))
         .where(F.length("line") >= min_length)
-        .select("document", "position", key, salt(docs, "document.doc_id")),
+        .select("document", "position", digest(ascii_lower(F.col("line"))).alias("hash")),
         "lines",
     )
-    common = (
-        lines.groupBy("hash", "salt")
-        .agg(F.count_distinct("document.doc_id").alias("documents"))
-        .withColumn("documents", F.sum("documents").over(Window.partitionBy("hash")))
-        .where(F.col("documents") >= min_documents)
-    )
-    return (
-        lines.join(common, ["hash", "salt"], "left_semi")
-        .groupBy("document")
-        .agg(F.collect_set("position").alias("dropped"))
-    )
+
+
+def _common_positions(lines: DataFrame, min_documents: int, broadcast_bytes: int) -> DataFrame:
+    """The positions of the ``dropped`` lines of each ``document`` that has any.
+
+    The distinct count shuffles by line and document, so only partial counts of a common line meet
+    in one task. The common lines are broadcast if they measure small, and salted otherwise.
+    """
+    holders = lines.groupBy("hash").agg(F.count_distinct("document.doc_id").alias("documents"))
+    common = store(holders.where(F.col("documents") >= min_documents).select("hash"), "common")
+    fits = common.count() * 2 * ROW_BYTES <= broadcast_bytes
+    dropped = lookup(lines, common, "hash", "document", fits, "left_semi")
+    return dropped.groupBy("document").agg(F.collect_set("position").alias("dropped"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.llm.batches import Words, lists, window_hashes
 from tallywatch.llm.blocks import PARCEL, Blocks, CountMin, Layout, Merge, Tally
+from tallywatch.llm.frames import keyed
 
 
 def remove_repeated_passages(
@@ -34,7 +35,7 @@ def remove_repeated_passages(
     """
     if min(window, sketch_depth) < 1:
         raise ValueError("window and sketch_depth must be at least 1")
-    blocks = Blocks.deal(docs, layout)
+    blocks = Blocks.deal(keyed(docs.select("doc_id", "text")), layout)
     sketch = CountMin.over(blocks, sketch_depth, counters_per_byte)
     first_holder = Merge.over(blocks, span=1 << 64, key_words=2, combine=np.minimum)
 

@@ -1,6 +1,8 @@
 import random
 from collections import defaultdict
 
+import pytest
+
 from tallywatch.llm.line_dedup import drop_common_lines
 from tests.llm.support import LOWER, documents, odd_rows
 from tests.support import assert_rows
@@ -31,9 +33,10 @@ def brute_force(rows, min_documents):
         yield doc_id, text and "\n".join(kept), len(lines), len(lines) - len(kept)
 
 
-def test_drops_what_brute_force_drops_and_keeps_other_columns(spark):
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0], ids=["broadcast", "salted"])
+def test_drops_what_brute_force_drops_and_keeps_other_columns(spark, broadcast_bytes):
     docs = documents(spark, corpus())
-    cleaned = drop_common_lines(docs, min_documents=3)
+    cleaned = drop_common_lines(docs, min_documents=3, broadcast_bytes=broadcast_bytes)
     assert [*map(str.lower, cleaned.columns)] == [*map(str.lower, docs.columns), "n_dropped"]
     assert_rows(
         cleaned.select("doc_id", "text", "n_lines", "n_dropped", "row", "`a.b`"),

@@ -8,6 +8,7 @@ import pytest
 
 from tallywatch.llm.batches import Words
 from tallywatch.llm.blocks import Blocks, CountMin, Layout
+from tallywatch.llm.frames import keyed
 from tallywatch.llm.substring_dedup import remove_repeated_passages
 from tests.llm.support import documents, odd_rows, prose, words_of
 from tests.support import assert_rows, plan_of
@@ -71,7 +72,7 @@ def test_the_sketch_never_undercounts_and_clears_most_single_words(spark):
         estimates = sketch.estimates(words.hashes(), counters)
         return pa.table({"word": words.vocabulary.take(words.codes), "estimate": estimates})
 
-    blocks = Blocks.deal(documents(spark, corpus()), Layout(block_bytes=40_000))
+    blocks = Blocks.deal(keyed(documents(spark, corpus())), Layout(block_bytes=40_000))
     sketch = CountMin.over(blocks, depth=2, counters_per_byte=0.3)
     counters = sketch.counters(blocks, lambda block: Words.of(block["text"]).hashes())
     found = dict(blocks.apply_with(counters, estimate, "word string, estimate long").collect())
