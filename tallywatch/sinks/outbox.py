@@ -6,20 +6,25 @@ A chat bot or a plotting tool reads these tables; the jobs themselves call no ou
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.times import month_start
-from tallywatch.sinks.tables import Table
-from tallywatch.sources.schemas import MESSAGE_KEY
+from tallywatch.sinks.tables import Table, no_rows
+from tallywatch.sources.schemas import MESSAGE_KEY, ddl
 from tallywatch.storage import Folder
 
 REPORT_CHANNEL = "reports"
 ALERT_CHANNEL = "alerts"
 ALERT_KINDS = ("alert", "outage")
 
-OUTBOX = {**MESSAGE_KEY, "text": "string", "month": "date", "write_id": "string"}
+WRITES_PER_BUNDLE = 48
+BUNDLED_WRITES_FILE = "_writes"
+
+MESSAGE = {**MESSAGE_KEY, "text": "string"}
+OUTBOX = {**MESSAGE, "month": "date", "write_id": "string"}
 FEED_CHARTS = {
     "metric": "string",
     "day": "date",
@@ -51,12 +56,14 @@ def write_outbox(messages: DataFrame, output: Folder, channel: str | None = None
             "write_id": F.lit(uuid.uuid4().hex),
         }
     )
-    _outbox_table(output).append_new(addressed, list(MESSAGE_KEY))
+    outbox = _outbox_table(output)
+    outbox.append_new(addressed, list(MESSAGE_KEY))
+    outbox.compact()
 
 
 def read_outbox(output: Folder) -> DataFrame:
     """All queued messages: ``(channel, kind, report_ts, subject, text)``."""
-    return _outbox_table(output).read().drop("month", "write_id")
+    return _outbox_table(output).read().drop("month")
 
 
 def feed_chart_table(output: Folder) -> Table:
@@ -73,12 +80,63 @@ class _Outbox(Table):
     """A table that several jobs may write to at once.
 
     Plain appends to one folder share temporary files and can lose each other's rows, so each write
-    publishes a partition of its own instead.
+    publishes a partition of its own instead. So that a lookup need not open them all, runs of
+    writes are copied into hidden *bundles*. The writes themselves stay, for plain Parquet readers
+    and for jobs that are reading them just then.
     """
 
     def append(self, rows: DataFrame) -> None:
         self.replace_partitions(rows)
 
+    def read(self) -> DataFrame:
+        return self.read_partitions(self._months())
+
+    def read_partitions(self, values: Iterable) -> DataFrame:
+        folders = []
+        for month in values:
+            bundles, loose = self._contents(month)
+            folders += [*bundles, *loose.values()]
+        return self._messages(folders).withColumn("month", month_start("report_ts"))
+
+    def compact(self) -> None:
+        """Bundle the newest month's loose writes, once there are enough of them."""
+        for month in self._months()[-1:]:
+            _, loose = self._contents(month)
+            if len(loose) >= WRITES_PER_BUNDLE:
+                bundle = self._bundles(month) / uuid.uuid4().hex
+                self._messages(list(loose.values())).hint("rebalance").write.parquet(bundle.path)
+                bundle.write("_unfinished", " ".join(loose).encode())
+                (bundle / "_unfinished").move_to(bundle / BUNDLED_WRITES_FILE)
+
+    def _contents(self, month: object) -> tuple[list[Folder], dict[str, Folder]]:
+        """Bundles, and loose writes by name, that together hold each message of a month once.
+
+        A bundle is passed over if it is unfinished, or if another job bundled its writes as well.
+        """
+        writes, bundles = self.folder / self._partition_name(month), []
+        loose = {name: writes / name for name in writes.names() if name.startswith("write_id=")}
+        for name in self._bundles(month).names():
+            bundle = self._bundles(month) / name
+            if bundle.has(BUNDLED_WRITES_FILE):
+                held = set(bundle.read(BUNDLED_WRITES_FILE).decode().split())
+                if held <= loose.keys():
+                    bundles.append(bundle)
+                    loose = {name: write for name, write in loose.items() if name not in held}
+        return bundles, loose
+
+    def _months(self) -> list[str]:
+        prefix = self._partition_name("")
+        return [name[len(prefix) :] for name in self.folder.names() if name.startswith(prefix)]
+
+    def _bundles(self, month: object) -> Folder:
+        return self.folder / f"_bundles/{month}"
+
+    def _messages(self, folders: Sequence[Folder]) -> DataFrame:
+        spark = self.folder.spark
+        if not folders:
+            return no_rows(spark, MESSAGE)
+        return spark.read.schema(ddl(MESSAGE)).parquet(*(folder.path for folder in folders))
+
 
 def _outbox_table(output: Folder) -> Table:
     return _Outbox(output / "outbox", OUTBOX, ["month", "write_id"]).create_if_absent()

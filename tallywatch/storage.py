@@ -54,6 +54,10 @@ class Folder:
         with contextlib.closing(stream):
             stream.write(content)
 
+    def read(self, name: str) -> bytes:
+        with contextlib.closing(self._file_system.open((self / name)._hadoop_path)) as stream:
+            return bytes(stream.readAllBytes())
+
     def has(self, name: str) -> bool:
         return (self / name).exists()
 

@@ -100,13 +100,28 @@ def test_the_outbox_addresses_messages_and_queues_each_once(spark, output):
     )
 
 
-def test_jobs_can_queue_messages_at_the_same_time(spark, output):
+@pytest.mark.parametrize("writes_per_bundle", [2, 100])
+def test_jobs_can_queue_messages_at_the_same_time(spark, output, monkeypatch, writes_per_bundle):
+    monkeypatch.setattr("tallywatch.sinks.outbox.WRITES_PER_BUNDLE", writes_per_bundle)
     rows = [("alert", at("01-30"), f"metric {number}", "high") for number in range(12)]
     with ThreadPoolExecutor(6) as jobs:
         list(jobs.map(lambda row: write_outbox(frame(spark, [row], MESSAGES), output), rows))
     assert_rows(read_outbox(output).drop("channel"), rows)
 
 
+def test_bundled_messages_are_read_from_few_files_and_not_queued_again(spark, output, monkeypatch):
+    monkeypatch.setattr("tallywatch.sinks.outbox.WRITES_PER_BUNDLE", 3)
+    rows = [("alert", at("01-30"), f"metric {number}", "high") for number in range(7)]
+    unfinished = output / "outbox/_bundles/2024-01-01/stopped"
+    frame(spark, rows, MESSAGES).write.parquet(unfinished.path)
+    for row in rows:
+        write_outbox(frame(spark, [row], MESSAGES), output)
+    write_outbox(frame(spark, rows, MESSAGES), output)
+    assert_rows(read_outbox(output).drop("channel"), rows)
+    assert len(read_outbox(output).inputFiles()) == 3
+    assert_rows(spark.read.parquet((output / "outbox").path).select(*MESSAGES), rows)
+
+
 def test_the_database_comes_from_settings_and_is_appended_to(spark, awkward_dir):
     # The credentials are made up for the test.
     options = {"url": "jdbc:derby:memory:set;create=true", "user": "etl", "password": "not-real"}
