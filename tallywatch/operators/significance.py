@@ -11,6 +11,7 @@ from tallywatch.functions.numbers import ctr, total
 from tallywatch.operators.acquisition import identified
 from tallywatch.operators.metrics import KPIS, with_day
 from tallywatch.operators.tallies import app_tallies, per_user
+from tallywatch.session import spread_for_fan_out
 from tallywatch.storage import materialize
 
 # A change must exceed its bound by this much, so that rounding cannot decide.
@@ -53,7 +54,7 @@ def kpi_change_significance(
     # The calendar bounds the table of days, and each user's share of the rows.
     differences = (
         users.join(F.broadcast(days), "day")
-        .repartition("user_id")
+        .transform(spread_for_fan_out, 2 * len(lags) * users.count(), "user_id")
         .select("*", roles)
         .groupBy("user_id", "later", "lag")
         .agg(*(F.sum(sign * terms[name].cast("double")).alias(name) for name in KPIS))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import math
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -77,6 +78,16 @@ def partitions_for(*tables: DataFrame) -> int:
     return min(configured, max(cores, sum(rows.count() for rows in tables) // ROWS_PER_PARTITION))
 
 
+def spread_for_fan_out(rows: DataFrame, fanned_out: int, *keys: str) -> DataFrame:
+    """Partition ``rows`` by ``keys`` for a step that turns them into up to ``fanned_out`` rows.
+
+    Adaptive execution sizes a task by the compressed bytes that it reads, not by what it makes of
+    them. Here the number of tasks follows the rows made, so the memory of each stays level.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(fanned_out / ROWS_PER_PARTITION)), *keys)
+
+
 def side_by_side(spark: SparkSession, job: Callable, *arguments: Iterable) -> list:
     """``map`` for a few independent Spark jobs: they run at once, and fill each other's idle cores.
 
