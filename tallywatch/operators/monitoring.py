@@ -28,6 +28,7 @@ from tallywatch.operators.metrics import (
 )
 from tallywatch.operators.series import METRIC, along, metrics_long
 from tallywatch.operators.tallies import DIMENSIONS, SLICE, TALLIES, feed_tallies, per_user
+from tallywatch.session import spread_for_fan_out
 from tallywatch.storage import materialize
 
 SEGMENT_DIMENSIONS = (*DIMENSIONS, "source")
@@ -173,11 +174,12 @@ def _buckets_of_widths(feed: DataFrame, widths: Sequence[int]) -> DataFrame:
     """The feed metrics at several bucket widths from one scan.
 
     A user's finest buckets are brought together per period that all widths divide, so they roll
-    up to every width without a further per-user shuffle.
+    up to every width without a further per-user shuffle. An event makes at most one row per width,
+    so the feed's row count tells how many tasks that takes.
     """
     users = per_user(feed_tallies(with_bucket(feed, math.gcd(*widths))), "ts")
     users = users.withColumn("period", bucket_start("ts", math.lcm(*widths)))
-    users = users.repartition("period", "user_id")
+    users = spread_for_fan_out(users, len(widths) * feed.count(), "period", "user_id")
     for width in widths:
         users = users.withColumn(f"ts_{width}", bucket_start("ts", width))
     starts = (F.struct(F.lit(w).alias("minutes"), F.col(f"ts_{w}").alias("ts")) for w in widths)
