@@ -6,7 +6,7 @@ follow run along one user's calendar, so the busiest account costs no more than
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.functions.numbers import total
@@ -16,11 +16,15 @@ from tallywatch.operators.metrics import with_day
 from tallywatch.operators.series import along, fill_calendar
 from tallywatch.operators.tallies import app_tallies, per_user
 from tallywatch.sources.schemas import PROFILE
+from tallywatch.storage import materialize
 
 # How many calendar days each measure of active users looks back, its own day included.
 ACTIVE_SPANS = {"dau": 1, "wau": 7, "mau": 28}
 LONGEST_SPAN = max(ACTIVE_SPANS.values())
 
+CHART = ["day", "metric"]
+CHART_METRICS = ("views", "likes", "messages_sent", "messages_received")
+
 
 def user_days(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Both products' tallies per known user and day."""
@@ -151,22 +155,45 @@ def user_actions(feed: DataFrame, messages: DataFrame) -> DataFrame:
 def top_daily_users(feed: DataFrame, messages: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` users with the most views, likes, sent and received messages of each day.
 
-    Spark keeps only the best few of each task before it shuffles for the ranking. The day's total
-    travels along as a row without a user, which always ranks first; a window sum would instead
-    gather all of a day's users in one task.
+    The four metrics are counted in one row per user and day. Only the users who clear their
+    chart's bar are then sorted, and those are about ``k`` however large the audience is.
     """
-    chart = ["day", "metric"]
+    actions = with_day(user_actions(feed, messages).where(F.isnotnull("metric")))
+    counters = (F.count_if(F.col("metric") == name).alias(name) for name in CHART_METRICS)
     values = (
-        with_day(user_actions(feed, messages).where(F.isnotnull("metric")))
-        .groupingSets([chart, [*chart, "user_id"]], *chart, "user_id")
-        .agg(F.count("*").alias("value"))
+        materialize(actions.groupBy("day", "user_id").agg(*counters), "user-actions")
+        .unpivot(["day", "user_id"], list(CHART_METRICS), "metric", "value")
+        .where(F.col("value") > 0)
     )
-    ranking = Window.partitionBy(*chart).orderBy(F.desc("value"), F.asc_nulls_first("user_id"))
-    top = values.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= k + 1)
-    return top.select(
-        *chart,
-        (F.col("rank") - 1).alias("position"),
-        "user_id",
-        "value",
-        (F.col("value") / F.first("value").over(ranking)).alias("share"),
-    ).where(F.col("position") > 0)
+    # The calendar bounds the table of charts.
+    charts = F.broadcast(materialize(_totals_and_bars(values, k), "charts"))
+    contenders = values.join(charts, CHART).where(F.isnull("bar") | (_standing() <= F.col("bar")))
+    share = F.col("value") / F.col("total")
+    return (
+        _ranked(contenders)
+        .where(F.col("position") <= k)
+        .select(*CHART, "position", "user_id", "value", share.alias("share"))
+    )
+
+
+def _totals_and_bars(values: DataFrame, k: int) -> DataFrame:
+    """Each chart's ``total``, and a ``bar`` that its best ``k`` users are sure to clear.
+
+    Users with equal values are hashed into a few lanes, and the bar is the standing of the
+    ``k``-th among the lanes' leaders, so at least ``k`` users clear it. With fewer it is null.
+    """
+    lane = F.pmod(F.xxhash64("user_id"), 2 * max(k, 1))
+    leaders = values.groupBy(*CHART, "value", lane).agg(
+        F.min("user_id").alias("user_id"), F.sum("value").alias("total")
+    )
+    bar = F.max(F.when(F.col("position") == k, _standing()))
+    return _ranked(leaders).groupBy(*CHART).agg(F.sum("total").alias("total"), bar.alias("bar"))
+
+
+def _ranked(values: DataFrame) -> DataFrame:
+    return values.withColumn("position", F.row_number().over(along(CHART, _standing())))
+
+
+def _standing() -> Column:
+    """Sorts the greatest value first, and equal values by user."""
+    return F.struct((-F.col("value")).alias("negated_value"), "user_id")
