@@ -13,6 +13,7 @@ from tallywatch.sources.schemas import Schema
 from tallywatch.storage import Folder
 
 COMPACT_EVERY = 8
+MAX_BROADCAST_KEYS = 100_000
 
 
 @dataclass(frozen=True)
@@ -33,9 +34,7 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current rows. The base is shuffled only if the deltas are too large to broadcast."""
         recent = self._unfolded(self._deltas.version or 0, including_it=True)
-        key = F.struct(*self.key)
-        changed = recent.select(key.alias("changed"))
-        unchanged = self._base.read().join(changed, key == F.col("changed"), "left_anti")
+        unchanged = _look_up(self._base.read(), recent.select(*self.key), "left_anti")
         return unchanged.drop("version").unionByName(self._latest(recent))
 
     def before(
@@ -47,10 +46,8 @@ class KeyedTable:
         """
         self._fold(version)
         base = self._base.read() if partitions is None else self._base.read_partitions(partitions)
-        key = F.struct(*matching.columns)
-        wanted = matching.select(key.alias("wanted")).distinct()
         rows = base.unionByName(self._unfolded(version, including_it=False))
-        return self._latest(rows.join(wanted, key == F.col("wanted"), "left_semi"))
+        return self._latest(_look_up(rows, matching, "left_semi"))
 
     def has_version(self, version: int) -> bool:
         return self._deltas.has_version(version)
@@ -101,3 +98,19 @@ class KeyedTable:
         # The spare slots keep a delta readable for a while after it has been folded.
         schema = {**self.schema, "version": "bigint"}
         return VersionedTable(self.folder / "deltas", schema, slots=COMPACT_EVERY + 2)
+
+
+def join_keys(rows: DataFrame, keys: DataFrame, how: str, few: bool = False) -> DataFrame:
+    """A semi or anti join on all columns of ``keys``, in which nulls match.
+
+    It is a merge unless the keys are known to be ``few``: Spark goes by their compressed size, and
+    would broadcast millions of them.
+    """
+    wanted = keys.toDF(*(f"_{name}" for name in keys.columns)).distinct()
+    same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in keys.columns]
+    return rows.join(wanted if few else wanted.hint("merge"), same, how)
+
+
+def _look_up(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Count the keys first, since broadcasting a few saves shuffling the whole table."""
+    return join_keys(rows, keys, how, few=keys.count() <= MAX_BROADCAST_KEYS)

@@ -20,7 +20,7 @@ from tallywatch.operators.activity import (
 )
 from tallywatch.operators.slices import sum_slices
 from tallywatch.operators.tallies import TALLIES, app_tallies
-from tallywatch.sinks.keyed import KeyedTable
+from tallywatch.sinks.keyed import KeyedTable, join_keys
 from tallywatch.sinks.report import ensure_report_table, report_table
 from tallywatch.sinks.tables import VersionedTable
 from tallywatch.sources.schemas import (
@@ -57,7 +57,8 @@ class LiveSliceReport(StreamingJob):
     affects it adds their contribution with the batch and subtracts their contribution without it.
 
     A batch opens only the days it touches. Only when a known sender shows a further profile are the
-    per-user counters of the other days read too.
+    per-user counters of the other days read too. Counters and profiles grow with the batch, yet
+    compress well enough to pass for small, so their joins are merges and never broadcasts.
     """
 
     name = "live_slice_report"
@@ -98,19 +99,21 @@ class LiveSliceReport(StreamingJob):
 
         profiles = KeyedTable(self.folder / "profiles", PROFILES, list(PROFILES))
         known = profiles.before(batch, pair_ends(sent).select("user_id"))
-        new = profiles.update(lambda: user_profiles(sent).subtract(known), batch)
+        new = profiles.update(lambda: join_keys(user_profiles(sent), known, "left_anti"), batch)
         changes = _under(after, known.union(new)).union(_under(before, known, sign=-1))
-        further = new.join(known, "user_id", "left_semi")
+        further = new.join(known.hint("merge"), "user_id", "left_semi")
         if further.isEmpty():
             return changes
         all_days = user_days.before(batch, new.select("user_id"))
-        return changes.union(_under(all_days.join(after, USER_DAY, "left_anti"), new))
+        other_days = all_days.join(after.hint("merge"), USER_DAY, "left_anti")
+        return changes.union(_under(other_days, new))
 
     def _increments(self, sent: DataFrame, days: list[date], batch: int) -> DataFrame:
         """What a batch adds to each user's day: all its messages, and its new correspondents."""
         pairs = KeyedTable(self.folder / "pairs", PAIRS, PAIR_DAY, "event_date")
         in_batch = sent.select(*PAIR_DAY)
-        new = pairs.update(lambda: in_batch.subtract(pairs.before(batch, in_batch, days)), batch)
+        known = pairs.before(batch, in_batch, days)
+        new = pairs.update(lambda: join_keys(in_batch, known, "left_anti").distinct(), batch)
         messages = pair_ends(sent.select(*PAIR_DAY, "messages")).drop("other")
         return count_correspondence(messages.unionByName(pair_ends(new), allowMissingColumns=True))
 
@@ -119,6 +122,6 @@ def _under(user_days: DataFrame, profiles: DataFrame, sign: int = 1) -> DataFram
     """The counters of the days on which users sent anything, under each of their ``profiles``."""
     return (
         user_days.where(F.col("messages_sent") > 0)
-        .join(profiles, "user_id")
+        .join(profiles.hint("merge"), "user_id")
         .select(*PROFILE_DAY, *((sign * F.col(name)).alias(name) for name in MESSAGE_COUNTERS))
     )
