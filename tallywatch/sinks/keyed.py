stream_slice_report: work out each batch's changes once

Symptom: Every batch of the live slice report scanned its summary and its stored pairs, counters and profiles several times over.
Evidence: On 11.9 million events the query read 79.8 million rows in 89 scans and 173 stages, shuffled 275 MB and took 219 executor CPU seconds; each lookup was counted, joined and sorted, and then recomputed for every use.
Fix: Measure a batch's days and size in one pass, narrow stored rows first only when the keys fit a broadcast, skip the latest-row sort on insert-only tables, and keep what each user day gains instead of looking up its old counters again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1465 -> 872 s, shuffle 3.22 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 3.54 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 5546 -> 3648 s, shuffle 24.33 -> 14.23 GB, spill 0.00 -> 0.00 GB, read 26.91 -> 22.17 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1389 -> 1069 s, shuffle 3.37 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 3.66 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -23,13 +23,15 @@ class KeyedTable:
     So a read opens a bounded number of files however many updates there were. Rows carry their
     update's number and the latest one counts, which makes a repeated update or fold harmless. With
     ``partition_by``, a key column that is never null, a fold rewrites only the partitions that
-    changed; such a table is meant to be read by its writer alone.
+    changed; such a table is meant to be read by its writer alone. Set ``insert_only`` if no update
+    repeats a stored key: a lookup then has no latest row to sort out.
     """
 
     folder: Folder
     schema: Schema
     key: Sequence[str]
     partition_by: str | None = None
+    insert_only: bool = False
 
     def read(self) -> DataFrame:
         """The current rows. The base is shuffled only if the deltas are too large to broadcast."""
@@ -38,16 +40,23 @@ class KeyedTable:
         return unchanged.drop("version").unionByName(self._latest(recent))
 
     def before(
-        self, version: int, matching: DataFrame, partitions: Iterable | None = None
+        self,
+        version: int,
+        matching: DataFrame | None,
+        partitions: Iterable | None = None,
+        most_keys: int | None = None,
     ) -> DataFrame:
         """As they were before ``version``, the rows that agree with any row of ``matching``.
 
-        That has some of the key columns. Given ``partitions``, no others of the base are opened.
+        That has some of the key columns; None matches every row. Its rows are counted, unless they
+        are known not to exceed ``most_keys``. Given ``partitions``, the base opens no others.
         """
         self._fold(version)
         base = self._base.read() if partitions is None else self._base.read_partitions(partitions)
         rows = base.unionByName(self._unfolded(version, including_it=False))
-        return self._latest(_look_up(rows, matching, "left_semi"))
+        if matching is not None:
+            rows = _look_up(rows, matching, "left_semi", most_keys)
+        return rows.drop("version") if self.insert_only else self._latest(rows)
 
     def has_version(self, version: int) -> bool:
         return self._deltas.has_version(version)
@@ -100,17 +109,23 @@ class KeyedTable:
         return VersionedTable(self.folder / "deltas", schema, slots=COMPACT_EVERY + 2)
 
 
+def are_few(keys: int) -> bool:
+    """Whether so many keys may be broadcast."""
+    return keys <= MAX_BROADCAST_KEYS
+
+
 def join_keys(rows: DataFrame, keys: DataFrame, how: str, few: bool = False) -> DataFrame:
     """A semi or anti join on all columns of ``keys``, in which nulls match.
 
     It is a merge unless the keys are known to be ``few``: Spark goes by their compressed size, and
-    would broadcast millions of them.
+    would broadcast millions of them. A merge sends all copies of a key to one task.
     """
-    wanted = keys.toDF(*(f"_{name}" for name in keys.columns)).distinct()
+    wanted = keys.toDF(*(f"_{name}" for name in keys.columns))
     same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in keys.columns]
     return rows.join(wanted if few else wanted.hint("merge"), same, how)
 
 
-def _look_up(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+def _look_up(rows: DataFrame, keys: DataFrame, how: str, most_keys: int | None = None) -> DataFrame:
     """Count the keys first, since broadcasting a few saves shuffling the whole table."""
-    return join_keys(rows, keys, how, few=keys.count() <= MAX_BROADCAST_KEYS)
+    few = are_few(keys.count() if most_keys is None else most_keys)
+    return join_keys(rows, keys if few else keys.distinct(), how, few)

@@ -20,7 +20,7 @@ from tallywatch.operators.activity import (
 )
 from tallywatch.operators.slices import sum_slices
 from tallywatch.operators.tallies import TALLIES, app_tallies
-from tallywatch.sinks.keyed import KeyedTable, join_keys
+from tallywatch.sinks.keyed import KeyedTable, are_few, join_keys
 from tallywatch.sinks.report import ensure_report_table, report_table
 from tallywatch.sinks.tables import VersionedTable
 from tallywatch.sources.schemas import (
@@ -44,6 +44,9 @@ SUMMARIES = {
 PAIRS = {"user_id": "bigint", "receiver_id": "bigint", "event_date": "date"}
 USER_DAY = ["user_id", "event_date"]
 USER_DAYS = {"user_id": "bigint", "event_date": "date", **dict.fromkeys(MESSAGE_COUNTERS, "bigint")}
+# The user days that a batch changes, with what each counter gains in the report.
+GAINS = {name: f"{name}_gain" for name in MESSAGE_COUNTERS}
+CHANGED_DAYS = {**USER_DAYS, **dict.fromkeys(GAINS.values(), "bigint")}
 PROFILES = {"user_id": "bigint", **PROFILE_FIELDS}
 
 
@@ -53,8 +56,8 @@ class LiveSliceReport(StreamingJob):
 
     Views and likes simply add up. Messenger counters do not: they hold distinct counts, a user's
     first message of a day brings in what they had received, and a new profile takes on all their
-    earlier days. So the job keeps each day's pairs and per-user counters, and for the users a batch
-    affects it adds their contribution with the batch and subtracts their contribution without it.
+    earlier days. So the job keeps each day's pairs and per-user counters. It adds what a batch
+    gains a user's day under all their profiles, and what they had before under their new ones.
 
     A batch opens only the days it touches. Only when a known sender shows a further profile are the
     per-user counters of the other days read too. Counters and profiles grow with the batch, yet
@@ -81,47 +84,93 @@ class LiveSliceReport(StreamingJob):
 
         dated = summary.where(F.isnotnull("event_date"))
         feed_side = dated.where(F.col("feed_rows") > 0).select(*PROFILE_DAY, *FEED_COUNTERS)
-        message_side = self._messenger_changes(summary.where(F.col("messages") > 0), batch)
+        sent = summary.where(F.col("messages") > 0)
+        message_side = self._messenger_changes(sent, _Batch.measure(sent, batch))
         ensure_report_table(self.folder).merge(
             sum_slices(feed_side, message_side),
             lambda rows: rows.groupBy(*SLICE_KEY).agg(*totals(COUNTERS)),
             f"batch-{batch}",
         )
 
-    def _messenger_changes(self, sent: DataFrame, batch: int) -> DataFrame:
-        """Signed contributions per profile and day: with the batch, and negated, without it."""
+    def _messenger_changes(self, sent: DataFrame, batch: _Batch) -> DataFrame:
+        """What the batch adds to the messenger counters, per profile and day."""
         user_days = KeyedTable(self.folder / "user_days", USER_DAYS, USER_DAY, "event_date")
-        dated = sent.where(F.isnotnull("event_date"))
-        days = [row[0] for row in dated.select("event_date").distinct().collect()]
-        before = user_days.before(batch, pair_ends(dated).select(*USER_DAY), days)
-        summed = before.unionByName(self._increments(dated, days, batch)).groupBy(*USER_DAY)
-        after = user_days.update(lambda: summed.agg(*totals(MESSAGE_COUNTERS)), batch)
-
-        profiles = KeyedTable(self.folder / "profiles", PROFILES, list(PROFILES))
-        known = profiles.before(batch, pair_ends(sent).select("user_id"))
-        new = profiles.update(lambda: join_keys(user_profiles(sent), known, "left_anti"), batch)
-        changes = _under(after, known.union(new)).union(_under(before, known, sign=-1))
+        gains = self._gains(user_days, sent.where(F.isnotnull("event_date")), batch)
+
+        profiles = KeyedTable(self.folder / "profiles", PROFILES, list(PROFILES), insert_only=True)
+        known = batch.earlier_rows(profiles, pair_ends(sent).select("user_id"), batch.most_ends)
+        new = profiles.update(
+            lambda: join_keys(user_profiles(sent), known, "left_anti"), batch.number
+        )
+        changes = _under(gains, known.union(new))
         further = new.join(known.hint("merge"), "user_id", "left_semi")
         if further.isEmpty():
             return changes
-        all_days = user_days.before(batch, new.select("user_id"))
-        other_days = all_days.join(after.hint("merge"), USER_DAY, "left_anti")
-        return changes.union(_under(other_days, new))
-
-    def _increments(self, sent: DataFrame, days: list[date], batch: int) -> DataFrame:
+        all_days = user_days.before(batch.number, new.select("user_id"))
+        return changes.union(_under(all_days.where(F.col("messages_sent") > 0), new))
+
+    def _gains(self, user_days: KeyedTable, sent: DataFrame, batch: _Batch) -> DataFrame:
+        """Update ``user_days``, and return by how much each sender's day grows in the report."""
+        before = batch.earlier_rows(user_days, pair_ends(sent).select(*USER_DAY), batch.most_ends)
+        latest = VersionedTable(self.folder / "changed_days", CHANGED_DAYS)
+        latest.update(lambda _: _changed_days(before, self._increments(sent, batch)), batch.number)
+        changed = latest.read()
+        user_days.update(lambda: changed.select(*USER_DAYS), batch.number)
+        gains = (F.col(gain).alias(name) for name, gain in GAINS.items())
+        return changed.where(F.col("messages_sent") > 0).select(*USER_DAY, *gains)
+
+    def _increments(self, sent: DataFrame, batch: _Batch) -> DataFrame:
         """What a batch adds to each user's day: all its messages, and its new correspondents."""
-        pairs = KeyedTable(self.folder / "pairs", PAIRS, PAIR_DAY, "event_date")
+        pairs = KeyedTable(self.folder / "pairs", PAIRS, PAIR_DAY, "event_date", insert_only=True)
         in_batch = sent.select(*PAIR_DAY)
-        known = pairs.before(batch, in_batch, days)
-        new = pairs.update(lambda: join_keys(in_batch, known, "left_anti").distinct(), batch)
+        known = batch.earlier_rows(pairs, in_batch, batch.most_pairs)
+        new = pairs.update(lambda: join_keys(in_batch, known, "left_anti").distinct(), batch.number)
         messages = pair_ends(sent.select(*PAIR_DAY, "messages")).drop("other")
         return count_correspondence(messages.unionByName(pair_ends(new), allowMissingColumns=True))
 
 
-def _under(user_days: DataFrame, profiles: DataFrame, sign: int = 1) -> DataFrame:
-    """The counters of the days on which users sent anything, under each of their ``profiles``."""
-    return (
-        user_days.where(F.col("messages_sent") > 0)
-        .join(profiles.hint("merge"), "user_id")
-        .select(*PROFILE_DAY, *((sign * F.col(name)).alias(name) for name in MESSAGE_COUNTERS))
-    )
+@dataclass(frozen=True)
+class _Batch:
+    """The days and the size of a batch's messages, measured once for all its lookups."""
+
+    number: int
+    days: list[date]
+    most_pairs: int
+
+    @classmethod
+    def measure(cls, sent: DataFrame, number: int) -> _Batch:
+        per_day = dict(sent.groupBy("event_date").count().collect())
+        return cls(number, [day for day in per_day if day], sum(per_day.values()))
+
+    @property
+    def most_ends(self) -> int:
+        return 2 * self.most_pairs
+
+    def earlier_rows(self, table: KeyedTable, keys: DataFrame, most_keys: int) -> DataFrame:
+        """What earlier batches stored for ``keys``, possibly among other rows.
+
+        Picking out more keys than fit a broadcast would take the very shuffle that it should save.
+        """
+        matching = keys if are_few(most_keys) else None
+        days = self.days if table.partition_by else None
+        return table.before(self.number, matching, days, most_keys)
+
+
+def _changed_days(before: DataFrame, increments: DataFrame) -> DataFrame:
+    """The new counters of the user days in ``increments``, and their ``GAINS``.
+
+    A day is reported from its user's first message on, so until then all of it is still to gain.
+    """
+    joined = increments.alias("added").join(before.alias("stored").hint("merge"), USER_DAY, "left")
+    was_reported = F.col("stored.messages_sent") > 0
+    counters = []
+    for name, gain in GAINS.items():
+        added = F.col(f"added.{name}")
+        after = added + F.coalesce(f"stored.{name}", F.lit(0))
+        counters += [after.alias(name), F.when(was_reported, added).otherwise(after).alias(gain)]
+    return joined.select(*USER_DAY, *counters)
+
+
+def _under(user_days: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The counters of each user's days, under each of their ``profiles``."""
+    return user_days.join(profiles.hint("merge"), "user_id").select(*PROFILE_DAY, *MESSAGE_COUNTERS)

@@ -23,3 +23,18 @@ def tasks_per_stage(spark: SparkSession) -> Iterator[list[int]]:
     for job in tracker.getJobIdsForGroup(group):
         stages = map(tracker.getStageInfo, tracker.getJobInfo(job).stageIds)
         tasks.extend(stage.numTasks for stage in stages if stage)
+
+
+@contextlib.contextmanager
+def rows_read_per_stage(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, once the block has ended, holds the rows that each of its stages scanned.
+
+    It goes by the stages' numbers, since a stream runs its batches in a job group of its own.
+    """
+    context, rows = spark.sparkContext._jsc.sc(), []
+    first = context.dagScheduler().nextStageId()
+    yield rows
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, stages)
+    rows.extend(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
