@@ -7,7 +7,7 @@ earlier ones, and applying a load again after a stop changes nothing.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -28,7 +28,7 @@ from tallywatch.sources.schemas import (
     PROFILE,
     PROFILE_FIELDS,
 )
-from tallywatch.storage import Folder
+from tallywatch.storage import Folder, materialize
 
 EVENT_SCHEMAS = {"feed_actions": FEED_ACTIONS, "message_actions": MESSAGE_ACTIONS}
 FIRST_TOUCHES = {
@@ -116,11 +116,10 @@ def merge_first_touches(table: KeyedTable, feed: DataFrame, load: int) -> None:
         F.lit(load).alias("changed_load"),
     )
     first = F.min(touch("first_time", "changed_load"))
-    table.update(
-        lambda: table.before(load, arrivals.select("user_id"))
-        .drop("start_day")
-        .unionByName(arrivals)
-        .groupBy("user_id")
+    _merge_load(
+        table,
+        arrivals,
+        lambda rows: rows.groupBy("user_id")
         .agg(
             first["time"].alias("first_time"),
             to_day(first["time"]).alias("start_day"),
@@ -146,11 +145,10 @@ def merge_sender_profiles(table: KeyedTable, messages: DataFrame, load: int) ->
         F.col("time").alias("last_sent"),
         F.lit(load).alias("inserted_load"),
     )
-    table.update(
-        lambda: table.before(load, arrivals.select(*table.key))
-        .unionByName(arrivals)
-        .groupBy(*table.key)
-        .agg(
+    _merge_load(
+        table,
+        arrivals,
+        lambda rows: rows.groupBy(*table.key).agg(
             F.min("first_sent").alias("first_sent"),
             F.max("last_sent").alias("last_sent"),
             F.min("inserted_load").alias("inserted_load"),
@@ -202,3 +200,20 @@ def store_sessions(
     table = VersionedTable(output / "user_sessions", dict(sessions.dtypes))
     table.update(lambda _: sessions, (table.version or 0) + 1)
     return table.read()
+
+
+def _merge_load(
+    table: KeyedTable, arrivals: DataFrame, combine: Callable[[DataFrame], DataFrame], load: int
+) -> None:
+    """Fold ``arrivals`` into the stored rows of their keys, in one pass over the load's events.
+
+    ``combine`` reduces rows to one per key. Looking up stored rows takes the keys twice more, so
+    where there are any, the arrivals are reduced and set aside first.
+    """
+
+    def changes() -> DataFrame:
+        fresh = arrivals if table.is_new else materialize(combine(arrivals), "load")
+        stored = table.before(load, fresh.select(*table.key))
+        return combine(stored.select(*fresh.columns).union(fresh))
+
+    table.update(changes, load)

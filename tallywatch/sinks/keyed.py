@@ -35,7 +35,11 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows. The base is shuffled only if the deltas are too large to broadcast."""
-        recent = self._unfolded(self._deltas.version or 0, including_it=True)
+        version = self._deltas.version or 0
+        recent = self._unfolded(version, including_it=True)
+        if version < COMPACT_EVERY:
+            # Up to the first fold the deltas hold every row.
+            return self._latest(recent)
         unchanged = _look_up(self._base.read(), recent.select(*self.key), "left_anti")
         return unchanged.drop("version").unionByName(self._latest(recent))
 
@@ -54,10 +58,15 @@ class KeyedTable:
         self._fold(version)
         base = self._base.read() if partitions is None else self._base.read_partitions(partitions)
         rows = base.unionByName(self._unfolded(version, including_it=False))
-        if matching is not None:
+        if matching is not None and not self.is_new:
             rows = _look_up(rows, matching, "left_semi", most_keys)
         return rows.drop("version") if self.insert_only else self._latest(rows)
 
+    @property
+    def is_new(self) -> bool:
+        """Whether no update has been stored yet. It takes no Spark job to tell."""
+        return self._deltas.version is None
+
     def has_version(self, version: int) -> bool:
         return self._deltas.has_version(version)
 

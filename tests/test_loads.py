@@ -11,14 +11,17 @@ from tallywatch.queries.defaults import LOAD_CUTOFFS
 from tallywatch.sinks.tables import Table, VersionedTable
 from tallywatch.sources.tables import Inputs
 from tallywatch.storage import Folder
+from tests.stages import rows_read_per_stage
 from tests.support import (
     RUN_DATE,
     assert_matches_sql,
     assert_rows,
     at,
+    day,
     event,
     feed_of,
     files_under,
+    message,
     messages_of,
     scan_metric,
     stopped_after,
@@ -86,6 +89,49 @@ def test_a_load_writes_only_the_users_that_it_changes(spark, output):
     assert_rows(table.read().groupBy("changed_load").count(), [(1, 495), (2, 10)])
 
 
+@pytest.mark.parametrize(
+    "merge, open_table",
+    [
+        (loads.merge_first_touches, loads.first_touch_table),
+        (loads.merge_sender_profiles, loads.sender_profile_table),
+    ],
+)
+def test_a_per_user_table_reads_each_load_once(spark, output, merge, open_table):
+    table, path = open_table(output), (output / "events").path
+    feed_of(spark, [event(n % 10, "01-10") for n in range(1000)]).write.parquet(path)
+    for load in (1, 2):
+        with rows_read_per_stage(spark) as read:
+            merge(table, spark.read.parquet(path), load)
+        assert 1000 <= sum(read) < 1100
+    with rows_read_per_stage(spark) as read:
+        current = table.read()
+    assert not read and current.count() == 10
+
+
+def test_nulls_repeats_and_empty_loads_leave_the_per_user_tables_right(spark, output):
+    touches, profiles = loads.first_touch_table(output), loads.sender_profile_table(output)
+    first = [(1, "01-10", None), (2, "01-10", "a"), (3, None, None), (None, "01-01", "a")]
+    third = [(1, "01-10", "b"), (1, "01-12", None), (2, "01-10", "a"), (3, "01-11", None)]
+    for load, rows in enumerate([first * 2, [], (first + third) * 2], start=1):
+        feed = [event(user, time, source=text) for user, time, text in rows]
+        sent = [message(user, None, time, os=text) for user, time, text in rows]
+        loads.merge_first_touches(touches, feed_of(spark, feed), load)
+        loads.merge_sender_profiles(profiles, messages_of(spark, sent), load)
+    assert_rows(
+        touches.read().drop("first_time"),
+        [(1, day("01-10"), "b", 1, 3), (2, day("01-10"), "a", 1, 1), (3, day("01-11"), None, 3, 3)],
+    )
+    assert_rows(
+        profiles.read().drop("gender", "age"),
+        [
+            (1, None, at("01-10"), at("01-12"), 1),
+            (1, "b", at("01-10"), at("01-10"), 3),
+            (2, "a", at("01-10"), at("01-10"), 1),
+            (3, None, at("01-11"), at("01-11"), 1),
+        ],
+    )
+
+
 def test_loads_that_would_skip_or_repeat_rows_are_refused(spark, output):
     events = feed_of(spark, [event(n, f"01-{n}") for n in range(10, 20)]), messages_of(spark)
     load_warehouse(*events, output, at("01-12"), number=1)
