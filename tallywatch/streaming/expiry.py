@@ -41,15 +41,8 @@ class ExpiringDailyMetrics(StreamingJob):
     horizon: timedelta = HORIZON
 
     def start(self, feed: DataFrame, messages: DataFrame) -> StreamingQuery:
-        events = (
-            feed.withColumn("table_name", F.lit("feed_actions"))
-            .unionByName(messages.withColumn("table_name", F.lit("message_actions")), True)
-            .withColumns({"day": to_day("time"), "clock": as_instant("arrived_at")})
-            .withWatermark("clock", "0 seconds")
-        )
-        # As an event time, the deadline makes Spark drop a day's state when the clock reaches it.
-        event_time = events.schema["clock"].metadata
-        in_feed, is_late = F.col("table_name") == "feed_actions", F.col("clock") >= self._deadline()
+        in_feed = F.col("table_name") == "feed_actions"
+        is_late = F.col("clock") >= F.col("deadline")
         counts = {
             "views": ~is_late & (F.col("action") == "view"),
             "likes": ~is_late & (F.col("action") == "like"),
@@ -57,15 +50,23 @@ class ExpiringDailyMetrics(StreamingJob):
             "late_feed_rows": is_late & in_feed,
             "late_message_rows": is_late & ~in_feed,
         }
-        rows = events.select(
-            "day",
-            F.when(is_late, F.struct(*EVENT)).alias("late"),
-            *(counted.alias(name) for name, counted in counts.items()),
-            "clock",
+        # A watermark copies every column that is used after it, so rows are judged ahead of it.
+        events = (
+            feed.withColumn("table_name", F.lit("feed_actions"))
+            .unionByName(messages.withColumn("table_name", F.lit("message_actions")), True)
+            .withColumns({"day": to_day("time"), "clock": as_instant("arrived_at")})
+            .withColumn("deadline", self._deadline())
+            .withColumns({"late": F.when(is_late, F.struct(*EVENT)), **counts})
+            .withWatermark("clock", "0 seconds")
         )
+        # These bypass the state, which would drop the late ones.
+        rows = events.select("day", "late", *counts, "clock")
+        # As an event time, the deadline makes Spark drop a day's state when the clock reaches it.
+        event_time = events.schema["clock"].metadata
+        # A row without a day is not in time. Left null, its deadline would be computed twice.
+        in_time = F.coalesce(~is_late, F.lit(False))
         newcomers = (
-            with_batch_time(events.where(~is_late & F.isnotnull("user_id")).drop("clock"))
-            .withColumn("deadline", self._deadline())
+            with_batch_time(events.where(in_time & F.isnotnull("user_id")).drop("clock"))
             .withMetadata("deadline", event_time)
             .groupBy("deadline", "day", "table_name", "user_id")
             .agg(first_seen_now().alias("is_new"))
